@@ -122,3 +122,86 @@ def forecast_bars_drift(spark: SparkSession, table_dir: str, steps: int = 24) ->
 def forecast_validity_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """How many drift forecast points per series are not valid candles."""
     return forecast.validity_report(forecast_bars_drift(spark, table_dir))
+
+
+# DuckDB statements that state what the jobs above return, used to cross-check them.
+
+_PRICE_OK_SQL = "(coalesce(isfinite({c}) AND {c} > 0, false))"
+_PRICES_OK_SQL = " AND ".join(_PRICE_OK_SQL.format(c=c) for c in ("open", "high", "low", "close"))
+_QTY_BAD_SQL = "coalesce({c} IS NOT NULL AND (NOT isfinite({c}) OR {c} < 0), false)"
+
+VALIDATE_BARS_SQL = f"""
+WITH d AS (SELECT DISTINCT series_id, ts, open, high, low, close, volume, amount FROM bars),
+k AS (SELECT *, count(*) OVER (PARTITION BY series_id, ts) AS n FROM d),
+r AS (
+  SELECT *, CASE
+    WHEN n > 1 THEN 'conflict'
+    WHEN NOT ({_PRICES_OK_SQL}) THEN 'price_range'
+    WHEN {_QTY_BAD_SQL.format(c="volume")} OR {_QTY_BAD_SQL.format(c="amount")} THEN 'volume_range'
+    WHEN low > least(open, close) OR high < greatest(open, close) OR low > high THEN 'ohlc'
+  END AS reason FROM k)
+SELECT series_id, ts, open, high, low, close,
+  CASE WHEN reason IS NULL THEN coalesce(volume, 0) ELSE volume END AS volume,
+  CASE WHEN reason IS NULL THEN coalesce(amount, 0) ELSE amount END AS amount,
+  reason IS NULL AS accepted, reason
+FROM r
+"""
+
+_CLEAN_BARS_SQL = f"(SELECT series_id, ts, open, high, low, close, volume, amount FROM ({VALIDATE_BARS_SQL}) WHERE accepted)"
+
+CHECK_CANDLE_RANGES_SQL = f"""
+SELECT * FROM (
+  SELECT series_id, ts, NOT ({_PRICES_OK_SQL}) AS bad_price,
+    {_QTY_BAD_SQL.format(c="volume")} AS bad_volume, {_QTY_BAD_SQL.format(c="amount")} AS bad_amount
+  FROM bars) WHERE bad_price OR bad_volume OR bad_amount
+"""
+
+CHECK_OHLC_SQL = f"""
+SELECT * FROM (
+  SELECT series_id, ts, CASE
+    WHEN low > least(open, close) THEN 'low_above_body'
+    WHEN high < greatest(open, close) THEN 'high_below_body'
+    WHEN low > high THEN 'low_above_high' END AS rule
+  FROM bars WHERE {_PRICES_OK_SQL}) WHERE rule IS NOT NULL
+"""
+
+CHECK_BAR_ORDER_SQL = """
+WITH d AS (SELECT DISTINCT series_id, ts, open, high, low, close, volume, amount FROM bars),
+r AS (SELECT series_id, ts FROM d GROUP BY series_id, ts HAVING count(*) >= 2)
+SELECT series_id, count(*) AS n_repeated_ts, min(ts) AS first_repeated_ts FROM r GROUP BY series_id
+"""
+
+BAR_SERIES_PROFILE_SQL = f"""
+SELECT series_id, split_part(series_id, ':', -1) AS interval, count(DISTINCT ts) AS n_candles,
+  min(ts) AS first_ts, max(ts) AS last_ts, min(close) AS min_close, max(close) AS max_close
+FROM {_CLEAN_BARS_SQL} GROUP BY series_id
+"""
+
+TAKE_CONTEXT_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY ts DESC) AS rn,
+             count(*) OVER (PARTITION BY series_id) AS c FROM {_CLEAN_BARS_SQL})
+SELECT series_id, CAST(least(c, 512) - rn AS INTEGER) AS pos, ts, open, high, low, close, volume, amount
+FROM r WHERE rn <= 512
+"""
+
+_INTERVAL_SQL = """CASE split_part(series_id, ':', -1) WHEN '1m' THEN 60 WHEN '5m' THEN 300
+  WHEN '1h' THEN 3600 WHEN '1d' THEN 86400 END"""
+
+MAKE_HORIZON_SQL = f"""
+WITH l AS (SELECT series_id, max(ts) AS last_ts, {_INTERVAL_SQL} AS iv FROM {_CLEAN_BARS_SQL} GROUP BY series_id)
+SELECT series_id, CAST(s.step AS INTEGER) AS step, last_ts + to_seconds(s.step * iv) AS ts
+FROM l, (SELECT unnest(range(1, 121)) AS step) s WHERE iv IS NOT NULL
+"""
+
+FORECAST_BARS_DRIFT_SQL = f"""
+WITH c AS ({TAKE_CONTEXT_SQL}),
+s AS (SELECT series_id, count(*) AS n, arg_min(close, ts) AS first_close, arg_max(open, ts) AS lo,
+        arg_max(high, ts) AS lh, arg_max(low, ts) AS ll, arg_max(close, ts) AS lc, max(ts) AS last_ts,
+        avg(coalesce(volume, 0)) AS mv, avg(coalesce(amount, 0)) AS ma, {_INTERVAL_SQL} AS iv
+      FROM c GROUP BY series_id),
+t AS (SELECT *, CASE WHEN n > 1 THEN (lc - first_close) / (n - 1) ELSE 0 END AS slope FROM s WHERE iv IS NOT NULL)
+SELECT series_id, CAST(g.step AS INTEGER) AS step, last_ts + to_seconds(g.step * iv) AS ts,
+  lo + g.step * slope AS open, lh + g.step * slope AS high, ll + g.step * slope AS low,
+  lc + g.step * slope AS close, mv AS volume, ma AS amount, 'drift' AS model_version
+FROM t, (SELECT unnest(range(1, 25)) AS step) g
+"""
