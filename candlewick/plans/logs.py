@@ -136,3 +136,82 @@ def security_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 def security_counts_from_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     """Authorized and unauthorized requests by client per hour, from the access messages."""
     return access.security_counts_from_messages(parse_service_logs(spark, table_dir))
+
+
+# DuckDB statements that state what the jobs above return, used to cross-check them.
+
+PARSE_SERVICE_LOGS_SQL = """
+WITH d AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY collected_at, container) AS rn
+                 FROM service_logs) WHERE rn = 1),
+j AS (SELECT line_id, container, collected_at,
+        CASE WHEN json_valid(line) AND json_type(line::JSON) = 'OBJECT' THEN line::JSON END AS j FROM d)
+SELECT line_id, container, collected_at, j IS NOT NULL AS parsed,
+  coalesce(try_strptime(j->>'timestamp', '%Y-%m-%d %H:%M:%S,%g'),
+           CASE WHEN regexp_full_match(j->>'timestamp', '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?Z')
+                THEN try_cast(replace(j->>'timestamp', 'Z', '') AS TIMESTAMP) END) AS log_ts,
+  j->>'level' AS level, j->>'logger' AS logger, j->>'message' AS message, j->>'request_id' AS request_id,
+  j->>'path' AS path, j->>'method' AS method, try_cast(j->>'status_code' AS INTEGER) AS status_code,
+  try_cast(j->>'latency_ms' AS DOUBLE) AS latency_ms, try_cast(j->>'model_inference_ms' AS DOUBLE) AS model_inference_ms,
+  try_cast(j->>'rows' AS INTEGER) AS rows, try_cast(j->>'pred_len' AS INTEGER) AS pred_len,
+  try_cast(j->>'series_count' AS INTEGER) AS series_count, j->>'container' AS client, j->>'client_host' AS client_host
+FROM j
+"""
+
+_REQUEST_LOG_SQL = f"""
+WITH p AS ({PARSE_SERVICE_LOGS_SQL}),
+mw AS (SELECT * FROM p WHERE parsed AND message = 'request completed' AND request_id IS NOT NULL),
+hd AS (SELECT *, CASE WHEN ends_with(message, 'prediction completed') THEN 'success'
+                      WHEN ends_with(message, 'prediction timeout') THEN 'timeout'
+                      WHEN ends_with(message, 'prediction failed') THEN 'error' END AS status
+       FROM p WHERE parsed AND request_id IS NOT NULL AND log_ts IS NOT NULL),
+m AS (SELECT mw.line_id AS mw_line, hd.*,
+        row_number() OVER (PARTITION BY mw.line_id ORDER BY hd.log_ts DESC, hd.line_id DESC) AS rk
+      FROM mw JOIN hd ON hd.status IS NOT NULL AND mw.container = hd.container AND mw.request_id = hd.request_id
+       AND hd.log_ts <= mw.log_ts AND hd.log_ts >= mw.log_ts - INTERVAL 300 SECOND)
+SELECT mw.container, mw.request_id, mw.log_ts AS ts, mw.path AS route, mw.status_code, m.status,
+  mw.latency_ms / 1000.0 AS latency_s, mw.client, mw.client_host, m.rows, m.pred_len, m.series_count,
+  m.model_inference_ms
+FROM mw LEFT JOIN (SELECT * FROM m WHERE rk = 1) m ON m.mw_line = mw.line_id
+"""
+
+BUILD_REQUEST_LOG_SQL = _REQUEST_LOG_SQL
+
+REQUEST_COUNTS_SQL = f"""
+SELECT date_trunc('hour', ts) AS hour, route, status, count(*) AS n
+FROM ({_REQUEST_LOG_SQL}) WHERE status IS NOT NULL GROUP BY ALL
+"""
+
+LATENCY_QUANTILES_EXACT_SQL = f"""
+SELECT date_trunc('day', ts) AS day, route, count(*) AS n,
+  quantile_cont(latency_s, 0.5) AS p50, quantile_cont(latency_s, 0.95) AS p95, quantile_cont(latency_s, 0.99) AS p99
+FROM ({_REQUEST_LOG_SQL}) WHERE status IS NOT NULL AND latency_s IS NOT NULL GROUP BY ALL
+"""
+
+OUTCOME_RATIOS_SQL = f"""
+SELECT date_trunc('hour', ts) AS hour, route, count(*) AS total,
+  count(*) FILTER (WHERE status = 'success') / count(*) AS success_share,
+  count(*) FILTER (WHERE status = 'error') / count(*) AS error_share,
+  count(*) FILTER (WHERE status = 'timeout') / count(*) AS timeout_share
+FROM ({_REQUEST_LOG_SQL}) WHERE status IS NOT NULL GROUP BY ALL
+"""
+
+REUSED_REQUEST_IDS_SQL = f"""
+SELECT request_id, count(*) AS n_requests, min(log_ts) AS first_ts, max(log_ts) AS last_ts
+FROM ({PARSE_SERVICE_LOGS_SQL}) WHERE parsed AND message = 'request completed' AND request_id IS NOT NULL
+GROUP BY request_id HAVING count(*) >= 2
+"""
+
+REQUEST_CONCURRENCY_SQL = f"""
+WITH r AS (SELECT container, epoch_us(ts) - CAST(round(latency_s * 1e6) AS BIGINT) AS s, epoch_us(ts) AS e
+           FROM ({_REQUEST_LOG_SQL}) WHERE latency_s > 0 AND ts IS NOT NULL),
+ev AS (SELECT container, s AS t, 1 AS d FROM r UNION ALL SELECT container, e AS t, -1 AS d FROM r),
+run AS (SELECT container, t, sum(d) OVER (PARTITION BY container ORDER BY t, d ROWS UNBOUNDED PRECEDING) AS active FROM ev),
+mins AS (SELECT DISTINCT container, unnest(range(s // 60000000, (e - 1) // 60000000 + 1)) AS m FROM r),
+at_start AS (SELECT m.container, m.m, (SELECT coalesce(sum(d), 0) FROM ev WHERE ev.container = m.container
+             AND (ev.t < m.m * 60000000 OR (ev.t = m.m * 60000000 AND ev.d = 1))) AS a FROM mins m),
+inside AS (SELECT container, t // 60000000 AS m, max(active) AS a FROM run GROUP BY ALL)
+SELECT s.container, make_timestamp(s.m * 60000000) AS minute,
+  CAST(greatest(s.a, coalesce(i.a, 0)) AS INTEGER) AS peak
+FROM at_start s LEFT JOIN inside i ON i.container = s.container AND i.m = s.m
+"""
