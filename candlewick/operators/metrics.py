@@ -194,16 +194,16 @@ def bucket_quantile(buckets: F.Column, q: F.Column) -> F.Column:
     Landing in ``+Inf`` gives the largest finite bound; an empty histogram
     gives null.
     """
-    total = F.element_at(buckets, -1).getField("rate")
-    has_inf = F.element_at(buckets, -1).getField("le") == F.lit(float("inf"))
+    total = F.try_element_at(buckets, F.lit(-1)).getField("rate")
+    has_inf = F.try_element_at(buckets, F.lit(-1)).getField("le") == F.lit(float("inf"))
     rank = q * total
     idx = F.array_position(F.transform(buckets, lambda b: b.getField("rate") >= rank), True).cast("int")
-    hit = F.element_at(buckets, F.greatest(idx, F.lit(1)))
-    below = F.when(idx > 1, F.element_at(buckets, F.greatest(idx - 1, F.lit(1))))
+    hit = F.try_element_at(buckets, F.greatest(idx, F.lit(1)))
+    below = F.when(idx > 1, F.try_element_at(buckets, F.greatest(idx - 1, F.lit(1))))
     lower = F.coalesce(below.getField("le"), F.lit(0.0))
     rate_below = F.coalesce(below.getField("rate"), F.lit(0.0))
     interp = lower + (hit.getField("le") - lower) * F.try_divide(rank - rate_below, hit.getField("rate") - rate_below)
-    top_finite = F.when(F.size(buckets) > 1, F.element_at(buckets, -2).getField("le"))
+    top_finite = F.when(F.size(buckets) > 1, F.try_element_at(buckets, F.lit(-2)).getField("le"))
     return (
         F.when(~has_inf | total.isNull() | (total == 0), F.lit(None).cast("double"))
         .when(idx == 0, F.lit(None).cast("double"))
