@@ -158,14 +158,28 @@ def gauge_over_time(samples: DataFrame, names: list[str], range_s: int = 300, ch
     return out.select("name", labels_of().alias("labels"), "ts", "max_value", "mean_value")
 
 
+def grid_rates(samples: DataFrame, until: F.Column | None = None) -> DataFrame:
+    """Latest counter rate of every counter series at each grid time, within five minutes.
+
+    Returns ``name, lk, g, rate``; one window pass and one as-of step cover
+    every counter, so rules that share counters can share this table.
+    """
+    r = counter_rate(samples)
+    return value_at_grid(r, ["name", "lk"], ["rate"], until=until)
+
+
+def with_labels(rates: DataFrame, name: str, keep_labels: list[str]) -> DataFrame:
+    """Rows of one metric from :func:`grid_rates`, with the requested labels as columns."""
+    r = rates.where(F.col("name") == name)
+    return r.select("g", *[F.map_from_entries("lk").getItem(k).alias(k) for k in keep_labels], "lk", "rate")
+
+
 def rates_at_grid(samples: DataFrame, name: str, keep_labels: list[str], until: F.Column | None = None) -> DataFrame:
     """Latest counter rate of every series of ``name`` at each grid time, within five minutes.
 
     Returns ``g``, the requested label columns, ``lk`` and ``rate``.
     """
-    r = counter_rate(samples.where(F.col("name") == name))
-    v = value_at_grid(r, ["lk"], ["rate"], until=until)
-    return v.select("g", *[F.map_from_entries("lk").getItem(k).alias(k) for k in keep_labels], "lk", "rate")
+    return with_labels(grid_rates(samples.where(F.col("name") == name), until), name, keep_labels)
 
 
 def sum_series(samples: DataFrame, name: str = "forecast_requests_total", by: list[str] | None = None) -> DataFrame:
@@ -212,20 +226,18 @@ def bucket_quantile(buckets: F.Column, q: F.Column) -> F.Column:
     )
 
 
-def histogram_quantile(
-    samples: DataFrame,
+def quantiles_from_rates(
+    bucket_rates: DataFrame,
     qs: tuple[float, ...] = (0.5, 0.95, 0.99),
-    base: str = "forecast_request_duration_seconds",
     by: str = "route",
 ) -> DataFrame:
-    """Quantiles per ``by`` label on the grid from bucket rates summed over instances.
+    """Quantiles per ``by`` label and grid time from bucket rates (``g, by, le, rate``).
 
     The buckets of one histogram at one grid time are gathered into a small
     sorted array; its length is the number of configured bounds, never the
     data size.
     """
-    r = rates_at_grid(samples, f"{base}_bucket", [by, "le"])
-    per_le = r.groupBy("g", by, "le").agg(F.sum("rate").alias("rate"))
+    per_le = bucket_rates.groupBy("g", by, "le").agg(F.sum("rate").alias("rate"))
     hist = per_le.groupBy("g", by).agg(
         F.array_sort(F.collect_list(F.struct(le_value(F.col("le")).alias("le"), F.col("rate")))).alias("b")
     )
@@ -235,6 +247,16 @@ def histogram_quantile(
     return out.select("ts", by, "q", bucket_quantile(F.col("b"), F.col("q")).alias("value"))
 
 
+def histogram_quantile(
+    samples: DataFrame,
+    qs: tuple[float, ...] = (0.5, 0.95, 0.99),
+    base: str = "forecast_request_duration_seconds",
+    by: str = "route",
+) -> DataFrame:
+    """Quantiles per ``by`` label on the grid from bucket rates summed over instances."""
+    return quantiles_from_rates(rates_at_grid(samples, f"{base}_bucket", [by, "le"]), qs, by)
+
+
 def top_series(samples: DataFrame, k: int = 5, name: str = "forecast_requests_total") -> DataFrame:
     r = rates_at_grid(samples, name, ["instance", "route"])
     per = r.groupBy("g", "instance", "route").agg(F.sum("rate").alias("rate"))

@@ -34,3 +34,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def reuse(df, name: str = "shared"):
+    """Materialize a table that several branches of one job read.
+
+    With a checkpoint folder configured the table is written there
+    (``checkpoint``), which also cuts its lineage, so a lost executor does not
+    recompute the scans behind it.  Without one it is persisted in memory and
+    on local disk of the executors.
+    """
+    from pyspark import StorageLevel
+
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        path = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if path:
+            sc.setCheckpointDir(path)
+    if sc.getCheckpointDir() is not None:
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
