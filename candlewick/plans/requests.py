@@ -207,3 +207,59 @@ def _equivalence(in_batch: DataFrame, alone: DataFrame) -> DataFrame:
     return j.groupBy("payload_id", "item").agg(
         F.count(F.lit(1)).cast("int").alias("n_points"), F.max(d).alias("max_abs_diff")
     ).select("payload_id", F.col("item").cast("int").alias("item"), "n_points", "max_abs_diff")
+
+
+def _token_inputs(spark: SparkSession, table_dir: str):
+    """The broadcast token model fitted on the vendor candles, and the per-item rollout state."""
+    from candlewick.operators import sampling
+    from candlewick.plans import bars
+
+    model = sampling.load_model(bars.fit_token_model(spark, table_dir))
+    _, items = validated(spark, table_dir)
+    state = sampling.item_state(P.with_params(R.accepted(items)))
+    return model, state
+
+
+def sample_forecast_paths(spark: SparkSession, table_dir: str, seed: int = 0) -> DataFrame:
+    """``sample_count`` seeded token paths per accepted item, drawn step by step from the fitted model."""
+    from candlewick.operators import sampling
+
+    model, state = _token_inputs(spark, table_dir)
+    return sampling.sample_paths(state, model, seed)
+
+
+def average_forecast_paths(spark: SparkSession, table_dir: str, seed: int = 0) -> DataFrame:
+    """Sampled paths averaged per step and returned to price units, with the requested timestamps."""
+    from candlewick.operators import sampling
+
+    model, state = _token_inputs(spark, table_dir)
+    means = sampling.forecast_means(state, model, seed)
+    # The requested times come from the same item rows; pairing by step is a
+    # join on the item key of two sides that are both one row per step.
+    times = state.select("payload_id", "item", "series_id", F.posexplode("pts").alias("i", "ts")).select(
+        "payload_id", F.col("item").cast("int").alias("item"), "series_id", (F.col("i") + 1).cast("int").alias("step"), "ts"
+    )
+    out = means.join(times, ["payload_id", "item", "step"])
+    return out.select("payload_id", "item", "series_id", "step", "ts", *sampling.CHANNELS)
+
+
+def forecast_requests_token_model(spark: SparkSession, table_dir: str, seed: int = 0) -> DataFrame:
+    """Every accepted request answered by the stand-in token model, with version stamps."""
+    from candlewick.operators import sampling
+
+    out = average_forecast_paths(spark, table_dir, seed)
+    return out.withColumn("model_version", F.lit(sampling.TOKEN_MODEL)).withColumn("tokenizer_version", F.lit(sampling.TOKENIZER))
+
+
+def forecast_user_model(spark: SparkSession, table_dir: str, factory=None, timeout_s: float | None = None) -> DataFrame:
+    """A user's forecasting model over every accepted item; failures and overruns become per-item rows.
+
+    ``factory`` builds the model once per worker; the NumPy drift model is the default.
+    """
+    from candlewick.operators import user_model
+
+    _, items = validated(spark, table_dir)
+    acc = P.with_params(R.accepted(items))
+    return user_model.run_user_model(
+        acc, factory or user_model.DriftForecaster, timeout_s if timeout_s is not None else user_model.INFERENCE_TIMEOUT_S
+    )

@@ -346,6 +346,11 @@ def resolved_params(items: DataFrame) -> DataFrame:
 
     ``pred_len`` is the horizon length, which sets how many points are produced.
     """
+    return with_params(items).select("payload_id", "item", *PARAM_ORDER)
+
+
+def with_params(items: DataFrame) -> DataFrame:
+    """Items with the five resolved parameters added as columns."""
     ov = F.col("ov")
     cols = []
     for name in PARAM_ORDER:
@@ -356,4 +361,4 @@ def resolved_params(items: DataFrame) -> DataFrame:
             v = F.coalesce(raw, F.lit(float(DEFAULT_PARAMS[name])))
             v = v.cast("int") if name in INT_PARAMS else v.cast("double")
         cols.append(v.alias(name))
-    return items.select("payload_id", "item", *cols)
+    return items.select("*", *cols)
