@@ -262,3 +262,64 @@ def deployment_verdict(spark: SparkSession, table_dir: str, window_s: int = 3600
         "service_up",
         verdict.alias("verdict"),
     )
+
+
+def dashboard_panels(spark: SparkSession, table_dir: str, refresh_s: int = 10, span_s: int = 3600) -> DataFrame:
+    """The monitoring dashboard's panels over the last hour of samples, on a 10 s refresh grid.
+
+    Long form: ``panel, ts, series, value``.  Request panels use one-minute
+    rates, latency panels five-minute bucket rates, as the dashboard does.
+    The input-size panel is absent: archived samples carry no input-size
+    histogram.
+    """
+    samples = _samples(spark, table_dir)
+    end = samples.select(F.max("ts")).scalar()
+    # Only the shown hour and the longest rate range before it are read.
+    recent = samples.where(F.col("ts") > end - F.expr(f"INTERVAL {span_s + 300} SECONDS"))
+    shown = F.col("ts") > end - F.expr(f"INTERVAL {span_s} SECONDS")
+
+    def rates(range_s: int) -> DataFrame:
+        r = metrics.counter_rate(recent, range_s=range_s)
+        return metrics.value_at_grid(r, ["name", "lk"], ["rate"], step_s=refresh_s, lookback_s=range_s, until=end).withColumnRenamed("g", "ts")
+
+    r1, r5 = reuse(rates(60), "rates_1m"), reuse(rates(300), "rates_5m")
+
+    def labelled(r: DataFrame, name: str, labels: list[str]) -> DataFrame:
+        return r.where(F.col("name") == name).select("ts", *[F.map_from_entries("lk").getItem(k).alias(k) for k in labels], "rate")
+
+    def panel(df: DataFrame, name: str, series: F.Column) -> DataFrame:
+        return df.select(F.lit(name).alias("panel"), "ts", series.alias("series"), F.col("value").cast("double").alias("value"))
+
+    req = labelled(r1, REQUESTS, ["route", "status"])
+    p1 = panel(req.groupBy("ts", "route", "status").agg(F.sum("rate").alias("value")), "request_rate", _labels_text("route", "status"))
+    p2 = panel(req.groupBy("ts").agg(F.sum("rate").alias("value")), "total_request_rate", F.lit("all"))
+    buckets = labelled(r5, "forecast_request_duration_seconds_bucket", ["route", "le"])
+    overall = metrics.quantiles_from_rates(buckets.withColumn("all", F.lit("all")).withColumnRenamed("ts", "g"), (0.95,), "all")
+    p3 = panel(overall, "p95_latency", F.lit("all"))
+    by_route = metrics.quantiles_from_rates(buckets.withColumnRenamed("ts", "g"), (0.5, 0.95, 0.99), "route")
+    p4 = panel(by_route, "latency_percentiles", F.concat(_labels_text("route"), F.lit(",q="), F.col("q").cast("string")))
+    shares = req.groupBy("ts").agg(
+        F.sum("rate").alias("total"),
+        F.sum(F.when(F.col("status") == "error", F.col("rate"))).alias("error"),
+        F.sum(F.when(F.col("status") == "timeout", F.col("rate"))).alias("timeout"),
+    ).where(F.col("total") != 0)
+    shares = shares.select("ts", F.explode(F.array(
+        F.struct(F.lit("error_pct").alias("k"), (F.coalesce(F.col("error"), F.lit(0.0)) / F.col("total") * 100).alias("value")),
+        F.struct(F.lit("timeout_pct").alias("k"), (F.coalesce(F.col("timeout"), F.lit(0.0)) / F.col("total") * 100).alias("value")),
+    )).alias("x")).select("ts", "x.k", "x.value")
+    p5 = panel(shares, "error_timeout_rate", F.col("k"))
+    conc = metrics.value_at_grid(
+        metrics.clean_samples(recent.where(F.col("name") == "forecast_concurrent_requests")), ["lk"], ["value"],
+        step_s=refresh_s, lookback_s=300, until=end,
+    ).withColumnRenamed("g", "ts")
+    p6 = panel(conc, "concurrent_requests", F.concat(F.lit("instance="), F.map_from_entries("lk").getItem("instance")))
+    inf = labelled(r5, "forecast_model_inference_seconds_bucket", ["endpoint", "le"]).withColumnRenamed("ts", "g")
+    p7 = panel(metrics.quantiles_from_rates(inf, (0.5, 0.95), "endpoint"), "inference_time",
+               F.concat(_labels_text("endpoint"), F.lit(",q="), F.col("q").cast("string")))
+    sec = labelled(r1, "forecast_security_events_total", ["event", "container"]).groupBy("ts", "event", "container").agg(F.sum("rate").alias("value"))
+    lim = labelled(r1, "forecast_rate_limit_hits_total", ["container"]).groupBy("ts", "container").agg(F.sum("rate").alias("value"))
+    p9 = panel(sec, "security_events", _labels_text("event", "container")).unionByName(
+        panel(lim.withColumn("event", F.lit("rate_limited")), "security_events", _labels_text("event", "container"))
+    )
+    out = p1.unionByName(p2).unionByName(p3).unionByName(p4).unionByName(p5).unionByName(p6).unionByName(p7).unionByName(p9)
+    return out.where(shown)
