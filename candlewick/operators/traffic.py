@@ -69,55 +69,40 @@ def build_request_log(parsed: DataFrame, keep_line_fields: bool = False) -> Data
 
     Handler lines qualify when they share container and request id and were
     logged at most 300 s before the middleware line.  Ids are reused, so the
-    pairing is a bucketed range join: handler lines are copied into their own
-    and the next 300 s bucket and joined on ``(container, request_id,
-    bucket)``.  Only lines of the same id within 600 s meet, so a popular
-    reused id cannot blow up into all pairs.
+    pairing is bounded in time: every line gets a 300 s bucket, handler lines
+    are copied into their own and the next bucket, and a range window over
+    ``(container, request_id, bucket)`` picks, for each middleware line, the
+    latest handler line of the preceding 300 s.  The lines are read and
+    shuffled once, and no window holds more than 600 s of one id.
     """
-    lines = parsed.where(F.col("parsed"))
-    mw = lines.where((F.col("message") == MIDDLEWARE_MESSAGE) & F.col("request_id").isNotNull()).select(
-        "container",
-        "request_id",
-        F.col("log_ts").alias("ts"),
-        F.col("line_id").alias("mw_line"),
-        F.col("path").alias("route"),
-        "status_code",
-        "latency_ms",
-        "method",
-        "logger",
-        "client",
-        "client_host",
-        _bucket(F.col("log_ts"), HANDLER_WINDOW_S).alias("bucket"),
-    )
-    hd = lines.where(handler_status(F.col("message")).isNotNull() & F.col("request_id").isNotNull() & F.col("log_ts").isNotNull())
-    hd = hd.select(
-        "container",
-        "request_id",
-        F.col("log_ts").alias("h_ts"),
-        F.col("line_id").alias("h_line"),
-        handler_status(F.col("message")).alias("status"),
-        "rows",
-        "pred_len",
-        "series_count",
-        "model_inference_ms",
-        F.explode(F.array(_bucket(F.col("log_ts"), HANDLER_WINDOW_S), _bucket(F.col("log_ts"), HANDLER_WINDOW_S) + 1)).alias("bucket"),
+    lines = parsed.where(F.col("parsed") & F.col("request_id").isNotNull())
+    is_mw = F.col("message") == MIDDLEWARE_MESSAGE
+    status = handler_status(F.col("message"))
+    lines = lines.where(is_mw | (status.isNotNull() & F.col("log_ts").isNotNull()))
+    b = _bucket(F.col("log_ts"), HANDLER_WINDOW_S)
+    lines = lines.select(
+        "*",
+        is_mw.alias("is_mw"),
+        status.alias("h_status"),
+        F.explode(F.when(is_mw, F.array(b)).otherwise(F.array(b, b + 1))).alias("bucket"),
     )
-    in_window = (F.col("h_ts") <= F.col("ts")) & (F.col("h_ts") >= F.col("ts") - F.expr(f"INTERVAL {HANDLER_WINDOW_S} SECONDS"))
-    j = mw.join(hd, ["container", "request_id", "bucket"], "left")
-    # Candidates outside the window get a null ordering, which max_by skips;
-    # a middleware line without any qualifying handler keeps a null handler.
-    handler = F.when(in_window, F.struct("status", "rows", "pred_len", "series_count", "model_inference_ms"))
-    mw_cols = ["route", "status_code", "latency_ms", "method", "logger", "client", "client_host"]
-    allrows = j.groupBy("container", "request_id", "bucket", "mw_line").agg(
-        F.first("ts").alias("ts"),
-        *[F.first(c).alias(c) for c in mw_cols],
-        F.max_by(handler, F.when(in_window, F.struct("h_ts", "h_line"))).alias("h"),
+    # Handlers sort before a middleware line logged at the same instant.
+    order = F.unix_micros("log_ts") * 2 + F.col("is_mw").cast("long")
+    frame = (
+        Window.partitionBy("container", "request_id", "bucket")
+        .orderBy(order)
+        .rangeBetween(-2 * HANDLER_WINDOW_S * MICROS, Window.currentRow)
     )
-    out = allrows.select(
+    handler = F.when(~F.col("is_mw"), F.struct(
+        F.col("h_status").alias("status"), "rows", "pred_len", "series_count", "model_inference_ms"
+    ))
+    rank = F.when(~F.col("is_mw"), F.struct(F.col("log_ts"), F.col("line_id")))
+    paired = lines.withColumn("h", F.max_by(handler, rank).over(frame)).where(F.col("is_mw"))
+    out = paired.select(
         "container",
         "request_id",
-        "ts",
-        "route",
+        F.col("log_ts").alias("ts"),
+        F.col("path").alias("route"),
         "status_code",
         F.col("h.status").alias("status"),
         (F.col("latency_ms") / 1000.0).alias("latency_s"),
