@@ -50,6 +50,15 @@ def _grid_after(u: F.Column, step: int) -> F.Column:
     return F.lit(GRID_ORIGIN_MICROS) + F.ceil((u - F.lit(GRID_ORIGIN_MICROS)) / F.lit(step)).cast("long") * F.lit(step)
 
 
+def grid_times(u: F.Column, until_u: F.Column, step_s: int = EVAL_STEP_S) -> F.Column:
+    """Grid times (micros) in ``[u, until_u)``, as an array; empty when there is none."""
+    step = step_s * MICROS
+    first = _grid_after(u, step)
+    end = until_u - F.lit(1)
+    last = F.lit(GRID_ORIGIN_MICROS) + F.floor((end - F.lit(GRID_ORIGIN_MICROS)) / F.lit(step)).cast("long") * F.lit(step)
+    return F.when(first <= last, F.sequence(first, last, F.lit(step))).otherwise(F.array().cast("array<bigint>"))
+
+
 def value_at_grid(
     df: DataFrame,
     keys: list[str],
@@ -58,26 +67,33 @@ def value_at_grid(
     step_s: int = EVAL_STEP_S,
     lookback_s: int = LOOKBACK_S,
     until: F.Column | None = None,
+    chunk_s: int = 3600,
 ) -> DataFrame:
     """Latest row of each key at or before every grid time, within ``lookback_s``.
 
     Output has the keys, ``g`` (grid time as timestamp) and ``value_cols``.
-    A row at ``t`` answers grid times ``g`` with ``t <= g < t + lookback``;
-    it is exploded to those (at most ``lookback / step``) and the latest per
-    ``(keys, g)`` is kept by ``max_by``.
+    A row at ``t`` answers the grid times in ``[t, min(next t, t + lookback))``,
+    where ``next t`` is the key's following row; each grid time is then
+    answered by exactly one row, so the rows are simply exploded and never
+    aggregated.  The following row comes from ``lead`` over ``(keys, hour
+    chunk)``, with the first ``lookback`` of the next chunk copied in as
+    look-ahead rows, so a long series is spread over many tasks.  Rows at
+    the same ``t`` are ordered by their values and the last one answers.
     """
-    step = step_s * MICROS
-    u = F.unix_micros(F.col(ts))
-    first = _grid_after(u, step)
-    end = u + F.lit(lookback_s * MICROS - 1)
-    last = F.lit(GRID_ORIGIN_MICROS) + F.floor((end - F.lit(GRID_ORIGIN_MICROS)) / F.lit(step)).cast("long") * F.lit(step)
-    grid = F.when(first <= last, F.sequence(first, last, F.lit(step))).otherwise(F.array().cast("array<bigint>"))
-    ex = df.select(*keys, ts, *value_cols, F.explode(grid).alias("g"))
+    look = lookback_s * MICROS
+    chunk = chunk_s * MICROS
+    rows = df.select(*keys, ts, *value_cols).withColumn("_u", F.unix_micros(F.col(ts)))
+    rows = rows.withColumn("_chunk", F.floor(F.col("_u") / F.lit(chunk)).cast("long"))
+    ahead = rows.where(F.col("_u") < F.col("_chunk") * F.lit(chunk) + F.lit(look)).withColumn("_chunk", F.col("_chunk") - 1)
+    rows = rows.withColumn("_own", F.lit(True)).unionByName(ahead.withColumn("_own", F.lit(False)))
+    w = Window.partitionBy(*keys, "_chunk").orderBy("_u", *value_cols)
+    nxt = F.lead("_u").over(w)
+    rows = rows.withColumn("_end", F.least(F.coalesce(nxt, F.col("_u") + F.lit(look)), F.col("_u") + F.lit(look)))
+    rows = rows.where(F.col("_own"))
     if until is not None:
-        ex = ex.where(F.col("g") <= F.unix_micros(until))
-    pick = F.struct(*value_cols)
-    agg = ex.groupBy(*keys, "g").agg(F.max_by(pick, F.struct(ts, *value_cols)).alias("_v"))
-    return agg.select(*keys, F.timestamp_micros("g").alias("g"), *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+        rows = rows.withColumn("_end", F.least(F.col("_end"), F.unix_micros(until) + F.lit(1)))
+    ex = rows.select(*keys, *value_cols, F.explode(grid_times(F.col("_u"), F.col("_end"), step_s)).alias("g"))
+    return ex.select(*keys, F.timestamp_micros("g").alias("g"), *value_cols)
 
 
 def value_at(samples: DataFrame, names: list[str] | None = None) -> DataFrame:

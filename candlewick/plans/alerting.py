@@ -202,8 +202,9 @@ def _log_p95(log: DataFrame, step_s: int = 30, range_s: int = 300) -> DataFrame:
     runs per grid time.
     """
     rows = traffic.served(log).where(F.col("latency_s").isNotNull() & F.col("ts").isNotNull())
-    g = metrics.value_at_grid(rows.withColumn("rid", F.monotonically_increasing_id()), ["rid"], ["latency_s"], step_s=step_s, lookback_s=range_s)
-    return g.groupBy("g").agg(F.percentile("latency_s", 0.95).alias("p95")).withColumnRenamed("g", "ts")
+    u = F.unix_micros("ts")
+    g = rows.select("latency_s", F.explode(metrics.grid_times(u, u + F.lit(range_s * MICROS), step_s)).alias("g"))
+    return g.groupBy(F.timestamp_micros("g").alias("ts")).agg(F.percentile("latency_s", 0.95).alias("p95"))
 
 
 def deployment_verdict(spark: SparkSession, table_dir: str, window_s: int = 3600) -> DataFrame:
