@@ -59,6 +59,26 @@ def grid_times(u: F.Column, until_u: F.Column, step_s: int = EVAL_STEP_S) -> F.C
     return F.when(first <= last, F.sequence(first, last, F.lit(step))).otherwise(F.array().cast("array<bigint>"))
 
 
+def with_copies(rows: DataFrame, u: str, chunk: int, edge: int, ahead: bool) -> DataFrame:
+    """Adds ``_chunk`` and ``_own``: each row in its own time chunk, plus a copy in the neighbouring chunk.
+
+    With ``ahead`` false, rows in the last ``edge`` microseconds of a chunk are
+    also placed in the next chunk as look-back rows; with ``ahead`` true, rows
+    in the first ``edge`` of a chunk are placed in the previous one as
+    look-ahead rows.  One generator produces both, so the input is read once.
+    """
+    c = F.floor(F.col(u) / F.lit(chunk)).cast("long")
+    if ahead:
+        near = F.col(u) < c * F.lit(chunk) + F.lit(edge)
+        other = c - 1
+    else:
+        near = F.col(u) >= (c + 1) * F.lit(chunk) - F.lit(edge)
+        other = c + 1
+    own = F.struct(c.alias("_chunk"), F.lit(True).alias("_own"))
+    copy = F.struct(other.alias("_chunk"), F.lit(False).alias("_own"))
+    return rows.select("*", F.inline(F.when(near, F.array(own, copy)).otherwise(F.array(own))))
+
+
 def value_at_grid(
     df: DataFrame,
     keys: list[str],
@@ -83,9 +103,7 @@ def value_at_grid(
     look = lookback_s * MICROS
     chunk = chunk_s * MICROS
     rows = df.select(*keys, ts, *value_cols).withColumn("_u", F.unix_micros(F.col(ts)))
-    rows = rows.withColumn("_chunk", F.floor(F.col("_u") / F.lit(chunk)).cast("long"))
-    ahead = rows.where(F.col("_u") < F.col("_chunk") * F.lit(chunk) + F.lit(look)).withColumn("_chunk", F.col("_chunk") - 1)
-    rows = rows.withColumn("_own", F.lit(True)).unionByName(ahead.withColumn("_own", F.lit(False)))
+    rows = with_copies(rows, "_u", chunk, look, ahead=True)
     w = Window.partitionBy(*keys, "_chunk").orderBy("_u", *value_cols)
     nxt = F.lead("_u").over(w)
     rows = rows.withColumn("_end", F.least(F.coalesce(nxt, F.col("_u") + F.lit(look)), F.col("_u") + F.lit(look)))
@@ -123,11 +141,8 @@ def counter_rate(samples: DataFrame, range_s: int = RATE_RANGE_S, chunk_s: int =
         F.lit(False) if not COUNTER_SUFFIXES else F.col("name").rlike("(" + "|".join(COUNTER_SUFFIXES) + ")$")
     )
     s = clean_samples(counters).withColumn("u", F.unix_micros("ts"))
-    chunk = chunk_s * MICROS
-    s = s.withColumn("chunk", F.floor(F.col("u") / F.lit(chunk)).cast("long"))
-    halo = s.where(F.col("u") >= (F.col("chunk") + 1) * F.lit(chunk) - F.lit(range_s * MICROS)).withColumn("chunk", F.col("chunk") + 1)
-    rows = s.withColumn("own", F.lit(True)).unionByName(halo.withColumn("own", F.lit(False)))
-    part = Window.partitionBy("name", "lk", "chunk").orderBy("u")
+    rows = with_copies(s, "u", chunk_s * MICROS, range_s * MICROS, ahead=False)
+    part = Window.partitionBy("name", "lk", "_chunk").orderBy("u")
     prev = F.lag("value").over(part)
     delta = F.when(prev.isNull(), F.lit(0.0)).when(F.col("value") >= prev, F.col("value") - prev).otherwise(F.col("value"))
     rows = rows.withColumn("delta", delta)
@@ -136,13 +151,13 @@ def counter_rate(samples: DataFrame, range_s: int = RATE_RANGE_S, chunk_s: int =
         "name",
         "lk",
         "ts",
-        "own",
+        "_own",
         "u",
         F.count(F.lit(1)).over(frame).alias("n"),
         F.min("u").over(frame).alias("u0"),
         (F.sum("delta").over(frame) - F.first("delta").over(frame)).alias("inc"),
     )
-    out = rows.where(F.col("own") & (F.col("n") >= 2))
+    out = rows.where(F.col("_own") & (F.col("n") >= 2))
     return out.select(
         "name",
         "lk",
@@ -158,19 +173,16 @@ def counter_rate_table(samples: DataFrame) -> DataFrame:
 def gauge_over_time(samples: DataFrame, names: list[str], range_s: int = 300, chunk_s: int = 3600) -> DataFrame:
     """Moving maximum and mean of gauges over ``(t - range, t]`` at each sample time."""
     s = clean_samples(samples.where(F.col("name").isin(names))).withColumn("u", F.unix_micros("ts"))
-    chunk = chunk_s * MICROS
-    s = s.withColumn("chunk", F.floor(F.col("u") / F.lit(chunk)).cast("long"))
-    halo = s.where(F.col("u") >= (F.col("chunk") + 1) * F.lit(chunk) - F.lit(range_s * MICROS)).withColumn("chunk", F.col("chunk") + 1)
-    rows = s.withColumn("own", F.lit(True)).unionByName(halo.withColumn("own", F.lit(False)))
-    frame = Window.partitionBy("name", "lk", "chunk").orderBy("u").rangeBetween(-(range_s * MICROS - 1), 0)
+    rows = with_copies(s, "u", chunk_s * MICROS, range_s * MICROS, ahead=False)
+    frame = Window.partitionBy("name", "lk", "_chunk").orderBy("u").rangeBetween(-(range_s * MICROS - 1), 0)
     out = rows.select(
         "name",
         "lk",
         "ts",
-        "own",
+        "_own",
         F.max("value").over(frame).alias("max_value"),
         F.avg("value").over(frame).alias("mean_value"),
-    ).where(F.col("own"))
+    ).where(F.col("_own"))
     return out.select("name", labels_of().alias("labels"), "ts", "max_value", "mean_value")
 
 
