@@ -45,6 +45,23 @@ def clean_samples(samples: DataFrame) -> DataFrame:
     return s.groupBy("name", "lk", "ts").agg(F.max("value").alias("value"))
 
 
+def numeric_samples(samples: DataFrame) -> DataFrame:
+    """Samples with a value that is a number, keyed by ``lk``, with ``u`` the time in microseconds."""
+    s = samples.where(~F.isnan("value") & F.col("value").isNotNull())
+    return s.select("name", series_key().alias("lk"), "ts", "value", F.unix_micros("ts").alias("u"))
+
+
+def chunked_series(numeric: DataFrame, chunk: int, edge: int, ahead: bool) -> DataFrame:
+    """Series rows spread by ``(name, lk, time chunk)`` with neighbour copies, exact repeats merged.
+
+    The single hash exchange on ``(name, lk, _chunk)`` serves both the merge
+    of repeated samples and every window that follows, which are all keyed
+    by a superset of it.
+    """
+    rows = with_copies(numeric, "u", chunk, edge, ahead).repartition("name", "lk", "_chunk")
+    return rows.groupBy("name", "lk", "_chunk", "_own", "ts", "u").agg(F.max("value").alias("value"))
+
+
 def _grid_after(u: F.Column, step: int) -> F.Column:
     """First grid time (micros) at or after ``u``."""
     return F.lit(GRID_ORIGIN_MICROS) + F.ceil((u - F.lit(GRID_ORIGIN_MICROS)) / F.lit(step)).cast("long") * F.lit(step)
@@ -88,6 +105,7 @@ def value_at_grid(
     lookback_s: int = LOOKBACK_S,
     until: F.Column | None = None,
     chunk_s: int = 3600,
+    merge_repeats: bool = False,
 ) -> DataFrame:
     """Latest row of each key at or before every grid time, within ``lookback_s``.
 
@@ -103,7 +121,10 @@ def value_at_grid(
     look = lookback_s * MICROS
     chunk = chunk_s * MICROS
     rows = df.select(*keys, ts, *value_cols).withColumn("_u", F.unix_micros(F.col(ts)))
-    rows = with_copies(rows, "_u", chunk, look, ahead=True)
+    rows = with_copies(rows, "_u", chunk, look, ahead=True).repartition(*keys, "_chunk")
+    if merge_repeats:
+        # Repeated rows of one key and time are merged inside the same exchange.
+        rows = rows.groupBy(*keys, "_chunk", "_own", ts, "_u").agg(*[F.max(c).alias(c) for c in value_cols])
     w = Window.partitionBy(*keys, "_chunk").orderBy("_u", *value_cols)
     nxt = F.lead("_u").over(w)
     rows = rows.withColumn("_end", F.least(F.coalesce(nxt, F.col("_u") + F.lit(look)), F.col("_u") + F.lit(look)))
@@ -120,9 +141,9 @@ def value_at(samples: DataFrame, names: list[str] | None = None) -> DataFrame:
     The grid stops at the last sample time of the input.
     """
     s = samples if names is None else samples.where(F.col("name").isin(names))
-    s = clean_samples(s)
+    s = numeric_samples(s).drop("u")
     span_end = samples.select(F.max("ts")).scalar()
-    v = value_at_grid(s, ["name", "lk"], ["value"], until=span_end)
+    v = value_at_grid(s, ["name", "lk"], ["value"], until=span_end, merge_repeats=True)
     return v.select("name", labels_of().alias("labels"), F.col("g").alias("ts"), "value")
 
 
@@ -140,8 +161,7 @@ def counter_rate(samples: DataFrame, range_s: int = RATE_RANGE_S, chunk_s: int =
     counters = samples.where(
         F.lit(False) if not COUNTER_SUFFIXES else F.col("name").rlike("(" + "|".join(COUNTER_SUFFIXES) + ")$")
     )
-    s = clean_samples(counters).withColumn("u", F.unix_micros("ts"))
-    rows = with_copies(s, "u", chunk_s * MICROS, range_s * MICROS, ahead=False)
+    rows = chunked_series(numeric_samples(counters), chunk_s * MICROS, range_s * MICROS, ahead=False)
     part = Window.partitionBy("name", "lk", "_chunk").orderBy("u")
     prev = F.lag("value").over(part)
     delta = F.when(prev.isNull(), F.lit(0.0)).when(F.col("value") >= prev, F.col("value") - prev).otherwise(F.col("value"))
@@ -172,8 +192,7 @@ def counter_rate_table(samples: DataFrame) -> DataFrame:
 
 def gauge_over_time(samples: DataFrame, names: list[str], range_s: int = 300, chunk_s: int = 3600) -> DataFrame:
     """Moving maximum and mean of gauges over ``(t - range, t]`` at each sample time."""
-    s = clean_samples(samples.where(F.col("name").isin(names))).withColumn("u", F.unix_micros("ts"))
-    rows = with_copies(s, "u", chunk_s * MICROS, range_s * MICROS, ahead=False)
+    rows = chunked_series(numeric_samples(samples.where(F.col("name").isin(names))), chunk_s * MICROS, range_s * MICROS, ahead=False)
     frame = Window.partitionBy("name", "lk", "_chunk").orderBy("u").rangeBetween(-(range_s * MICROS - 1), 0)
     out = rows.select(
         "name",

@@ -310,8 +310,8 @@ def dashboard_panels(spark: SparkSession, table_dir: str, refresh_s: int = 10, s
     )).alias("x")).select("ts", "x.k", "x.value")
     p5 = panel(shares, "error_timeout_rate", F.col("k"))
     conc = metrics.value_at_grid(
-        metrics.clean_samples(recent.where(F.col("name") == "forecast_concurrent_requests")), ["lk"], ["value"],
-        step_s=refresh_s, lookback_s=300, until=end,
+        metrics.numeric_samples(recent.where(F.col("name") == "forecast_concurrent_requests")).drop("u"), ["lk"], ["value"],
+        step_s=refresh_s, lookback_s=300, until=end, merge_repeats=True,
     ).withColumnRenamed("g", "ts")
     p6 = panel(conc, "concurrent_requests", F.concat(F.lit("instance="), F.map_from_entries("lk").getItem("instance")))
     inf = labelled(r5, "forecast_model_inference_seconds_bucket", ["endpoint", "le"]).withColumnRenamed("ts", "g")
