@@ -25,12 +25,12 @@ def with_status(items: DataFrame) -> DataFrame:
 
 
 def accepted(items: DataFrame) -> DataFrame:
-    return items.where(F.size("violations") == 0)
+    return items.where(F.col("problem").isNull() & (F.size("violations") == 0))
 
 
-def ingest_summary(classified: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per item (or per bad payload) with its status and first error."""
-    it = with_status(items).select(
+def ingest_summary(items: DataFrame) -> DataFrame:
+    """One row per item (or per payload without items) with its status and first error."""
+    return with_status(items).select(
         "payload_id",
         "item",
         "series_id",
@@ -39,22 +39,11 @@ def ingest_summary(classified: DataFrame, items: DataFrame) -> DataFrame:
         F.when(F.col("has_candles") & ~F.col("candles_not_list"), F.size("candles")).cast("int").alias("n_candles"),
         F.when(F.col("has_horizon") & ~F.col("pts_not_list"), F.size("pts")).cast("int").alias("n_horizon"),
     )
-    bad = P.payload_violations(classified).select(
-        "payload_id",
-        "item",
-        F.lit(None).cast("string").alias("series_id"),
-        F.lit("rejected").alias("status"),
-        F.col("v.error").alias("first_error"),
-        F.lit(None).cast("int").alias("n_candles"),
-        F.lit(None).cast("int").alias("n_horizon"),
-    )
-    return it.unionByName(bad)
 
 
-def request_errors(classified: DataFrame, items: DataFrame) -> DataFrame:
-    """The structured error the service returns for each rejected item."""
+def request_errors(items: DataFrame) -> DataFrame:
+    """The structured error the service returns for each rejected item or bad payload."""
     rejected = items.where(F.size("violations") > 0).select("payload_id", "item", P.first_violation(F.col("violations")).alias("v"))
-    allv = rejected.unionByName(P.payload_violations(classified))
     msg = F.concat(
         F.lit("request item violates "),
         F.col("v.error"),
@@ -62,7 +51,7 @@ def request_errors(classified: DataFrame, items: DataFrame) -> DataFrame:
         F.col("v.field"),
         F.when(F.col("v.index").isNotNull(), F.concat(F.lit("["), F.col("v.index").cast("string"), F.lit("]"))).otherwise(F.lit("")),
     )
-    return allv.select(
+    return rejected.select(
         "payload_id",
         "item",
         F.when(F.col("v.error") == "malformed_json", F.lit("invalid_json")).otherwise(F.lit("validation_error")).alias("error"),

@@ -14,8 +14,18 @@ PAYLOAD_COLUMNS = ["payload_id", "received_at", "path", "request_id", "container
 
 
 def _payloads(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The raw payloads, spread over all cores when the files give fewer tasks than that.
+
+    Bodies reach a megabyte and parsing them dominates these jobs; a large
+    table is split by its files already, but a small one can arrive as a
+    single task.
+    """
     use_utc(spark)
-    return read_table(spark, table_dir, "payloads").select(*PAYLOAD_COLUMNS)
+    df = read_table(spark, table_dir, "payloads").select(*PAYLOAD_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, "payload_id")
+    return df
 
 
 def validated(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -63,21 +73,21 @@ def parse_batch_items(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every rule violation of every request item, with the rule's rank and first index."""
-    classified, items = validated(spark, table_dir)
-    return P.violations(classified, items).select("payload_id", F.col("item").cast("int").alias("item"), "error", "rank", "index")
+    _, items = validated(spark, table_dir)
+    return P.violations(items).select("payload_id", F.col("item").cast("int").alias("item"), "error", "rank", "index")
 
 
 def ingest_forecast_requests(spark: SparkSession, table_dir: str) -> DataFrame:
     """Status and first error of every request item (or bad payload)."""
-    classified, items = validated(spark, table_dir)
-    out = R.ingest_summary(classified, items)
+    _, items = validated(spark, table_dir)
+    out = R.ingest_summary(items)
     return out.select("payload_id", F.col("item").cast("int").alias("item"), "series_id", "status", "first_error", "n_candles", "n_horizon")
 
 
 def request_errors(spark: SparkSession, table_dir: str) -> DataFrame:
     """Structured error records of rejected items, one per item."""
-    classified, items = validated(spark, table_dir)
-    return R.request_errors(classified, items).withColumn("item", F.col("item").cast("int"))
+    _, items = validated(spark, table_dir)
+    return R.request_errors(items).withColumn("item", F.col("item").cast("int"))
 
 
 def request_candles(spark: SparkSession, table_dir: str) -> DataFrame:

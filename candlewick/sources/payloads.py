@@ -107,12 +107,14 @@ def quarantine(classified: DataFrame) -> DataFrame:
     return bad.select("payload_id", "path", F.col("problem").alias("reason"), F.octet_length("body").cast("long").alias("body_bytes"))
 
 
-def explode_items(classified: DataFrame) -> DataFrame:
+def explode_items(classified: DataFrame, keep_bad: bool = False) -> DataFrame:
     """One row per request item of every usable body, with the item parsed as a map.
 
     A single body is item 0; a batch body gives items ``0..n-1`` in body
     order.  Each JSON text is parsed once: the body, then its items list, then
-    each item.
+    each item.  With ``keep_bad`` a payload that has no items (malformed or
+    an empty batch) keeps one row with a null item and its ``problem``, so
+    that one pass over the bodies serves item and payload results alike.
     """
     maps = F.when(
         F.col("problem").isNull(),
@@ -121,8 +123,11 @@ def explode_items(classified: DataFrame) -> DataFrame:
         ),
     )
     size = F.when(F.col("is_batch"), F.size("items_text")).otherwise(F.lit(1))
-    rows = classified.select("payload_id", "path", "received_at", size.alias("batch_size"), F.posexplode_outer(maps).alias("item", "m"))
-    return rows.where(F.col("item").isNotNull()).select("payload_id", "path", "received_at", "item", "m", "batch_size")
+    rows = classified.select(
+        "payload_id", "path", "received_at", "problem", size.alias("batch_size"), F.posexplode_outer(maps).alias("item", "m")
+    )
+    keep = F.col("item").isNotNull() | (F.col("problem").isNotNull() if keep_bad else F.lit(False))
+    return rows.where(keep).select("payload_id", "path", "received_at", "item", "m", "batch_size", "problem")
 
 
 def _has(m: Column, key: str) -> Column:
@@ -145,12 +150,14 @@ def typed_items(items: DataFrame) -> DataFrame:
             wrong = wrong | (c.getItem(f).isNotNull() & number(c.getItem(f)).isNull())
         return F.struct(*fields, *raw_null, wrong.alias("wrong"))
 
+    problem = F.col("problem") if "problem" in items.columns else F.lit(None).cast("string")
     out = items.select(
         "payload_id",
         "path",
         "received_at",
         "item",
         "batch_size",
+        problem.alias("problem"),
         m.isNotNull().alias("is_object"),
         m.getItem("series_id").alias("series_id"),
         _has(m, "series_id").alias("has_series_id"),
@@ -307,32 +314,40 @@ def item_violations(typed: DataFrame) -> DataFrame:
         _v("pred_len_mismatch", F.coalesce(mismatch, F.lit(False)), None, "overrides"),
     )
     not_object = _v("missing_field", F.lit(True), None, "candles")
-    vs = F.when(~F.col("is_object"), F.array(not_object)).otherwise(F.filter(vs, lambda x: x.isNotNull()))
+    vs = (
+        F.when(F.col("problem").isNotNull(), F.array(_payload_violation()))
+        .when(~F.col("is_object"), F.array(not_object))
+        .otherwise(F.filter(vs, lambda x: x.isNotNull()))
+    )
     return pinned(typed, violations=vs)
 
 
-def payload_violations(classified: DataFrame) -> DataFrame:
-    """Payload-level violations (malformed body, empty batch), item null."""
-    bad = classified.where(F.col("problem").isNotNull())
-    rule = F.when(F.col("problem") == "empty_batch", F.lit("empty_batch")).otherwise(F.lit("malformed_json"))
-    field = F.when(F.col("problem") == "empty_batch", F.lit("items")).otherwise(F.lit("body"))
-    v = F.struct(rule.alias("error"), F.when(rule == "empty_batch", F.lit(RANK["empty_batch"])).otherwise(F.lit(RANK["malformed_json"])).alias("rank"),
-                 F.lit(None).cast("int").alias("index"), field.alias("field"))
-    return bad.select("payload_id", F.lit(None).cast("int").alias("item"), v.alias("v"))
+def _payload_violation() -> Column:
+    """Violation of a payload with no items: an empty batch, or a body that is not a request object."""
+    empty = F.col("problem") == "empty_batch"
+    return F.struct(
+        F.when(empty, F.lit("empty_batch")).otherwise(F.lit("malformed_json")).alias("error"),
+        F.when(empty, F.lit(RANK["empty_batch"])).otherwise(F.lit(RANK["malformed_json"])).alias("rank"),
+        F.lit(None).cast("int").alias("index"),
+        F.when(empty, F.lit("items")).otherwise(F.lit("body")).alias("field"),
+    )
 
 
 def validated_items(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(classified payloads, typed items with violations)``."""
+    """``(classified payloads, validated rows)``.
+
+    The validated rows are one per request item plus one per payload without
+    items (``item`` null), each with its ``violations``.
+    """
     classified = classify_bodies(payloads)
-    items = item_violations(typed_items(explode_items(classified)))
+    items = item_violations(typed_items(explode_items(classified, keep_bad=True)))
     return classified, items
 
 
-def violations(classified: DataFrame, items: DataFrame) -> DataFrame:
+def violations(items: DataFrame) -> DataFrame:
     """Every violation: ``payload_id, item, error, rank, index, field``."""
     per_item = items.select("payload_id", "item", F.explode_outer("violations").alias("v")).where(F.col("v").isNotNull())
-    allv = per_item.unionByName(payload_violations(classified))
-    return allv.select("payload_id", "item", "v.error", "v.rank", "v.index", "v.field")
+    return per_item.select("payload_id", "item", "v.error", "v.rank", "v.index", "v.field")
 
 
 def first_violation(vs: Column) -> Column:

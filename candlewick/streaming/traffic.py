@@ -146,7 +146,7 @@ def forecast_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     tag = F.lit(batch_id).cast("long").alias("batch_id")
     outputs = {
         "forecasts": R.drift_points(R.drift_state(R.accepted(items))),
-        "violations": P.violations(classified, items),
+        "violations": P.violations(items),
         "quarantine": P.quarantine(classified).join(batch.select("payload_id", "body"), "payload_id"),
     }
     for name, df in outputs.items():

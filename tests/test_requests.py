@@ -242,7 +242,7 @@ def test_odd_bodies(spark):
     assert q == {0: "empty", 1: "invalid_json", 2: "not_object"}
     from candlewick.operators import requests as R
 
-    first = {(r.payload_id, r.item): r.first_error for r in R.ingest_summary(classified, items).collect()}
+    first = {(r.payload_id, r.item): r.first_error for r in R.ingest_summary(items).collect()}
     assert first[(3, None)] == "empty_batch"
     assert first[(4, 0)] == "history_order"
     assert first[(5, 0)] == "ohlc"
@@ -251,9 +251,9 @@ def test_odd_bodies(spark):
     assert first[(8, 0)] == "pred_len_mismatch"
     assert first[(9, 0)] is None and first[(9, 1)] == "missing_field"
     assert first[(10, 0)] == "volume_range"
-    idx = {(r.payload_id, r.error): r["index"] for r in P.violations(classified, items).collect()}
+    idx = {(r.payload_id, r.error): r["index"] for r in P.violations(items).collect()}
     assert idx[(4, "history_order")] == 6
-    errs = {(r.payload_id, r.item): r for r in R.request_errors(classified, items).collect()}
+    errs = {(r.payload_id, r.item): r for r in R.request_errors(items).collect()}
     assert errs[(1, None)].error == "invalid_json" and errs[(1, None)].field == "body"
     assert errs[(9, 1)].field == "series_id"
     cands = {r.pos: r.close for r in R.request_candles(items.where("payload_id = 7")).collect()}
