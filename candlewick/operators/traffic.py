@@ -374,10 +374,10 @@ def counter_from_logs(log: DataFrame, step_s: int = 15, origin_micros: int = 177
     key = ["container", "route", "status"]
     per_g = rows.groupBy(*key, first_g.alias("g")).agg(F.count(F.lit(1)).alias("k"))
     per_g = per_g.withColumn("d", F.floor((F.col("g") - F.lit(origin_micros)) / F.lit(day)).cast("long"))
-    last_u = rows.agg(F.max(F.unix_micros("ts")).alias("last_u"))
-    # The last grid time at or before the last request.
-    last_g = last_u.select((F.lit(origin_micros) + F.floor((F.col("last_u") - F.lit(origin_micros)) / F.lit(step)).cast("long") * F.lit(step)).alias("last_g"))
-    bounds = per_g.groupBy(*key).agg(F.min("g").alias("start_g")).crossJoin(last_g)
+    # The last grid time at or before the last request, as a scalar subquery.
+    last_u = rows.select(F.max(F.unix_micros("ts"))).scalar()
+    last_g = F.lit(origin_micros) + F.floor((last_u - F.lit(origin_micros)) / F.lit(step)).cast("long") * F.lit(step)
+    bounds = per_g.groupBy(*key).agg(F.min("g").alias("start_g")).withColumn("last_g", last_g)
     days = bounds.select(
         *key,
         "start_g",

@@ -215,3 +215,74 @@ SELECT s.container, make_timestamp(s.m * 60000000) AS minute,
   CAST(greatest(s.a, coalesce(i.a, 0)) AS INTEGER) AS peak
 FROM at_start s LEFT JOIN inside i ON i.container = s.container AND i.m = s.m
 """
+
+
+def _cumulative_sql(value: str, bounds: list[float], period: str, where: str) -> str:
+    labels = ", ".join(f"('{traffic.bound_label(b)}', {b})" for b in bounds)
+    return f"""
+WITH r AS ({_REQUEST_LOG_SQL}),
+v AS (SELECT date_trunc('{period}', ts) AS {period}, route AS endpoint, {value} AS x FROM r WHERE {where}),
+b AS (SELECT * FROM (VALUES {labels}, ('+Inf', 'Infinity'::DOUBLE)) t(le, ub))
+SELECT {period}, endpoint, b.le, count(*) FILTER (WHERE x <= b.ub) AS cnt
+FROM v, b GROUP BY ALL
+"""
+
+
+INFERENCE_HISTOGRAM_SQL = _cumulative_sql("model_inference_ms / 1000.0", traffic.INFERENCE_BOUNDS, "hour", "model_inference_ms IS NOT NULL")
+
+INPUT_SIZE_HISTOGRAM_SQL = _cumulative_sql("CAST(rows AS DOUBLE)", traffic.INPUT_SIZE_BOUNDS, "day", "rows IS NOT NULL")
+
+REQUEST_OUTCOME_SQL = f"""
+SELECT container, request_id, ts, status_code, CASE status_code WHEN 200 THEN 'success' WHEN 504 THEN 'timeout'
+  WHEN 500 THEN 'error' WHEN 503 THEN 'not_ready' WHEN 403 THEN 'forbidden' WHEN 422 THEN 'invalid'
+  WHEN 429 THEN 'rate_limited' ELSE 'other' END AS outcome
+FROM ({_REQUEST_LOG_SQL})
+"""
+
+REJECTION_COUNTS_SQL = f"""
+WITH r AS ({_REQUEST_LOG_SQL}),
+k AS (SELECT date_trunc('day', ts) AS day,
+        CASE status_code WHEN 429 THEN 'rate_limited' WHEN 422 THEN 'invalid' WHEN 504 THEN 'timeout' END AS kind,
+        CASE WHEN status_code = 504 THEN route ELSE coalesce(nullif(client, ''), 'unknown') END AS label
+      FROM r)
+SELECT day, kind, label, count(*) AS n FROM k WHERE kind IS NOT NULL GROUP BY ALL
+"""
+
+AUDIT_RATE_LIMIT_SQL = f"""
+WITH r AS (SELECT *, coalesce(nullif(client, ''), client_host) AS rate_key FROM ({_REQUEST_LOG_SQL})
+           WHERE route IN ('/v1/predict/single', '/v1/predict/batch')),
+k AS (SELECT container, request_id, ts, rate_key,
+        CAST(row_number() OVER (PARTITION BY rate_key, date_trunc('minute', ts) ORDER BY ts, container, request_id) AS INTEGER) AS rank
+      FROM r WHERE rate_key IS NOT NULL)
+SELECT container, request_id, ts, rate_key, rank, rank > 100 AS over_limit, CAST(greatest(0, 100 - rank) AS INTEGER) AS remaining FROM k
+"""
+
+SECURITY_COUNTS_FROM_MESSAGES_SQL = f"""
+WITH p AS ({PARSE_SERVICE_LOGS_SQL}),
+e AS (SELECT log_ts,
+        CASE WHEN starts_with(message, 'Authorized request from container: ') THEN 'authorized'
+             WHEN starts_with(message, 'Unauthorized access attempt from container: ') THEN 'unauthorized' END AS event,
+        message FROM p WHERE parsed),
+c AS (SELECT log_ts, event,
+        CASE WHEN event = 'authorized' THEN substr(message, 36)
+             ELSE CASE WHEN strpos(substr(message, 45), ' (IP:') > 0
+                       THEN substr(substr(message, 45), 1, strpos(substr(message, 45), ' (IP:') - 1)
+                       ELSE substr(message, 45) END END AS client
+      FROM e WHERE event IS NOT NULL)
+SELECT date_trunc('hour', log_ts) AS hour, event, client, count(*) AS n FROM c GROUP BY ALL
+"""
+
+RESOLVE_CLIENT_NAME_SQL = f"""
+SELECT r.container, r.request_id, r.ts,
+  CASE WHEN r.client IS NOT NULL AND r.client <> '' THEN r.client
+       WHEN r.client_host IS NULL THEN NULL
+       WHEN r.client_host IN ('127.0.0.1', '::1', 'localhost') THEN 'localhost'
+       WHEN h.hostname IS NOT NULL THEN h.hostname ELSE r.client_host END AS client_name
+FROM ({_REQUEST_LOG_SQL}) r LEFT JOIN hosts h ON h.ip = r.client_host
+"""
+
+PARSE_ALLOWLIST_SQL = """
+SELECT DISTINCT environment, updated_at, trim(x, ' \t') AS name
+FROM (SELECT environment, updated_at, unnest(string_split(container_whitelist, ',')) AS x FROM allowlist)
+WHERE trim(x, ' \t') <> ''
+"""
