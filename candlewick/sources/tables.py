@@ -16,3 +16,38 @@ def table_path(table_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(table_dir, name))
+
+
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Replace just the partitions present in ``df``; others stay as they are."""
+    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    df.write.mode("overwrite").partitionBy(partition).parquet(path)
+
+
+def merge_by_key(new: DataFrame, path: str, keys: list[str], partition: str) -> None:
+    """Upsert ``new`` into the Parquet table at ``path`` by ``keys``.
+
+    Only the partitions that ``new`` touches are read, merged (new rows win,
+    other rows stay) and rewritten.  The merged rows are checkpointed to the
+    shared checkpoint folder first, so the rewrite does not read the files it
+    replaces and a lost executor does not redo the merge from the old files.
+    Running the same input twice leaves the table unchanged.
+    """
+    from candlewick.session import reuse
+
+    spark = new.sparkSession
+    old = _existing(spark, path)
+    if old is None:
+        overwrite_partitions(new, path, partition)
+        return
+    touched = new.select(partition).distinct()
+    kept = old.join(touched, partition, "left_semi").join(new.select(*keys), keys, "left_anti")
+    merged = reuse(kept.unionByName(new.select(*old.columns)), "merge")
+    overwrite_partitions(merged, path, partition)
