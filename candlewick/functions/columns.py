@@ -85,3 +85,18 @@ def interval_seconds(suffix: Column) -> Column:
         .when(suffix == "1h", F.lit(3600))
         .when(suffix == "1d", F.lit(86400))
     )
+
+
+def latency_ms(start: str | Column, end: str | Column) -> Column:
+    """Elapsed milliseconds between two timestamps, to two decimals."""
+    return F.bround((F.unix_micros(col(end)) - F.unix_micros(col(start))) / F.lit(1000.0), 2)
+
+
+def request_key(given: str | Column, *source: str | Column) -> Column:
+    """The caller's request id when it sent one, else a stable id derived from the source row.
+
+    The derived id is a hash of the row's position and content, so a retry of
+    the same job gives the same id.
+    """
+    derived = F.concat(F.lit("req-"), F.lower(F.hex(F.xxhash64(*[col(c) for c in source]))))
+    return F.coalesce(F.nullif(col(given), F.lit("")), derived)

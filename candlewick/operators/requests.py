@@ -173,3 +173,17 @@ def drift_responses(state: DataFrame, model_version: str = DRIFT_MODEL, tokenize
         F.lit(model_version).alias("model_version"),
         F.lit(tokenizer_version).cast("string").alias("tokenizer_version"),
     )
+
+
+def response_json(responses: DataFrame) -> DataFrame:
+    """Each response as the JSON document the service returns."""
+    doc = F.struct("series_id", "prediction", "model_version", "tokenizer_version")
+    return responses.select("payload_id", "item", F.to_json(doc, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}).alias("json"))
+
+
+def error_json(errors: DataFrame, received: DataFrame) -> DataFrame:
+    """Each error record as the service's JSON error body, with the request id and time."""
+    j = errors.join(received.select("payload_id", "request_id", "received_at"), "payload_id")
+    details = F.struct(F.col("field"), F.col("index"), F.lit(None).cast("string").alias("value"), F.col("constraint"))
+    doc = F.struct("error", "message", details.alias("details"), "request_id", F.col("received_at").alias("timestamp"))
+    return j.select("payload_id", "item", F.to_json(doc).alias("json"))

@@ -49,16 +49,18 @@ def publish_requests(spark: SparkSession, table_dir: str, out_root: str) -> None
     quarantined bodies and drift answers; partitioned by the day the payload arrived."""
     payloads = request_plans._payloads(spark, table_dir)
     classified, items = P.validated_items(payloads)
-    day = payloads.select("payload_id", _day("received_at").alias("day"))
+    from candlewick.functions.columns import request_key
+
+    day = payloads.select("payload_id", _day("received_at").alias("day"), request_key("request_id", "payload_id", "body").alias("request_id"))
     items = items.join(day, "payload_id")
     acc = P.with_params(R.accepted(items))
     outputs = {
-        "requests": acc.select("payload_id", "item", "day", "series_id", *P.PARAM_ORDER),
-        "request_candles": R.request_candles(items).join(day, "payload_id"),
-        "request_horizon": R.request_horizon(items).join(day, "payload_id"),
+        "requests": acc.select("payload_id", "item", "day", "request_id", "series_id", *P.PARAM_ORDER),
+        "request_candles": R.request_candles(items).join(day.drop("request_id"), "payload_id"),
+        "request_horizon": R.request_horizon(items).join(day.drop("request_id"), "payload_id"),
         "violations": P.violations(items).join(day, "payload_id"),
         "quarantine": P.quarantine(classified).join(payloads.select("payload_id", "body", _day("received_at").alias("day")), "payload_id"),
-        "forecasts": R.drift_points(R.drift_state(acc)).join(day, "payload_id"),
+        "forecasts": R.drift_points(R.drift_state(acc.drop("request_id"))).join(day, "payload_id"),
     }
     for name, df in outputs.items():
         overwrite_partitions(df, f"{out_root}/{name}", "day")

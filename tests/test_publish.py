@@ -34,3 +34,30 @@ def test_model_and_logs_publish(spark, small_dir, scratch):
     publish.publish_audit(spark, small_dir, scratch)
     review = spark.read.parquet(f"{scratch}/unauthorized_review")
     assert review.where(F.col("outcome") != "unauthorized").count() == 0
+
+
+def test_json_documents(spark, small_dir):
+    import json
+
+    from candlewick.operators import requests as R
+    from candlewick.plans import requests as plans
+    from candlewick.sources.tables import read_table
+
+    resp = R.response_json(plans.forecast_responses(spark, small_dir)).collect()
+    for r in resp:
+        d = json.loads(r.json)
+        assert set(d) == {"series_id", "prediction", "model_version"} | ({"tokenizer_version"} if "tokenizer_version" in d else set())
+        assert d["prediction"] and set(d["prediction"][0]) == {"timestamp", "open", "high", "low", "close", "volume", "amount"}
+    errs = R.error_json(plans.request_errors(spark, small_dir), read_table(spark, small_dir, "payloads")).collect()
+    for r in errs:
+        d = json.loads(r.json)
+        assert d["error"] in ("validation_error", "invalid_json") and "constraint" in d["details"]
+
+
+def test_request_key_is_stable(spark):
+    from candlewick.functions.columns import request_key
+
+    df = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, "given", "b")], "payload_id long, request_id string, body string")
+    k1 = [r.k for r in df.select(request_key("request_id", "payload_id", "body").alias("k")).orderBy("payload_id").collect()]
+    k2 = [r.k for r in df.repartition(3).select("payload_id", request_key("request_id", "payload_id", "body").alias("k")).orderBy("payload_id").collect()]
+    assert k1 == k2 and k1[2] == "given" and k1[0] != k1[1] and k1[0].startswith("req-")
