@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import CHANNELS
 from candlewick.operators.tokens import BINS, CLIP, EPS
+from candlewick.session import portable_udfs, worker_cache
 
 TOKEN_MODEL = "token-count"
 TOKENIZER = "fixed-bins-16"
@@ -166,6 +167,7 @@ def sample_paths(state_with_params: DataFrame, model_bc, seed: int = 0) -> DataF
     Items are spread over tasks by a hash of their key so that long horizons
     and many paths do not pile up in one task.
     """
+    portable_udfs()
     items = state_with_params.select(*ROLLOUT_COLUMNS).repartition("payload_id", "item")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,6 +201,7 @@ def forecast_means(state_with_params: DataFrame, model_bc, seed: int = 0) -> Dat
     that was constant in the context is returned at its mean.
     """
     stats = [f"{k}_{n}" for n in CHANNELS for k in ("mean", "std")]
+    portable_udfs()
     items = state_with_params.select(*ROLLOUT_COLUMNS, *stats).repartition("payload_id", "item")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -229,15 +232,13 @@ def forecast_means(state_with_params: DataFrame, model_bc, seed: int = 0) -> Dat
     return items.mapInPandas(run, FORECAST_SCHEMA)
 
 
-_MODELS: dict[int, TokenModel] = {}
-
-
 def _cached_model(model_bc) -> TokenModel:
     """One decoded model per worker process and broadcast."""
+    models = worker_cache("token_models")
     key = model_bc.id if hasattr(model_bc, "id") else id(model_bc)
-    if key not in _MODELS:
-        _MODELS[key] = TokenModel(model_bc.value)
-    return _MODELS[key]
+    if key not in models:
+        models[key] = TokenModel(model_bc.value)
+    return models[key]
 
 
 def average_paths(paths: DataFrame, state: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import CHANNELS
+from candlewick.session import portable_udfs, worker_cache
 
 INFERENCE_TIMEOUT_S = 240.0
 
@@ -52,14 +53,13 @@ class DriftForecaster:
         return pd.DataFrame(out)
 
 
-_LOADED: dict[str, object] = {}
-
-
 def _model(factory: Callable[[], Forecaster]) -> Forecaster:
+    """The model built by ``factory``, once per worker process."""
+    loaded = worker_cache("user_models")
     key = f"{getattr(factory, '__module__', '')}.{getattr(factory, '__qualname__', repr(factory))}"
-    if key not in _LOADED:
-        _LOADED[key] = factory()
-    return _LOADED[key]
+    if key not in loaded:
+        loaded[key] = factory()
+    return loaded[key]
 
 
 def _context_frame(candles) -> pd.DataFrame:
@@ -79,6 +79,7 @@ def run_user_model(
     parameter columns.  Items are hash-partitioned on their key so that the
     model work spreads evenly over tasks.
     """
+    portable_udfs()
     params = ["pred_len", "temperature", "top_k", "top_p", "sample_count"]
     c = F.col("candles")
     ctx = F.slice(c, F.greatest(F.size(c) - F.lit(context - 1), F.lit(1)), F.lit(context))

@@ -54,3 +54,30 @@ def reuse(df, name: str = "shared"):
     if sc.getCheckpointDir() is not None:
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def portable_udfs() -> None:
+    """Send this package's Python functions to executors by value.
+
+    The pandas stages (token rollout, user models) run functions of this
+    package on the executors.  Registering the package with Spark's pickler
+    ships their code with each task, so executors need only pyspark, pandas
+    and numpy, not an installed copy of this package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["candlewick"])
+
+
+def worker_cache(name: str) -> dict:
+    """A dictionary that lives as long as the Python worker process.
+
+    Functions shipped by value get fresh globals with every task; a cache
+    that should survive from task to task in one worker is kept on ``sys``.
+    """
+    import sys
+
+    caches = sys.__dict__.setdefault("_candlewick_caches", {})
+    return caches.setdefault(name, {})

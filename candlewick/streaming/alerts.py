@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from candlewick.session import portable_udfs
+
 SAMPLE_SCHEMA = "name string, labels map<string,string>, ts timestamp, value double"
 OUT_SCHEMA = "rule string, series string, ts timestamp, value double, state string, active_since timestamp"
 STATE_SCHEMA = "active_since timestamp, last_ts timestamp"
@@ -73,6 +75,7 @@ def _advance(max_gap_s: float):
 
 
 def alert_states(samples: DataFrame, watermark: str = "10 minutes", max_gap_s: float = 60.0) -> DataFrame:
+    portable_udfs()
     ev = evaluations(samples.withWatermark("ts", watermark))
     return ev.groupBy("rule", "series").applyInPandasWithState(
         _advance(max_gap_s), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
