@@ -39,6 +39,7 @@ def _logs(spark, lines):
 
 
 def test_pairing_handler_and_middleware(spark):
+    # Log lines made up for the test: a reused id, a timeout, a plain-text line and a truncated one.
     t = T0
     lines = [
         _line(t, message="single prediction completed", request_id="r1", rows=400, pred_len=120, model_inference_ms=900.0),
@@ -92,6 +93,7 @@ def test_histogram_is_cumulative(spark, mid_dir):
 
 
 def test_client_names_and_audit(spark):
+    # Client names, addresses and host names are made up for the test.
     log = spark.createDataFrame(
         [
             ("c", "1", T0, "/v1/predict/single", "risk-dashboard", "10.0.0.9"),

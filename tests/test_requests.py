@@ -217,6 +217,7 @@ def _req(n=3, start=0, horizon=2, **extra):
 
 
 def test_odd_bodies(spark):
+    # Request bodies below are made up for the test, including the broken ones.
     swapped = _req(10)
     swapped["timestamps"][5], swapped["timestamps"][6] = swapped["timestamps"][6], swapped["timestamps"][5]
     impossible = _req(1)
