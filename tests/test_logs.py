@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +133,31 @@ def test_format_round_trip(spark, mid_dir):
     orig = logs.build_request_log(spark, mid_dir).select("request_id", "ts", "status_code", "route")
     got = back.select("request_id", F.col("log_ts").alias("ts"), "status_code", F.col("path").alias("route"))
     assert orig.exceptAll(got).count() == 0 and got.exceptAll(orig).count() == 0
+
+
+def test_counter_from_logs_brute_force(spark):
+    # A made-up request log: two keys, requests at a few instants.
+    rows = [
+        ("c", "/v1/predict/single", "success", T0 + dt.timedelta(seconds=s)) for s in (1, 14, 15, 16, 61)
+    ] + [("c", "/v1/predict/batch", "error", T0 + dt.timedelta(seconds=40))]
+    log = spark.createDataFrame(rows, "container string, route string, status string, ts timestamp")
+    origin = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    got = {(r.route, (r.ts - T0).total_seconds()): r.value for r in traffic.counter_from_logs(log, 15, origin).collect()}
+    times = {"/v1/predict/single": [1, 14, 15, 16, 61], "/v1/predict/batch": [40]}
+    last = 61
+    # T0 is 10:00 on the grid day, so grid offsets from T0 are multiples of 15 s.
+    want = {}
+    for route, ts in times.items():
+        g = 15 * math.ceil(min(ts) / 15)
+        while g <= last:
+            want[(route, float(g))] = sum(1 for t in ts if t <= g)
+            g += 15
+    assert got == want
+
+
+def test_grades(spark, mid_dir):
+    g = logs.grade_latency(spark, mid_dir).collect()
+    for r in g:
+        assert r.latency_grade == ("green" if r.p95 < 2 else "yellow" if r.p95 < 5 else "red")
+        assert r.meets_target == (r.p95 < 2)
+        assert r.rate_grade == "green"

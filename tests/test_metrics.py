@@ -103,3 +103,32 @@ def test_alert_runs_reset_on_gaps(spark):
     df = spark.createDataFrame(rows, "k string, ts timestamp, c boolean")
     got = {(r.ts - T0).total_seconds(): (r.state, (r.active_since - T0).total_seconds()) for r in alerts.evaluate(df, ["k"], F.col("c"), 60, []).collect()}
     assert got == {0: ("pending", 0), 30: ("pending", 0), 60: ("firing", 0), 90: ("firing", 0), 150: ("pending", 150), 180: ("pending", 150)}
+
+
+def test_alert_rules_and_verdicts(spark, small_dir):
+    from candlewick.plans import alerting
+
+    a = alerting.evaluate_alerts(spark, small_dir)
+    rules = {r.name for r in alerting.RULES}
+    assert len(rules) == 11
+    seen = a.collect()
+    assert {r.rule for r in seen} <= rules
+    for r in seen:
+        held = (r.ts - r.active_since).total_seconds()
+        hold = next(x.hold_s for x in alerting.RULES if x.name == r.rule)
+        assert r.state == ("pending" if held < hold else "firing")
+    v = alerting.deployment_verdict(spark, small_dir).collect()
+    for r in v:
+        assert (r.verdict == "rollback") == bool(r.triggers)
+
+
+def test_dashboard_panels_cover_last_hour(spark, small_dir):
+    from candlewick.plans import alerting
+
+    p = alerting.dashboard_panels(spark, small_dir)
+    end = plans._samples(spark, small_dir).agg(F.max("ts")).first()[0]
+    rows = p.collect()
+    assert rows and all(end - dt.timedelta(hours=1) < r.ts <= end for r in rows)
+    assert {r.panel for r in rows} >= {"request_rate", "total_request_rate", "concurrent_requests"}
+    grid = {r.ts for r in rows}
+    assert all((t - T0).total_seconds() % 10 == 0 for t in grid)
