@@ -189,7 +189,8 @@ def bin_centres(s1: np.ndarray, s2: np.ndarray) -> np.ndarray:
 
 
 FORECAST_SCHEMA = (
-    "payload_id long, item int, step int, open double, high double, low double, close double, volume double, amount double"
+    "payload_id long, item int, series_id string, step int, ts timestamp, "
+    "open double, high double, low double, close double, volume double, amount double"
 )
 
 
@@ -202,7 +203,7 @@ def forecast_means(state_with_params: DataFrame, model_bc, seed: int = 0) -> Dat
     """
     stats = [f"{k}_{n}" for n in CHANNELS for k in ("mean", "std")]
     portable_udfs()
-    items = state_with_params.select(*ROLLOUT_COLUMNS, *stats).repartition("payload_id", "item")
+    items = state_with_params.select(*ROLLOUT_COLUMNS, "series_id", "pts", *stats).repartition("payload_id", "item")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = _cached_model(model_bc)
@@ -222,7 +223,9 @@ def forecast_means(state_with_params: DataFrame, model_bc, seed: int = 0) -> Dat
                 sd = np.array([getattr(r, f"std_{n}") for n in CHANNELS])
                 values = np.where(sd == 0, mu, mean_z * (sd + EPS) + mu)
                 f = pd.DataFrame(values, columns=CHANNELS)
+                f.insert(0, "ts", pd.to_datetime(list(r.pts)))
                 f.insert(0, "step", np.arange(1, horizon + 1, dtype=np.int32))
+                f.insert(0, "series_id", r.series_id)
                 f.insert(0, "item", np.int32(r.item))
                 f.insert(0, "payload_id", np.int64(r.payload_id))
                 frames.append(f)

@@ -239,18 +239,11 @@ def sample_forecast_paths(spark: SparkSession, table_dir: str, seed: int = 0) ->
 
 
 def average_forecast_paths(spark: SparkSession, table_dir: str, seed: int = 0) -> DataFrame:
-    """Sampled paths averaged per step and returned to price units, with the requested timestamps."""
+    """Sampled paths averaged per step and returned to price units, at the requested timestamps."""
     from candlewick.operators import sampling
 
     model, state = _token_inputs(spark, table_dir)
-    means = sampling.forecast_means(state, model, seed)
-    # The requested times come from the same item rows; pairing by step is a
-    # join on the item key of two sides that are both one row per step.
-    times = state.select("payload_id", "item", "series_id", F.posexplode("pts").alias("i", "ts")).select(
-        "payload_id", F.col("item").cast("int").alias("item"), "series_id", (F.col("i") + 1).cast("int").alias("step"), "ts"
-    )
-    out = means.join(times, ["payload_id", "item", "step"])
-    return out.select("payload_id", "item", "series_id", "step", "ts", *sampling.CHANNELS)
+    return sampling.forecast_means(state, model, seed)
 
 
 def forecast_requests_token_model(spark: SparkSession, table_dir: str, seed: int = 0) -> DataFrame:

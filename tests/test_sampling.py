@@ -24,12 +24,16 @@ def _model(spark):
 
 
 def _state(spark, paths=3, top_k=0, horizon=6, n=4):
+    import datetime as dt
+
+    times = [dt.datetime(2026, 3, 2) + dt.timedelta(minutes=k) for k in range(horizon)]
     rows = []
     for i in range(n):
-        rows.append((1000 + i, 0, 1, horizon, paths, 1.0, top_k, 1.0, *([1.0, 0.5] * len(CHANNELS))))
-    cols = ["payload_id", "item", "last_s1", "horizon", "sample_count", "temperature", "top_k", "top_p"]
+        rows.append((1000 + i, 0, 1, horizon, paths, 1.0, top_k, 1.0, "S", times, *([1.0, 0.5] * len(CHANNELS))))
+    cols = ["payload_id", "item", "last_s1", "horizon", "sample_count", "temperature", "top_k", "top_p", "series_id", "pts"]
     cols += [f"{k}_{c}" for c in CHANNELS for k in ("mean", "std")]
-    types = {"payload_id": "long", "item": "int", "last_s1": "int", "horizon": "int", "sample_count": "int", "temperature": "double", "top_k": "int", "top_p": "double"}
+    types = {"payload_id": "long", "item": "int", "last_s1": "int", "horizon": "int", "sample_count": "int", "temperature": "double",
+             "top_k": "int", "top_p": "double", "series_id": "string", "pts": "array<timestamp>"}
     schema = ", ".join(f"{c} {types.get(c, 'double')}" for c in cols)
     return spark.createDataFrame(rows, schema)
 
