@@ -144,7 +144,7 @@ def check_item(it, batch):
     return out
 
 
-def reference(table_dir):
+def expected_violations(table_dir):
     t = pq.read_table(f"{table_dir}/payloads.parquet", columns=["payload_id", "path", "body"]).to_pylist()
     result = {}
     for r in t:
@@ -166,9 +166,9 @@ def reference(table_dir):
 
 
 @pytest.mark.parametrize("which", ["sf0.001", "sf0.01", "sf0.1", "odd"])
-def test_violations_match_reference(spark, which):
+def test_violations_match_plain_python(spark, which):
     table_dir = data_dir(which)
-    want = reference(table_dir)
+    want = expected_violations(table_dir)
     got_rows = plans.validate_requests(spark, table_dir).collect()
     got = {}
     for r in got_rows:
@@ -182,7 +182,7 @@ def test_violations_match_reference(spark, which):
 @pytest.mark.parametrize("which", ["sf0.01", "sf0.1"])
 def test_ingest_statuses(spark, which):
     table_dir = data_dir(which)
-    want = reference(table_dir)
+    want = expected_violations(table_dir)
     rows = plans.ingest_forecast_requests(spark, table_dir).collect()
     assert {(r.payload_id, r.item) for r in rows} == set(want)
     for r in rows:
