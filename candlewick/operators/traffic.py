@@ -213,10 +213,14 @@ def _timed(log: DataFrame) -> DataFrame:
 
 
 def exact_quantiles(log: DataFrame, period: F.Column, period_name: str) -> DataFrame:
-    """Exact p50, p95 and p99 of latency with linear interpolation at ``(n - 1) q``."""
-    q = F.percentile(F.col("latency_s"), F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)))
-    g = _timed(log).groupBy(period.alias(period_name), "route").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return g.select(period_name, "route", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"))
+    """Exact p50, p95 and p99 of latency with linear interpolation at ``(n - 1) q``.
+
+    Memory per group stays bounded however busy one route is (see
+    :func:`exact_group_quantiles`).
+    """
+    rows = _timed(log).withColumn(period_name, period)
+    q = exact_group_quantiles(rows, [period_name, "route"], "latency_s", [0.5, 0.95, 0.99])
+    return q.select(period_name, "route", "n", F.col("q0").alias("p50"), F.col("q1").alias("p95"), F.col("q2").alias("p99"))
 
 
 def latency_quantiles_exact(log: DataFrame) -> DataFrame:
@@ -405,3 +409,56 @@ def counter_from_logs(log: DataFrame, step_s: int = 15, origin_micros: int = 177
     wd = Window.partitionBy(*key, "d").orderBy("g").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = grid.withColumn("value", F.col("before") + F.sum(F.coalesce(F.col("k"), F.lit(0))).over(wd))
     return out.select(*key, F.timestamp_micros("g").alias("ts"), F.col("value").cast("long").alias("value"))
+
+
+def exact_group_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float], accuracy: int = 100_000) -> DataFrame:
+    """Exact quantiles per group, interpolated at rank ``(n - 1) q``, with bounded memory per group.
+
+    ``percentile`` keeps every distinct value of a group in one task, which a
+    group holding a third of the data cannot afford.  Here a sketch
+    (``percentile_approx``, rank error at most ``n / accuracy``) first
+    brackets each wanted rank between two values; an exact count of the
+    values below the bracket and the distinct values inside it (with their
+    counts, a few times ``n / accuracy`` at most) then give the exact order
+    statistics.  Output: the ``by`` columns, ``n`` and one ``q<i>`` column per
+    quantile, in the order of ``qs``.
+    """
+    v = F.col(value)
+    rows = df.where(v.isNotNull()).select(*by, v.alias("_x"))
+    margin = 3.0 / accuracy
+    probes = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-margin, margin)})
+    sketch = rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_x", probes, accuracy).alias("_p"), F.min("_x").alias("_min"), F.max("_x").alias("_max")
+    )
+    bounds = []
+    for i, q in enumerate(qs):
+        lo_p = probes.index(min(1.0, max(0.0, q - margin)))
+        hi_p = probes.index(min(1.0, max(0.0, q + margin)))
+        # Below ``accuracy`` rows the sketch's bracket can miss the wanted rank
+        # by a row or two; such a group is small enough to take whole.
+        small = F.col("n") < F.lit(accuracy)
+        lo = F.when(small | (F.lit(q - margin) <= 0), F.col("_min")).otherwise(F.col("_p")[lo_p])
+        hi = F.when(small | (F.lit(q + margin) >= 1), F.col("_max")).otherwise(F.col("_p")[hi_p])
+        bounds += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
+    sketch = sketch.select(*by, "n", *bounds)
+    # One row per group: joined back on the group keys, whose number is
+    # small (periods times routes), not the number of requests.
+    j = rows.join(sketch, by)
+    aggs = []
+    for i in range(len(qs)):
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        aggs.append(F.count_if(F.col("_x") < lo).alias(f"_below{i}"))
+        inside = (F.col("_x") >= lo) & (F.col("_x") <= hi)
+        aggs.append(F.collect_list(F.when(inside, F.col("_x"))).alias(f"_in{i}"))
+    per = j.groupBy(*by, "n").agg(*aggs)
+    out = []
+    for i, q in enumerate(qs):
+        pos = (F.col("n") - 1) * F.lit(q)
+        k_lo = F.floor(pos).cast("long") - F.col(f"_below{i}")
+        k_hi = F.ceil(pos).cast("long") - F.col(f"_below{i}")
+        arr = F.array_sort(F.col(f"_in{i}"))
+        a = F.get(arr, k_lo.cast("int"))
+        b = F.get(arr, k_hi.cast("int"))
+        frac = pos - F.floor(pos)
+        out.append(F.when(frac == 0, a).otherwise((F.lit(1.0) - frac) * a + frac * b).alias(f"q{i}"))
+    return per.select(*by, "n", *out)

@@ -161,3 +161,22 @@ def test_grades(spark, mid_dir):
         assert r.latency_grade == ("green" if r.p95 < 2 else "yellow" if r.p95 < 5 else "red")
         assert r.meets_target == (r.p95 < 2)
         assert r.rate_grade == "green"
+
+
+def test_exact_quantiles_with_a_busy_group(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    # Made-up latencies: one busy group with many repeated values, one tiny group.
+    busy = np.round(rng.lognormal(0, 1, 5000), 2).tolist()
+    rows = [("busy", float(x)) for x in busy] + [("tiny", 1.0), ("tiny", 3.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r for r in traffic.exact_group_quantiles(df, ["g"], "x", [0.0, 0.5, 0.95, 0.99, 1.0], accuracy=50).collect()}
+    for name, values in (("busy", busy), ("tiny", [1.0, 3.0])):
+        v = np.sort(np.array(values))
+        for i, q in enumerate([0.0, 0.5, 0.95, 0.99, 1.0]):
+            pos = (len(v) - 1) * q
+            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+            want = v[lo] + (v[hi] - v[lo]) * (pos - lo)
+            assert math.isclose(getattr(got[name], f"q{i}"), want, rel_tol=1e-12), (name, q)
+        assert got[name].n == len(v)
