@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import alerts, metrics, traffic
 from candlewick.plans import logs as log_plans
 from candlewick.plans.metrics import MEMORY_MATCH, REQUESTS, _samples
-from candlewick.session import reuse, use_utc
+from candlewick.session import stage_table, use_utc
 
 MICROS = 1_000_000
 
@@ -45,7 +45,7 @@ class MetricFrames:
         rates = metrics.grid_rates(samples)
         values = metrics.value_at(samples, GAUGES)
         if materialize:
-            rates, values = reuse(rates, "rates"), reuse(values, "values")
+            rates, values = stage_table(rates, "rates"), stage_table(values, "values")
         return MetricFrames(rates, values)
 
     def rate(self, name: str, labels: list[str]) -> DataFrame:
@@ -283,7 +283,7 @@ def dashboard_panels(spark: SparkSession, table_dir: str, refresh_s: int = 10, s
         r = metrics.counter_rate(recent, range_s=range_s)
         return metrics.value_at_grid(r, ["name", "lk"], ["rate"], step_s=refresh_s, lookback_s=range_s, until=end).withColumnRenamed("g", "ts")
 
-    r1, r5 = reuse(rates(60), "rates_1m"), reuse(rates(300), "rates_5m")
+    r1, r5 = stage_table(rates(60), "rates_1m"), stage_table(rates(300), "rates_5m")
 
     def labelled(r: DataFrame, name: str, labels: list[str]) -> DataFrame:
         return r.where(F.col("name") == name).select("ts", *[F.map_from_entries("lk").getItem(k).alias(k) for k in labels], "rate")

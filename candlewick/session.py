@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -20,9 +21,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     on storage every executor can reach, so it is read from the session and
     never invented here.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        # One process holds driver and executors, so a folder of this machine is shared.
+        path = tempfile.mkdtemp(prefix="checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -36,24 +39,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def reuse(df, name: str = "shared"):
-    """Materialize a table that several branches of one job read.
+def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
 
-    With a checkpoint folder configured the table is written there
-    (``checkpoint``), which also cuts its lineage, so a lost executor does not
-    recompute the scans behind it.  Without one it is persisted in memory and
-    on local disk of the executors.
+    For tables that several branches of one job read, or that cost too much
+    to compute twice: the written copy cuts the lineage, so a lost executor
+    never recomputes the steps behind it.
     """
-    from pyspark import StorageLevel
-
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        path = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-    if sc.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def portable_udfs() -> None:

@@ -40,7 +40,7 @@ def merge_by_key(new: DataFrame, path: str, keys: list[str], partition: str) ->
     replaces and a lost executor does not redo the merge from the old files.
     Running the same input twice leaves the table unchanged.
     """
-    from candlewick.session import reuse
+    from candlewick.session import stage_table
 
     spark = new.sparkSession
     old = _existing(spark, path)
@@ -49,5 +49,5 @@ def merge_by_key(new: DataFrame, path: str, keys: list[str], partition: str) ->
         return
     touched = new.select(partition).distinct()
     kept = old.join(touched, partition, "left_semi").join(new.select(*keys), keys, "left_anti")
-    merged = reuse(kept.unionByName(new.select(*old.columns)), "merge")
+    merged = stage_table(kept.unionByName(new.select(*old.columns)), "merge")
     overwrite_partitions(merged, path, partition)
