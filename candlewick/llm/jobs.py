@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import quality, shards, warc
+from candlewick.llm import quality, repeats, shards, warc
+from candlewick.llm.texts import words
 from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
 
@@ -31,3 +32,10 @@ def shard_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     docs = read_table(spark, table_dir, "documents")
     sized = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     return shards.assign_shards(sized, "doc_id", "n_bytes")
+
+
+def remove_repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What is left of every document without passages of documents with smaller ids."""
+    docs = read_table(spark, table_dir, "documents").select("doc_id", "text")
+    left = F.concat_ws(" ", words(F.col("kept_text")))
+    return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(left, 256).alias("kept_sha256"))
