@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import quality, repeats, shards, warc
+from candlewick.llm import lengths, quality, repeats, shards, token_files, warc
 from candlewick.llm.texts import words
 from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
@@ -39,3 +39,15 @@ def remove_repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
     docs = read_table(spark, table_dir, "documents").select("doc_id", "text")
     left = F.concat_ws(" ", words(F.col("kept_text")))
     return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(left, 256).alias("kept_sha256"))
+
+
+def count_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Document and token totals of the corpus for every context limit."""
+    return lengths.context_totals(lengths.length_histogram(read_table(spark, table_dir, "documents")))
+
+
+def store_token_ids(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files, and list the documents read back."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_tokens(read_table(spark, table_dir, "documents"), path)
+    return token_files.list_documents(spark, path)
