@@ -13,6 +13,8 @@ import pyarrow as pa
 
 #: Text bytes handled at once; a longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
+#: Texts in a block at most, so that a text number fits the bits that packed keys leave it.
+BLOCK_TEXTS = 4096
 
 #: Odd multipliers of the polynomial hashes over bytes and over words.
 BYTE_BASE = 0x9E3779B97F4A7C15
@@ -89,6 +91,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = BLOC
         first = 0
         while first < len(batch):
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
+            last = min(last, first + BLOCK_TEXTS)
             yield batch.slice(first, last - first)
             first = last
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import lengths, quality, repeats, shards, token_files, warc
+from candlewick.llm import jaccard, leaks, lengths, quality, repeats, shards, token_files, warc
 from candlewick.llm.texts import words
 from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
@@ -51,3 +51,15 @@ def store_token_ids(spark: SparkSession, table_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     token_files.write_tokens(read_table(spark, table_dir, "documents"), path)
     return token_files.list_documents(spark, path)
+
+
+def link_similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The group of every document under links of near-equal four-word n-gram sets."""
+    return jaccard.link_documents(read_table(spark, table_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every benchmark item that stands in a document, with its score and overlaps."""
+    items = leaks.split_items(read_table(spark, table_dir, "benchmark"))
+    docs = read_table(spark, table_dir, "documents").select("doc_id", "text")
+    return leaks.find_leaks(docs, items).select("doc_id", F.inline("leaks"))
