@@ -16,10 +16,13 @@ each of them differed by two and every other by one, the sets would differ in
 more than ``H`` n-grams.  Sets too lopsided for that are also filed under
 their first n-grams by hash, enough of them that two similar sets share one.
 
-Copies count once: documents with equal sets are one vertex.  Within a segment
-every vertex is compared with one other first; only vertices that are still in
-different components are then compared pair by pair.  So a large group of near
-copies costs a few comparisons each, and no link between components is lost.
+Copies count once: documents with equal sets are one vertex.  Where vertices
+share a segment, parity bits of their sets are compared first: two sets differ
+in at least as many n-grams as their bits differ, so pairs over the limit are
+ruled out without their sets.  Of the pairs that remain, each segment first
+puts forward only a shortest spanning forest, which is verified on the full
+sets; afterwards, all remaining pairs between different components.  So a large
+group of near copies costs a few comparisons each, and no link is lost.
 
 Defined results: a null or empty text has an empty set and no links; fewer
 words than an n-gram form one n-gram; equal rows share a component; a null id
@@ -46,6 +49,8 @@ GRAM_MASK = np.uint64((1 << GRAM_BITS) - 1)
 #: Ratio of neighbouring band limits that gives the fewest signatures for thresholds around 0.85.
 BAND_RATIO = 1.55
 LARGEST_SET = 1 << 31
+#: Fewest parity bits of a set; large sets have one or two for each n-gram.
+PARITY_BITS = 1024
 #: Stands for a null id.
 LAST_ID = (1 << 63) - 1
 
@@ -137,17 +142,118 @@ def block_signatures(texts: pa.Array, width: int, limits: np.ndarray, num: int,
     return pa.RecordBatch.from_arrays([pa.array(sig.view(np.int64)), pa.array(sets.node[of])], ["sig", "node"])
 
 
+def parity_bits(sets: Sets) -> list[bytes]:
+    """For each set, whether an odd number of its n-grams falls on each bit.
+
+    The number of bits is a power of two, and the lower half folded on the
+    upper one gives the bits of half the length.
+    """
+    bits = np.maximum(PARITY_BITS, 1 << np.ceil(np.log2(np.maximum(1, sets.size))).astype(np.int64))
+    offset = np.cumsum(bits) - bits
+    draw = (sets.value >> np.uint64(8)).astype(np.int64)
+    odd = np.bincount(offset[sets.owner] + (draw & (bits - 1)[sets.owner]), minlength=int(bits.sum())) & 1
+    packed = np.packbits(odd.astype(bool)).tobytes()
+    return [packed[a // 8 : (a + n) // 8] for a, n in zip(offset.tolist(), bits.tolist(), strict=True)]
+
+
 def _vertices(texts: DataFrame, width: int) -> DataFrame:
-    """(id, n_shingles, node) of every row."""
+    """(id, n_shingles, node, parity) of every row."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.text_blocks(batches, "text"):
             sets = Sets(block.column("text"), width)
             yield pa.RecordBatch.from_arrays(
-                [block.column("id"), pa.array(sets.size), pa.array(sets.node)], ["id", "n_shingles", "node"]
+                [block.column("id"), pa.array(sets.size), pa.array(sets.node), pa.array(parity_bits(sets), pa.binary())],
+                ["id", "n_shingles", "node", "parity"],
             )
 
-    return texts.mapInArrow(count, "id bigint, n_shingles bigint, node bigint")
+    return texts.mapInArrow(count, "id bigint, n_shingles bigint, node bigint, parity binary")
+
+
+class Group:
+    """Vertices that share a segment."""
+
+    def __init__(self, node: np.ndarray, size: np.ndarray, parity: list[bytes], num: int, den: int):
+        width = min(map(len, parity))
+        self.bits = np.stack([self._fold(p, width) for p in parity])
+        self.node, self.size, self.num, self.den = node, size, num, den
+
+    @staticmethod
+    def _fold(parity: bytes, width: int) -> np.ndarray:
+        return np.bitwise_xor.reduce(np.frombuffer(parity, np.uint64).reshape(-1, width // 8), axis=0)
+
+    def distances(self, i: int) -> np.ndarray:
+        """Differing bits of vertex ``i`` and each vertex; -1 if the sets differ too much to link."""
+        apart = np.bitwise_count(self.bits ^ self.bits[i]).sum(axis=1, dtype=np.int64)
+        most = (self.size + self.size[i]) * (self.den - self.num) // (self.den + self.num)
+        return np.where(apart <= most, apart, -1)
+
+    def forest(self) -> list[tuple[int, int]]:
+        """Edges of a shortest spanning forest (Prim's method).
+
+        Equal distances are ordered by the pair, so that segments shared by
+        the same vertices put forward the same edges.
+        """
+        far = np.iinfo(np.int64).max
+        best, parent = np.full(len(self.node), far), np.full(len(self.node), -1)
+        out, i, left = [], 0, np.ones(len(self.node), bool)
+        for _ in range(len(self.node) - 1):
+            left[i] = False
+            apart = self.distances(i)
+            draw = arrays.mix((self.node ^ self.node[i]).view(np.uint64)) >> np.uint64(32)
+            key = np.where(apart >= 0, (apart << 32) | draw.astype(np.int64), far)
+            nearer = left & (key < best)
+            best[nearer], parent[nearer] = key[nearer], i
+            i = int(np.argmin(np.where(left, best, far)))
+            if not left[i] or best[i] == far:
+                i = int(np.argmax(left))
+            else:
+                out.append((int(self.node[parent[i]]), int(self.node[i])))
+        return out
+
+    def between(self, component: np.ndarray) -> list[tuple[int, int]]:
+        """All pairs of different components that may link."""
+        out = []
+        for i in range(len(self.node) - 1):
+            near = (self.distances(i)[i + 1 :] >= 0) & (component[i + 1 :] != component[i])
+            out += [(int(self.node[i]), int(j)) for j in self.node[i + 1 :][near]]
+        return out
+
+
+def _candidates(shared: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs (a, b) to verify among vertices that share a segment.
+
+    ``shared`` has (sig, node, n_shingles, parity, component); without
+    components each segment gives a spanning forest, with them all pairs
+    between components.
+    """
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            rest = pa.concat_tables([rest, table]) if rest is not None else table
+            sig = rest["sig"].to_numpy()
+            cuts = np.flatnonzero(np.diff(sig)) + 1
+            if len(cuts):
+                yield rest.slice(0, cuts[-1]), np.append(0, cuts)
+                rest = rest.slice(cuts[-1])
+        if rest is not None:
+            yield rest, np.array([0, len(rest)])
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in groups(batches):
+            node, size = table["node"].to_numpy(), table["n_shingles"].to_numpy()
+            parity, component = table["parity"].to_pylist(), table["component"].to_numpy()
+            pairs = set()
+            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+                group = Group(node[a:b], size[a:b], parity[a:b], num, den)
+                pairs.update(group.forest() if np.isnan(component[a]) else group.between(component[a:b]))
+            low, high = [min(p) for p in pairs], [max(p) for p in pairs]
+            yield pa.RecordBatch.from_arrays([pa.array(low, pa.int64()), pa.array(high, pa.int64())], ["a", "b"])
+
+    ordered = shared.repartition("sig").sortWithinPartitions("sig", "node")
+    return ordered.mapInArrow(propose, "a bigint, b bigint").distinct()
 
 
 def _grams(texts: DataFrame, width: int) -> DataFrame:
@@ -163,21 +269,22 @@ def _grams(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(gather, "node bigint, grams array<bigint>")
 
 
-def _similar(pairs: DataFrame, grams: DataFrame, num: int, den: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets pass the threshold."""
+def _verify(
+    pairs: DataFrame, vertices: DataFrame, texts: DataFrame, width: int, num: int, den: int
+) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets, taken from the texts, pass the threshold."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ids = vertices.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")).select("id")
+    grams = stage_table(
+        _grams(texts.join(ids, "id", "left_semi"), width).join(nodes, "node", "left_semi").dropDuplicates(["node"]),
+        "shingles",
+    )
     left = grams.select(F.col("node").alias("a"), F.col("grams").alias("x"))
     right = grams.select(F.col("node").alias("b"), F.col("grams").alias("y"))
-    n, m = F.size("x"), F.size("y")
-    close = (F.least(n, m) * den >= F.greatest(n, m) * num) & (
-        F.size(F.array_intersect("x", "y")) * (num + den) >= (n + m) * num
-    )
+    close = F.size(F.array_intersect("x", "y")) * (num + den) >= (F.size("x") + F.size("y")) * num
     return pairs.join(left, "a").join(right, "b").filter(close).select("a", "b")
 
 
-def _pair(x: str, y: str) -> list:
-    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
-
 def link_documents(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", width: int = 4, num: int = 85, den: int = 100
 ) -> DataFrame:
@@ -196,35 +303,33 @@ def link_documents(
 
     filed = texts.select("text").mapInArrow(file, "sig bigint, node bigint")
     same = Window.partitionBy("sig")
-    turned = F.col("node").bitwiseXOR(F.col("sig"))
     shared = stage_table(
-        filed.withColumns({"first": F.min(turned).over(same), "last": F.max(turned).over(same)})
-        .filter("first != last")
-        .select("sig", "node", F.col("first").bitwiseXOR(F.col("sig")).alias("center"))
+        filed.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)})
+        .filter("low != high")
+        .select("sig", "node")
         .distinct(),
         "shared-segments",
     )
-    needed = vertices.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min("id").alias("id"))
-    grams = stage_table(
-        _grams(texts.join(needed.select("id"), "id", "left_semi"), width).dropDuplicates(["node"]), "shingles"
-    )
+    facts = vertices.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity"))
+    facts = stage_table(facts.join(shared, "node", "left_semi"), "shared-sets")
 
-    tried = stage_table(shared.filter("node != center").select(*_pair("node", "center")).distinct(), "pairs")
-    links = stage_table(_similar(tried, grams, num, den), "links")
+    tried = stage_table(
+        _candidates(shared.join(facts, "node").withColumn("component", F.lit(None).cast("bigint")), num, den), "pairs"
+    )
+    links = stage_table(_verify(tried, vertices, texts, width, num, den), "links")
     group = connected_components(links)
     placed = shared.join(group.withColumnRenamed("vertex", "node"), "node", "left").select(
         "sig", "node", F.coalesce("component", "node").alias("component")
     )
-    apart = stage_table(
+    apart = (
         placed.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)})
         .filter("low != high")
-        .select("sig", "node", "component"),
-        "open-segments",
+        .drop("low", "high")
     )
-    other = apart.select("sig", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    rest = apart.join(other, "sig").filter("component < other_component").select(*_pair("node", "other")).distinct()
-    more = _similar(rest.join(tried, ["a", "b"], "left_anti"), grams, num, den)
-    group = connected_components(links.unionByName(more)).withColumnRenamed("vertex", "node")
+    rest = stage_table(_candidates(apart.join(facts, "node"), num, den).join(tried, ["a", "b"], "left_anti"), "pairs")
+    if not rest.isEmpty():
+        group = connected_components(links.unionByName(_verify(rest, vertices, texts, width, num, den)))
+    group = group.withColumnRenamed("vertex", "node")
 
     smallest = vertices.groupBy("node").agg(F.min("id").alias("id"))
     members = smallest.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
