@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm import arrays
-from candlewick.llm.tokens import TextEncoder
+from candlewick.llm.tokens import text_encoder
 from candlewick.session import portable_udfs
 
 
@@ -28,7 +28,7 @@ def length_histogram(docs: DataFrame, text: str = "text", folder: str | None = N
     portable_udfs()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(folder)
+        encoder = text_encoder(folder)
         for block in arrays.text_blocks(batches, "text"):
             length, count = np.unique(encoder.lengths(block.column("text").to_pylist()), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(length), pa.array(count)], ["n_tokens", "n_docs"])

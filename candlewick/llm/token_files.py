@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm import arrays, rans
-from candlewick.llm.tokens import TextEncoder
+from candlewick.llm.tokens import text_encoder
 from candlewick.session import portable_udfs
 
 END_ID = 0
@@ -64,8 +64,10 @@ DOCUMENT_DDL = "doc_id bigint, shard int, first_id bigint, n_tokens bigint, ids_
 
 def pack_segment(shard: int, first_id: int, doc_ids: list, lengths: np.ndarray, ids: np.ndarray) -> dict:
     """A row of the file format."""
-    symbols, coded, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    freq = rans.make_table(counts)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    coded = (np.cumsum(counts > 0) - 1)[ids]
+    freq = rans.make_table(counts[symbols])
     blocks = []
     for first in range(0, len(ids), BLOCK_IDS):
         states, words = rans.encode(coded[first : first + BLOCK_IDS], freq)
@@ -105,7 +107,7 @@ def write_tokens(docs: DataFrame, path: str, id_column: str = "doc_id", text: st
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = TextEncoder(folder), TaskContext.get().partitionId()
+        encoder, shard = text_encoder(folder), TaskContext.get().partitionId()
         first_id, doc_ids, lengths, ids = 0, [], [], []
 
         def segment() -> pa.RecordBatch:

@@ -1,8 +1,9 @@
 """Token ids of whole texts from the ``tokenizers`` library, for blocks of text at a time.
 
-Byte-level BPE never joins characters across a single space between two words,
-so a text is cut there and each distinct piece is encoded once per task.  Texts
-with other runs of white space are cut only where that rule holds.
+A byte-level BPE splits a text before it merges letters, always so between two
+words with one space, between a word and a full stop or comma, and before a
+line break.  Texts are cut at those places, and each distinct piece is encoded
+once and remembered by the worker process.
 """
 
 from __future__ import annotations
@@ -10,17 +11,37 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from itertools import chain, islice
 
 import numpy as np
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Pieces remembered before a task starts over; bounds its memory.
-REMEMBERED = 500_000
+from candlewick.llm.arrays import expand
+from candlewick.session import worker_cache
 
-_UNUSUAL = re.compile(r" \s|\s ")
+TOKENIZER_FILE = "byte_bpe_50k.json"
+#: Pieces that a worker remembers; later ones are encoded again in each block.
+REMEMBERED = 600_000
+
+#: Marks a piece that follows the one before it without a space.
+JOINED = "\x01"
+#: Each pattern starts with a plain set of characters, which the search skips to quickly.
+_JOINTS = re.compile(r"[.,\n](?:(?<=[^\W_][.,])|(?<=\S\n)(?=\S))")
+_OTHER_SPACE = re.compile("[\x01\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_JOINED_PIECE = rf" {JOINED}\g<0>"
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies.
+
+    Printable Latin-1 characters stand for themselves, the others for the
+    characters from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
 class _Numbers(dict):
     """Numbers keys in the order of their first use."""
 
@@ -29,62 +50,106 @@ class _Numbers(dict):
         return number
 
 
-class TextEncoder:
-    """Encodes texts to arrays of token ids with one tokenizer file."""
-
-    def __init__(self, folder: str | None = None, name: str = TOKENIZER_FILE):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+class Remembering:
+    """Encodes texts piece by piece and remembers the ids of every piece.
 
-        self.tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
-        self.tokenizer.encode_special_tokens = True
-        self._forget()
+    Subclasses say how a text is cut into pieces whose ids do not depend on
+    their neighbours, and encode new pieces.
+    """
 
-    def _forget(self) -> None:
+    def __init__(self) -> None:
         self.numbers = _Numbers()
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self) -> None:
-        """Encode the pieces that were numbered since the last call."""
-        new = list(self.numbers)[len(self.ends) - 1 :]
-        if not new:
-            return
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum()))
-        self.ids = np.concatenate([self.ids, flat])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+    def cut(self, text: str) -> list[str]:
+        raise NotImplementedError
+
+    def encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row, and how many each has."""
+        raise NotImplementedError
+
+    def _forget(self) -> None:
+        for key in list(islice(self.numbers, REMEMBERED, None)):
+            del self.numbers[key]
+        self.ends = self.ends[: REMEMBERED + 1]
+        self.ids = self.ids[: self.ends[-1]]
 
     def pieces(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Piece numbers of all texts in a row, and how many each text has."""
-        if len(self.numbers) > REMEMBERED:
-            self._forget()
+        self._forget()
         number, found, counts = self.numbers.__getitem__, [], []
         for text in texts:
-            if not text:
-                counts.append(0)
-                continue
-            first, *rest = _BETWEEN_WORDS.split(text) if _UNUSUAL.search(text) else text.split(" ")
-            counts.append(1 + len(rest))
-            found.append(number(first))
-            found.extend(map(number, map(" ".__add__, rest)))
-        self._learn()
+            cut = self.cut(text) if text else []
+            counts.append(len(cut))
+            found.extend(map(number, cut))
+        new = list(islice(self.numbers, len(self.ends) - 1, None))
+        if new:
+            ids, sizes = self.encode_new(new)
+            self.ids = np.concatenate([self.ids, ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         return np.array(found, np.int64), np.array(counts, np.int64)
 
     def lengths(self, texts: Iterable[str | None]) -> np.ndarray:
         """Number of ids of each text."""
         pieces, counts = self.pieces(texts)
-        sums = np.concatenate([[0], np.cumsum(np.diff(self.ends)[pieces])])
-        ends = np.cumsum(counts)
-        return sums[ends] - sums[ends - counts]
+        return self._text_sizes(np.diff(self.ends)[pieces], counts)
 
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
-        from candlewick.llm.arrays import expand
-
         pieces, counts = self.pieces(texts)
         sizes = np.diff(self.ends)[pieces]
-        sums = np.concatenate([[0], np.cumsum(sizes)])
-        ends = np.cumsum(counts)
-        return self.ids[expand(self.ends[pieces], sizes)], sums[ends] - sums[ends - counts]
+        return self.ids[expand(self.ends[pieces], sizes)], self._text_sizes(sizes, counts)
+
+    @staticmethod
+    def _text_sizes(sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        sums, ends = np.concatenate([[0], np.cumsum(sizes)]), np.cumsum(counts)
+        return sums[ends] - sums[ends - counts]
+
+
+class TextEncoder(Remembering):
+    """Encodes texts to arrays of token ids with one tokenizer file.
+
+    Pieces after a space are named without it, all others with ``JOINED`` or,
+    in texts with unusual white space, one more space before them.
+    """
+
+    def __init__(self, folder: str | None = None, name: str = TOKENIZER_FILE):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+        self.tokenizer.encode_special_tokens = True
+        self.model, self.letters = self.tokenizer.model, byte_letters()
+        self.line_break = self._library("\n")
+
+    def cut(self, text: str) -> list[str]:
+        if "  " in text or " \n" in text or "\n " in text or _OTHER_SPACE.search(text):
+            first, *rest = _BETWEEN_WORDS.split(text)
+            return [" " + first, *rest]
+        return (JOINED + _JOINTS.sub(_JOINED_PIECE, text)).split(" ")
+
+    def _library(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _piece(self, key: str) -> list[int]:
+        text = key[1:] if key[:1] in (" ", JOINED) else " " + key
+        word, before = (text[1:], self.line_break) if text[:1] == "\n" else (text, [])
+        if not word.removeprefix(" ").isalpha():
+            return self._library(text)
+        letters = word.encode().decode("latin-1").translate(self.letters)
+        return before + [t.id for t in self.model.tokenize(letters)]
+
+    def encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [self._piece(key) for key in pieces]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), counts
+
+
+def text_encoder(folder: str | None = None, name: str = TOKENIZER_FILE) -> TextEncoder:
+    """The worker's encoder for a tokenizer file, made once per process."""
+    made = worker_cache("text encoders")
+    if (folder, name) not in made:
+        made[folder, name] = TextEncoder(folder, name)
+    return made[folder, name]
