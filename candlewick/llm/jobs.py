@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import jaccard, leaks, lengths, quality, repeats, shards, token_files, warc
+from candlewick.llm import jaccard, leaks, lengths, maxent, pieces, quality, repeats, shards, token_files, warc
 from candlewick.llm.texts import words
 from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
@@ -63,3 +63,20 @@ def find_benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
     items = leaks.split_items(read_table(spark, table_dir, "benchmark"))
     docs = read_table(spark, table_dir, "documents").select("doc_id", "text")
     return leaks.find_leaks(docs, items).select("doc_id", F.inline("leaks"))
+
+
+def encode_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    docs = read_table(spark, table_dir, "documents").select("doc_id", "text")
+    # The generator keeps Spark from encoding once more below the decoder.
+    encoded = docs.select("*", F.explode(F.array(pieces.encode_pieces(F.col("text")))).alias("piece_ids"))
+    decoded = encoded.withColumn("decoded", pieces.decode_pieces(F.col("piece_ids")))
+    return decoded.select(
+        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")
+    )
+
+
+def score_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Language-model and word-count scores of every document, one in seven of them held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return maxent.score_texts(read_table(spark, table_dir, "documents"), held_out)
