@@ -114,13 +114,23 @@ class ItemIndex:
     def verify(self, words: list[str], item: int) -> tuple[float, float] | None:
         """Overlap with question and answer in the best passage, if both are high enough.
 
-        Passages are twice as long as the item and start an item's length
-        apart, so the item lies whole in one of them.
+        A passage is twice as long as the item and starts where a run of the
+        item does; only places of such runs are compared.
         """
         question, answer, size = self.questions[item], self.answers[item], int(self.sizes[item])
-        best = None
-        for first in range(0, max(1, len(words) - size), size):
-            held = runs(words[first : first + 2 * size + RUN])
+        wanted, best = question | answer, None
+        places = []
+        for width in {len(run) for run in wanted}:
+            found = zip(*(words[k:] for k in range(width)), strict=False)
+            places += [(at, run) for at, run in enumerate(found) if run in wanted]
+        places.sort()
+        last = 0
+        for n, (first, _) in enumerate(places):
+            while last < len(places) and places[last][0] < first + 2 * size:
+                last += 1
+            if n and last == len(places) and best:
+                break
+            held = {run for _, run in places[n:last]}
             q = len(question & held) / len(question) if question else 1.0
             a = len(answer & held) / len(answer) if answer else 1.0
             if q >= MIN_QUESTION and a >= MIN_ANSWER:
