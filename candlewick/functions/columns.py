@@ -65,18 +65,6 @@ def ohlc_rule(open_: str = "open", high: str = "high", low: str = "low", close:
     )
 
 
-def floor_time(ts: str | Column, seconds: int, origin_micros: int = 0) -> Column:
-    """Floor a timestamp to a grid of ``seconds`` starting at ``origin_micros``."""
-    step = seconds * MICROS
-    u = F.unix_micros(col(ts)) - F.lit(origin_micros)
-    return F.timestamp_micros(F.floor(u / F.lit(step)).cast("long") * F.lit(step) + F.lit(origin_micros))
-
-
-def add_seconds(ts: str | Column, seconds: Column | int | float) -> Column:
-    s = seconds if isinstance(seconds, Column) else F.lit(seconds)
-    return F.timestamp_micros(F.unix_micros(col(ts)) + (s * F.lit(MICROS)).cast("long"))
-
-
 def interval_seconds(suffix: Column) -> Column:
     """Length in seconds of a series interval code: 1m, 5m, 1h or 1d; null otherwise."""
     return (
@@ -87,11 +75,6 @@ def interval_seconds(suffix: Column) -> Column:
     )
 
 
-def latency_ms(start: str | Column, end: str | Column) -> Column:
-    """Elapsed milliseconds between two timestamps, to two decimals."""
-    return F.bround((F.unix_micros(col(end)) - F.unix_micros(col(start))) / F.lit(1000.0), 2)
-
-
 def request_key(given: str | Column, *source: str | Column) -> Column:
     """The caller's request id when it sent one, else a stable id derived from the source row.
 
@@ -100,3 +83,18 @@ def request_key(given: str | Column, *source: str | Column) -> Column:
     """
     derived = F.concat(F.lit("req-"), F.lower(F.hex(F.xxhash64(*[col(c) for c in source]))))
     return F.coalesce(F.nullif(col(given), F.lit("")), derived)
+
+
+def json_object(text: str | Column) -> Column:
+    """A text that is one JSON object and nothing else, as ``map<string,string>``; else null.
+
+    The JSON reader stops after the first value and ignores what follows.  So
+    the text is read inside an object that has one more key after it: the key
+    is only there, and alone, when the text ends with its own object.
+    """
+    around = F.concat(F.lit('{"text":'), col(text), F.lit(',"text ends":{}}'))
+    read = F.from_json(around, "map<string,map<string,string>>")
+    whole = F.transform(
+        F.array(read), lambda m: F.when((F.size(m) == 2) & F.map_contains_key(m, "text ends"), F.element_at(m, F.lit("text")))
+    )
+    return F.get(whole, F.lit(0))

@@ -1,25 +1,28 @@
 """Forecasting with the stand-in token model: per-item state, seeded path rollout, averaging.
 
 The rollout is sequential in the step (each coarse token is drawn given the
-previous one) but independent across items and paths, so it runs inside one
-task per batch of items (``mapInPandas``) and never chains one join per
-step.  The model is a table of counts bounded by the vocabulary
-(``4^6`` coarse by ``4^6`` fine tokens at most); its size is checked before it
-is shipped to the workers as a broadcast variable.
-
-Draws are reproducible whatever the partitioning: the uniform number for a
-draw is the first eight hex digits of the MD5 of
-``seed,request,path,step,level`` divided by ``2^32``.
+previous one) but independent across items and paths.  So a task advances all
+paths of its items together, one array operation per step, instead of one join
+per step.  An item with many paths is cut into parts that go to different tasks.
+
+The model is a table of counts over pairs of tokens, packed into integer arrays
+whose size the vocabulary bounds (``4^6`` coarse by ``4^6`` fine tokens), and is
+sent to the workers as a broadcast variable.
+
+Draws are reproducible whatever the partitioning: each is a hash of seed,
+request, path, step and level.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import CHANNELS
@@ -28,20 +31,23 @@ from candlewick.session import portable_udfs, worker_cache
 
 TOKEN_MODEL = "token-count"
 TOKENIZER = "fixed-bins-16"
-MAX_MODEL_ROWS = 2_000_000
+#: Coarse tokens, and fine ones for each: two bits for every channel.
+TOKENS = 4 ** len(CHANNELS)
+#: Paths of one item that a task draws together.
+PATHS_PER_PART = 64
 
 PATH_SCHEMA = "payload_id long, item int, path int, step int, s1 int, s2 int"
 
 
-def uniform(seed: int, request: str, path: int, step: int, level: str) -> float:
-    h = hashlib.md5(f"{seed},{request},{path},{step},{level}".encode()).hexdigest()
-    return int(h[:8], 16) / 2**32
-
-
-def uniform_column(seed: int, request: Column, path: Column, step: Column, level: str) -> Column:
-    """The same number as :func:`uniform`, as a Spark expression."""
-    key = F.concat_ws(",", F.lit(str(seed)), request, path.cast("string"), step.cast("string"), F.lit(level))
-    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
+def uniform(seed: int, payload_id: np.ndarray, item: np.ndarray, path: np.ndarray, step: int, level: int) -> np.ndarray:
+    """Numbers in [0, 1), one per path, from a chain of splitmix64 steps over the arguments."""
+    x = np.full(len(path), seed, np.int64).view(np.uint64)
+    for part in (payload_id, item, path, step, level):
+        x = (x ^ np.asarray(part, np.int64).view(np.uint64)) + np.uint64(0x9E3779B97F4A7C15)
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        x = x ^ (x >> np.uint64(31))
+    return (x >> np.uint64(11)) / 2.0**53
 
 
 def item_state(items: DataFrame, context: int = 512) -> DataFrame:
@@ -74,31 +80,6 @@ def item_state(items: DataFrame, context: int = 512) -> DataFrame:
     )
 
 
-class TokenModel:
-    """Count tables as arrays, looked up by previous token inside the rollout."""
-
-    def __init__(self, rows: pd.DataFrame):
-        self.transition = self._group(rows[rows["kind"] == "transition"])
-        self.fine = self._group(rows[rows["kind"] == "fine"])
-        prior = rows[rows["kind"] == "prior"]
-        self.prior = (prior["token"].to_numpy(np.int64), prior["n"].to_numpy(np.float64))
-        fine = rows[rows["kind"] == "fine"].groupby("token")["n"].sum()
-        self.fine_prior = (fine.index.to_numpy(np.int64), fine.to_numpy(np.float64))
-
-    @staticmethod
-    def _group(df: pd.DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        out = {}
-        for prev, g in df.groupby("prev"):
-            out[int(prev)] = (g["token"].to_numpy(np.int64), g["n"].to_numpy(np.float64))
-        return out
-
-    def next_coarse(self, prev: int) -> tuple[np.ndarray, np.ndarray]:
-        return self.transition.get(prev, self.prior)
-
-    def next_fine(self, coarse: int) -> tuple[np.ndarray, np.ndarray]:
-        return self.fine.get(coarse, self.fine_prior)
-
-
 def shaped(tokens: np.ndarray, counts: np.ndarray, t: float, k: int, p: float) -> tuple[np.ndarray, np.ndarray]:
     """Temperature, then top-k, then top-p, as the table operators define them; likeliest first."""
     w = (counts / counts.max()) ** (1.0 / t) if t != 1.0 else counts.astype(np.float64)
@@ -114,71 +95,143 @@ def shaped(tokens: np.ndarray, counts: np.ndarray, t: float, k: int, p: float) -
     return tokens, prob / prob.sum()
 
 
-def draw(tokens: np.ndarray, prob: np.ndarray, u: float) -> int:
-    i = int(np.searchsorted(np.cumsum(prob), u, side="right"))
-    return int(tokens[min(i, len(tokens) - 1)])
+class Counts(NamedTuple):
+    """Next tokens and their counts for each previous token, one after another."""
 
+    prev: np.ndarray
+    start: np.ndarray
+    token: np.ndarray
+    n: np.ndarray
 
-def rollout(model: TokenModel, request: str, last_s1: int, horizon: int, paths: int, t: float, k: int, p: float, seed: int):
-    """``(path, step, s1, s2)`` for every path and step of one request."""
-    memo: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
+    @classmethod
+    def pack(cls, prev: np.ndarray, token: np.ndarray, n: np.ndarray) -> Counts:
+        order = np.lexsort((token, prev))
+        known, start = np.unique(prev[order], return_index=True)
+        return cls(known.astype(np.int16), np.append(start, len(prev)), token[order].astype(np.int16), n[order])
 
-    def dist(level: str, prev: int) -> tuple[np.ndarray, np.ndarray]:
-        key = (level, prev)
-        if key not in memo:
-            toks, counts = model.next_coarse(prev) if level == "s1" else model.next_fine(prev)
-            memo[key] = shaped(toks, counts, t, k, p)
-        return memo[key]
+    def after(self, prev: int) -> tuple[np.ndarray, np.ndarray] | None:
+        at = int(np.searchsorted(self.prev, prev))
+        if at == len(self.prev) or self.prev[at] != prev:
+            return None
+        part = slice(self.start[at], self.start[at + 1])
+        return self.token[part], self.n[part]
 
-    out = []
-    for path in range(1, paths + 1):
-        prev = last_s1
-        for step in range(1, horizon + 1):
-            s1 = draw(*dist("s1", prev), uniform(seed, request, path, step, "s1"))
-            s2 = draw(*dist("s2", s1), uniform(seed, request, path, step, "s2"))
-            out.append((path, step, s1, s2))
-            prev = s1
-    return out
+    def overall(self) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens whatever the previous one."""
+        token, at = np.unique(self.token, return_inverse=True)
+        return token, np.bincount(at, self.n)
+
+
+class TokenModel(NamedTuple):
+    """Counts of coarse tokens given the previous one, of fine given the coarse, and of coarse ones overall."""
+
+    coarse: Counts
+    fine: Counts
+    first: tuple[np.ndarray, np.ndarray]
+
+
+class LoadedModel(NamedTuple):
+    """A model on its way to the workers; ``key`` tells it from every other model of the session."""
 
+    key: str
+    model: Broadcast
 
-def load_model(model: DataFrame, max_rows: int = MAX_MODEL_ROWS):
-    """Broadcast the fitted counts after checking that their size is bounded."""
-    rows = model.select("kind", "prev", "token", "n").limit(max_rows + 1).toPandas()
-    if len(rows) > max_rows:
-        raise ValueError(f"token model has more than the {max_rows} rows a broadcast may carry")
-    spark: SparkSession = model.sparkSession
-    return spark.sparkContext.broadcast(rows)
 
+def load_model(model: DataFrame) -> LoadedModel:
+    """Pack the fitted counts (kind, prev, token, n) and send them to the workers."""
+    columns = {}
+    for kind in ("transition", "fine", "prior"):
+        table = model.filter(F.col("kind") == kind).select(F.coalesce("prev", F.lit(0)), "token", "n").toArrow()
+        columns[kind] = [c.to_numpy() for c in table.columns]
+    _, token, n = columns["prior"]
+    packed = TokenModel(Counts.pack(*columns["transition"]), Counts.pack(*columns["fine"]), (token, n))
+    return LoadedModel(uuid.uuid4().hex, model.sparkSession.sparkContext.broadcast(packed))
 
-ROLLOUT_COLUMNS = ["payload_id", "item", "last_s1", "horizon", "sample_count", "temperature", "top_k", "top_p"]
 
+def _worker_model(loaded: LoadedModel) -> tuple[TokenModel, dict]:
+    """The model and its shaped distributions so far; a worker keeps those of one model."""
+    kept = worker_cache("token_model")
+    if loaded.key not in kept:
+        kept.clear()
+        kept[loaded.key] = {}
+    return loaded.model.value, kept[loaded.key]
 
-def _requests(pdf: pd.DataFrame, model: TokenModel, seed: int):
-    for r in pdf.itertuples(index=False):
-        request = f"{r.payload_id}:{r.item}"
-        yield r, rollout(
-            model, request, int(r.last_s1), int(r.horizon), int(r.sample_count), float(r.temperature), int(r.top_k), float(r.top_p), seed
-        )
 
+def _draw(u: np.ndarray, group: np.ndarray, shapes: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """One token per path from the distribution of its group.
+
+    The cumulative sums of all groups form one rising array when each group's
+    number is added, so one search serves all paths.
+    """
+    sizes = np.array([len(t) for t, _ in shapes])
+    ends = np.cumsum(sizes)
+    rising = np.concatenate([np.cumsum(p) + k for k, (_, p) in enumerate(shapes)])
+    at = np.searchsorted(rising, u + group, side="right")
+    return np.concatenate([t for t, _ in shapes])[np.clip(at, (ends - sizes)[group], ends[group] - 1)]
+
+
+def rollout(model: TokenModel, shapes: dict, items: pd.DataFrame, seed: int) -> pd.DataFrame:
+    """(row, path, step, s1, s2) of all paths of ``items``; ``row`` is the item's position."""
+    paths = items["last_path"].to_numpy() - items["first_path"].to_numpy() + 1
+    row = np.repeat(np.arange(len(items)), paths)
+    path = np.arange(len(row)) - np.repeat(np.cumsum(paths) - paths, paths) + items["first_path"].to_numpy()[row]
+    payload, item = items["payload_id"].to_numpy()[row], items["item"].to_numpy()[row]
+    horizon, prev = items["horizon"].to_numpy()[row], items["last_s1"].to_numpy()[row]
+    settings = list(zip(items["temperature"], items["top_k"], items["top_p"], strict=True))
+    kinds = {s: k for k, s in enumerate(dict.fromkeys(settings))}
+    kind, by_kind = np.array([kinds[s] for s in settings], np.int64)[row], list(kinds)
+
+    def step_to(level: int, given: np.ndarray, step: int) -> np.ndarray:
+        pairs, group = np.unique(kind * TOKENS + given, return_inverse=True)
+        found = []
+        for pair in pairs.tolist():
+            k, before = divmod(pair, TOKENS)
+            key = (level, before, *by_kind[k])
+            if key not in shapes:
+                counts = model.coarse.after(before) or model.first if level == 1 else model.fine.after(before) or model.fine.overall()
+                shapes[key] = shaped(*counts, *by_kind[k])
+            found.append(shapes[key])
+        return _draw(uniform(seed, payload, item, path, step, level), group, found)
+
+    out = []
+    for step in range(1, int(horizon.max(initial=0)) + 1):
+        going = horizon >= step
+        row, path, payload, item, horizon, prev, kind = (x[going] for x in (row, path, payload, item, horizon, prev, kind))
+        s1 = step_to(1, prev, step).astype(np.int64)
+        out.append(pd.DataFrame({"row": row, "path": path, "step": step, "s1": s1, "s2": step_to(2, s1, step)}))
+        prev = s1
+    return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=["row", "path", "step", "s1", "s2"], dtype=np.int64)
 
-def sample_paths(state_with_params: DataFrame, model_bc, seed: int = 0) -> DataFrame:
-    """Token paths of every item: ``sample_count`` paths of ``horizon`` steps each.
 
-    Items are spread over tasks by a hash of their key so that long horizons
-    and many paths do not pile up in one task.
+ROLLOUT_COLUMNS = ["payload_id", "item", "last_s1", "horizon", "temperature", "top_k", "top_p", "first_path", "last_path"]
+
+
+def _parts(state: DataFrame) -> DataFrame:
+    """Items cut into parts of at most ``PATHS_PER_PART`` paths, dealt over all cores.
+
+    The number of partitions is given, so that adaptive execution does not
+    merge these few small rows, each of which stands for much work.
     """
+    first = F.explode(F.sequence(F.lit(1), F.greatest("sample_count", F.lit(1)), F.lit(PATHS_PER_PART)))
+    parts = state.select("*", first.alias("first_path")).withColumn(
+        "last_path", F.least(F.col("sample_count"), F.col("first_path") + PATHS_PER_PART - 1)
+    )
+    tasks = 2 * state.sparkSession.sparkContext.defaultParallelism
+    return parts.select(*ROLLOUT_COLUMNS).repartition(tasks, "payload_id", "item", "first_path")
+
+
+def sample_paths(state: DataFrame, model: LoadedModel, seed: int = 0) -> DataFrame:
+    """Token paths of every item: ``sample_count`` paths of ``horizon`` steps each."""
     portable_udfs()
-    items = state_with_params.select(*ROLLOUT_COLUMNS).repartition("payload_id", "item")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _cached_model(model_bc)
-        for pdf in batches:
-            rows = [(r.payload_id, r.item, *x) for r, drawn in _requests(pdf, model, seed) for x in drawn]
-            yield pd.DataFrame(rows, columns=["payload_id", "item", "path", "step", "s1", "s2"]).astype(
-                {"payload_id": "int64", "item": "int32", "path": "int32", "step": "int32", "s1": "int32", "s2": "int32"}
-            )
+        tokens, shapes = _worker_model(model)
+        for items in batches:
+            drawn = rollout(tokens, shapes, items, seed)
+            own = items[["payload_id", "item"]].take(drawn.pop("row")).reset_index(drop=True)
+            yield pd.concat([own, drawn], axis=1)
 
-    return items.mapInPandas(run, PATH_SCHEMA)
+    return _parts(state).mapInPandas(run, PATH_SCHEMA)
 
 
 def bin_centres(s1: np.ndarray, s2: np.ndarray) -> np.ndarray:
@@ -188,80 +241,41 @@ def bin_centres(s1: np.ndarray, s2: np.ndarray) -> np.ndarray:
     return -CLIP + (b + 0.5) * (2 * CLIP) / BINS
 
 
-FORECAST_SCHEMA = (
-    "payload_id long, item int, series_id string, step int, ts timestamp, "
-    "open double, high double, low double, close double, volume double, amount double"
-)
-
-
-def forecast_means(state_with_params: DataFrame, model_bc, seed: int = 0) -> DataFrame:
+def forecast_means(state: DataFrame, model: LoadedModel, seed: int = 0) -> DataFrame:
     """Average of the sampled paths of every item and step, in price units.
 
-    All paths of an item are drawn in the same task, so the mean over paths
-    is taken there and no shuffle of individual paths is needed.  A channel
-    that was constant in the context is returned at its mean.
+    Tasks add up the normalized values of their paths, so what is shuffled is
+    one row per step of each part.  Decoding is linear in the bin centre, so the
+    sums are scaled once.  A channel that was constant in the context is
+    returned at its mean.
     """
-    stats = [f"{k}_{n}" for n in CHANNELS for k in ("mean", "std")]
     portable_udfs()
-    items = state_with_params.select(*ROLLOUT_COLUMNS, "series_id", "pts", *stats).repartition("payload_id", "item")
+    sums = [f"z_{n}" for n in CHANNELS]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _cached_model(model_bc)
-        for pdf in batches:
-            frames = []
-            for r, drawn in _requests(pdf, model, seed):
-                if not drawn:
-                    continue
-                arr = np.asarray(drawn, dtype=np.int64)
-                z = bin_centres(arr[:, 2], arr[:, 3])
-                steps = arr[:, 1]
-                horizon = int(r.horizon)
-                mean_z = np.zeros((horizon, len(CHANNELS)))
-                np.add.at(mean_z, steps - 1, z)
-                mean_z /= np.bincount(steps - 1, minlength=horizon)[:, None]
-                mu = np.array([getattr(r, f"mean_{n}") for n in CHANNELS])
-                sd = np.array([getattr(r, f"std_{n}") for n in CHANNELS])
-                values = np.where(sd == 0, mu, mean_z * (sd + EPS) + mu)
-                f = pd.DataFrame(values, columns=CHANNELS)
-                f.insert(0, "ts", pd.to_datetime(list(r.pts)))
-                f.insert(0, "step", np.arange(1, horizon + 1, dtype=np.int32))
-                f.insert(0, "series_id", r.series_id)
-                f.insert(0, "item", np.int32(r.item))
-                f.insert(0, "payload_id", np.int64(r.payload_id))
-                frames.append(f)
-            if frames:
-                yield pd.concat(frames, ignore_index=True)
-
-    return items.mapInPandas(run, FORECAST_SCHEMA)
-
-
-def _cached_model(model_bc) -> TokenModel:
-    """One decoded model per worker process and broadcast."""
-    models = worker_cache("token_models")
-    key = model_bc.id if hasattr(model_bc, "id") else id(model_bc)
-    if key not in models:
-        models[key] = TokenModel(model_bc.value)
-    return models[key]
-
-
-def average_paths(paths: DataFrame, state: DataFrame) -> DataFrame:
-    """Mean over paths of each step's decoded candle, in price units.
-
-    Decoding is linear in the bin centre, so the mean of the normalized
-    values is taken first (one aggregate per item and step) and scaled once.
-    """
-    centre = {}
-    for c, name in enumerate(CHANNELS):
-        b = F.lit(4) * (F.floor(F.col("s1") / F.lit(4**c)) % 4) + (F.floor(F.col("s2") / F.lit(4**c)) % 4)
-        centre[name] = F.lit(-CLIP) + (b + F.lit(0.5)) * F.lit(2 * CLIP) / F.lit(BINS)
-    z = paths.groupBy("payload_id", "item", "step").agg(*[F.avg(centre[n]).alias(f"z_{n}") for n in CHANNELS])
-    st = state.select("payload_id", "item", "series_id", "pts", *[f"{k}_{n}" for n in CHANNELS for k in ("mean", "std")])
-    j = z.join(st, ["payload_id", "item"])
-    return j.select(
-        "payload_id",
-        "item",
-        "series_id",
-        "step",
-        F.get(F.col("pts"), F.col("step") - 1).alias("ts"),
-        *[(F.col(f"z_{n}") * (F.col(f"std_{n}") + F.lit(EPS)) + F.col(f"mean_{n}")).alias(n) for n in CHANNELS],
+        tokens, shapes = _worker_model(model)
+        for items in batches:
+            drawn = rollout(tokens, shapes, items, seed)
+            z = pd.DataFrame(bin_centres(drawn["s1"].to_numpy(), drawn["s2"].to_numpy()), columns=sums)
+            z["row"], z["step"], z["paths"] = drawn["row"], drawn["step"], 1
+            total = z.groupby(["row", "step"], as_index=False).sum()
+            own = items[["payload_id", "item"]].take(total.pop("row")).reset_index(drop=True)
+            yield pd.concat([own, total[["step", "paths", *sums]]], axis=1)
+
+    schema = "payload_id long, item int, step int, paths long, " + ", ".join(f"{c} double" for c in sums)
+    total = (
+        _parts(state)
+        .mapInPandas(run, schema)
+        .groupBy("payload_id", "item", "step")
+        .agg(*[(F.sum(c) / F.sum("paths")).alias(c) for c in sums])
+    )
+    prices = [
+        F.when(F.col(f"std_{n}") == 0, F.col(f"mean_{n}"))
+        .otherwise(F.col(f"z_{n}") * (F.col(f"std_{n}") + F.lit(EPS)) + F.col(f"mean_{n}"))
+        .alias(n)
+        for n in CHANNELS
+    ]
+    stats = [f"{k}_{n}" for n in CHANNELS for k in ("mean", "std")]
+    return total.join(state.select("payload_id", "item", "series_id", "pts", *stats), ["payload_id", "item"]).select(
+        "payload_id", "item", "series_id", "step", F.get("pts", F.col("step") - 1).alias("ts"), *prices
     )

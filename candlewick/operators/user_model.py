@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import concurrent.futures
 import traceback
+import uuid
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
@@ -53,11 +54,11 @@ class DriftForecaster:
         return pd.DataFrame(out)
 
 
-def _model(factory: Callable[[], Forecaster]) -> Forecaster:
-    """The model built by ``factory``, once per worker process."""
-    loaded = worker_cache("user_models")
-    key = f"{getattr(factory, '__module__', '')}.{getattr(factory, '__qualname__', repr(factory))}"
+def _model(key: str, factory: Callable[[], Forecaster]) -> Forecaster:
+    """The model built by ``factory``, once per worker process; a worker keeps one model."""
+    loaded = worker_cache("user_model")
     if key not in loaded:
+        loaded.clear()
         loaded[key] = factory()
     return loaded[key]
 
@@ -83,10 +84,12 @@ def run_user_model(
     params = ["pred_len", "temperature", "top_k", "top_p", "sample_count"]
     c = F.col("candles")
     ctx = F.slice(c, F.greatest(F.size(c) - F.lit(context - 1), F.lit(1)), F.lit(context))
-    rows = items.select("payload_id", "item", ctx.alias("ctx"), "pts", *params).repartition("payload_id", "item")
+    rows = items.select("payload_id", "item", ctx.alias("ctx"), "pts", *params)
+    rows = rows.repartition(2 * items.sparkSession.sparkContext.defaultParallelism, "payload_id", "item")
+    key = uuid.uuid4().hex
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _model(factory)
+        model = _model(key, factory)
         pool = concurrent.futures.ThreadPoolExecutor(max_workers=1)
         try:
             for pdf in batches:

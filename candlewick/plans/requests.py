@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators import requests as R
-from candlewick.session import use_utc
+from candlewick.session import stage_table, use_utc
 from candlewick.sources import payloads as P
 from candlewick.sources.tables import read_table
 
@@ -14,18 +14,14 @@ PAYLOAD_COLUMNS = ["payload_id", "received_at", "path", "request_id", "container
 
 
 def _payloads(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The raw payloads, spread over all cores when the files give fewer tasks than that.
+    """The raw payloads, dealt evenly over at least as many tasks as there are cores.
 
-    Bodies reach a megabyte and parsing them dominates these jobs; a large
-    table is split by its files already, but a small one can arrive as a
-    single task.
+    Bodies reach a megabyte and parsing them dominates these jobs, so rows are
+    dealt by count and not left to the sizes of the files.
     """
     use_utc(spark)
     df = read_table(spark, table_dir, "payloads").select(*PAYLOAD_COLUMNS)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores, "payload_id")
-    return df
+    return df.repartition(max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism), "payload_id")
 
 
 def validated(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -226,7 +222,7 @@ def _token_inputs(spark: SparkSession, table_dir: str):
 
     model = sampling.load_model(bars.fit_token_model(spark, table_dir))
     _, items = validated(spark, table_dir)
-    state = sampling.item_state(P.with_params(R.accepted(items)))
+    state = stage_table(sampling.item_state(P.with_params(R.accepted(items))), "forecast-items")
     return model, state
 
 

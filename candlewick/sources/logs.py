@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.columns import json_object
+
 # Python logging's default time format, e.g. "2026-03-02 10:30:15,123".
 LOGGING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
 
@@ -48,8 +50,7 @@ def log_time(text: F.Column) -> F.Column:
 
 def parse_lines(logs: DataFrame) -> DataFrame:
     """Typed fields of each shipped line; ``parsed`` is false for non-object lines."""
-    m = F.from_json(F.col("line"), "map<string,string>")
-    j = logs.select("line_id", "container", "collected_at", m.alias("_m"))
+    j = logs.select("line_id", "container", "collected_at", json_object("line").alias("_m"))
 
     def key(k: str) -> F.Column:
         return F.col("_m").getItem(k)

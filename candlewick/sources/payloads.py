@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.columns import json_object
+
 SINGLE_PATH = "/v1/predict/single"
 BATCH_PATH = "/v1/predict/batch"
 
@@ -50,6 +52,9 @@ RANK = {r: i + 1 for i, r in enumerate(RULES)}
 PRICES = ["open", "high", "low", "close"]
 QUANTITIES = ["volume", "amount"]
 
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}"
+LARGEST_INT = 2**31 - 1
+
 VIOLATION_TYPE = "struct<error:string,rank:int,index:int,field:string>"
 
 
@@ -63,8 +68,8 @@ def number(text: Column) -> Column:
 
 
 def instant(text: Column) -> Column:
-    """ISO 8601 time with Z, an offset, or none (read as UTC)."""
-    return text.try_cast("timestamp")
+    """ISO 8601 date and time with Z, an offset, or none (read as UTC); null for anything shorter."""
+    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))
 
 
 def pinned(df: DataFrame, **cols: Column) -> DataFrame:
@@ -86,15 +91,15 @@ def classify_bodies(payloads: DataFrame) -> DataFrame:
     ``not_object`` (not an object, or a batch without an items list) or
     ``empty_batch``.
     """
-    out = payloads.withColumn("body_map", F.from_json(F.col("body"), "map<string,string>"))
+    out = payloads.withColumn("body_map", json_object("body"))
     out = out.withColumn("is_batch", F.col("path") == BATCH_PATH)
     out = out.withColumn("items_text", F.when(F.col("is_batch"), F.from_json(F.col("body_map").getItem("items"), "array<string>")))
     body = F.col("body")
-    wrapped = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "struct<v:string>").getField("v")
-    valid_json = wrapped.isNotNull() | (F.trim(body) == "null")
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), body, F.lit(',"end":"end"}')), "struct<v:string,end:string>")
+    valid_json = (wrapped.getField("end") == "end") & (wrapped.getField("v").isNotNull() | (F.trim(body) == "null"))
     problem = (
         F.when(body.isNull() | (F.trim(body) == ""), F.lit("empty"))
-        .when(F.col("body_map").isNull() & ~valid_json, F.lit("invalid_json"))
+        .when(F.col("body_map").isNull() & ~F.coalesce(valid_json, F.lit(False)), F.lit("invalid_json"))
         .when(F.col("body_map").isNull(), F.lit("not_object"))
         .when(F.col("is_batch") & F.col("items_text").isNull(), F.lit("not_object"))
         .when(F.col("is_batch") & (F.size("items_text") == 0), F.lit("empty_batch"))
@@ -131,7 +136,8 @@ def explode_items(classified: DataFrame, keep_bad: bool = False) -> DataFrame:
 
 
 def _has(m: Column, key: str) -> Column:
-    return F.coalesce(F.map_contains_key(m, F.lit(key)), F.lit(False))
+    """Whether a key is there with a value; null counts as absent."""
+    return m.getItem(key).isNotNull()
 
 
 def typed_items(items: DataFrame) -> DataFrame:
@@ -164,7 +170,7 @@ def typed_items(items: DataFrame) -> DataFrame:
         _has(m, "candles").alias("has_candles"),
         _has(m, "timestamps").alias("has_timestamps"),
         _has(m, "prediction_timestamps").alias("has_horizon"),
-        (_has(m, "overrides") & m.getItem("overrides").isNotNull()).alias("has_overrides"),
+        _has(m, "overrides").alias("has_overrides"),
         (m.getItem("candles").isNotNull() & candle_maps.isNull()).alias("candles_not_list"),
         (m.getItem("timestamps").isNotNull() & ts_text.isNull()).alias("ts_not_list"),
         (m.getItem("prediction_timestamps").isNotNull() & pts_text.isNull()).alias("pts_not_list"),
@@ -240,7 +246,7 @@ def _override_wrong(ov: Column) -> Column:
         v = number(raw)
         bad = raw.isNotNull() & v.isNull()
         if name in INT_PARAMS:
-            bad = bad | (v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))) & (v != F.floor(v)))
+            bad = bad | F.isnan(v) | (F.abs(v) == F.lit(float("inf"))) | (v != F.rint(v))
         wrong = wrong | F.coalesce(bad, F.lit(False))
     return wrong
 
@@ -296,6 +302,8 @@ def item_violations(typed: DataFrame) -> DataFrame:
         & (top_k.isNull() | (top_k >= 0))
         & (top_p.isNull() | (~F.isnan(top_p) & (top_p > 0) & (top_p <= 1)))
     )
+    for name in INT_PARAMS:
+        range_bad = F.coalesce(range_bad, F.lit(False)) | F.coalesce(_override(ov, name) > LARGEST_INT, F.lit(False))
     pred_len = _override(ov, "pred_len")
     mismatch = pred_len.isNotNull() & pts.isNotNull() & (pred_len != F.size(pts))
 
@@ -374,6 +382,6 @@ def with_params(items: DataFrame) -> DataFrame:
         else:
             raw = _override(ov, name)
             v = F.coalesce(raw, F.lit(float(DEFAULT_PARAMS[name])))
-            v = v.cast("int") if name in INT_PARAMS else v.cast("double")
+            v = v.try_cast("int") if name in INT_PARAMS else v.cast("double")
         cols.append(v.alias(name))
     return items.select("*", *cols)

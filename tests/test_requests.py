@@ -57,7 +57,7 @@ def check_item(it, batch):
     out = {}
     if not isinstance(it, dict):
         return {"missing_field": None}
-    if any(k not in it for k in ("candles", "timestamps", "prediction_timestamps")) or (batch and "series_id" not in it):
+    if any(it.get(k) is None for k in ("candles", "timestamps", "prediction_timestamps")) or (batch and it.get("series_id") is None):
         out["missing_field"] = None
     cs, ts, ps = it.get("candles"), it.get("timestamps"), it.get("prediction_timestamps")
     ov = it.get("overrides")
@@ -273,3 +273,50 @@ def test_drift_answers_follow_horizon(spark, mid_dir):
     for r in resp:
         assert r.n_points == len(r.prediction)
         assert [p.timestamp for p in r.prediction] == sorted(p.timestamp for p in r.prediction) or r.n_points > 0
+
+
+def _request(**changes) -> str:
+    """A made-up valid single request, with some fields changed."""
+    times = ["2026-03-02T10:00:00Z", "2026-03-02T10:01:00Z"]
+    candle = {"open": 1, "high": 2, "low": 1, "close": 2}
+    body = {"series_id": "S", "candles": [candle, candle], "timestamps": times, "prediction_timestamps": ["2026-03-02T10:02:00Z"]}
+    return json.dumps(body | changes)
+
+
+BODIES = {
+    _request(): None,
+    _request(candles=None): "missing_field",
+    _request(timestamps=None): "missing_field",
+    _request(prediction_timestamps=None): "missing_field",
+    _request(prediction_timestamps=["2027"]): "wrong_type",
+    _request(prediction_timestamps=["23:59"]): "wrong_type",
+    _request(overrides={"top_k": 3_000_000_000}): "override_range",
+    _request(overrides={"sample_count": math.inf}): "wrong_type",
+    _request(overrides={"sample_count": 1.5}): "wrong_type",
+    _request(overrides={"top_k": 5, "sample_count": "2"}): None,
+    _request() + " and more": "malformed_json",
+    _request() + _request(): "malformed_json",
+    _request() + "}": "malformed_json",
+    _request() + ', "text": {}': "malformed_json",
+    "[1]": "malformed_json",
+    " " + _request() + "\n": None,
+}
+
+
+def test_odd_requests_break_the_right_rule(spark):
+    rows = [(i, P.SINGLE_PATH, body) for i, body in enumerate(BODIES)]
+    table = spark.createDataFrame(rows, "payload_id long, path string, body string").selectExpr("*", "current_timestamp() received_at")
+    classified, items = P.validated_items(table)
+    got = {r.payload_id: r.error for r in items.select("payload_id", P.first_violation(items["violations"])["error"].alias("error")).collect()}
+    assert got == dict(enumerate(BODIES.values()))
+    accepted = P.with_params(items.filter("size(violations) = 0")).select("top_k", "sample_count")
+    assert sorted(map(tuple, accepted.collect())) == [(0, 1), (0, 1), (5, 2)]
+    assert {r.reason for r in P.quarantine(classified).collect()} == {"invalid_json", "not_object"}
+
+
+def test_log_line_with_text_after_its_object_is_not_parsed(spark):
+    from candlewick.sources import logs
+
+    lines = ['{"message": "m", "rows": 3}', '{"message": "m"} Traceback', '{"message": "m"}{"message": "n"}', "plain", None]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").selectExpr("*", "'c' container", "current_timestamp() collected_at")
+    assert [r.parsed for r in logs.parse_lines(table).orderBy("line_id").collect()] == [True, False, False, False, False]

@@ -38,10 +38,39 @@ def _state(spark, paths=3, top_k=0, horizon=6, n=4):
     return spark.createDataFrame(rows, schema)
 
 
-def test_uniform_matches_spark_expression(spark):
-    df = spark.createDataFrame([("1000:0", 2, 7)], "r string, p int, s int")
-    got = df.select(sampling.uniform_column(42, F.col("r"), F.col("p"), F.col("s"), "s1").alias("u")).first().u
-    assert math.isclose(got, sampling.uniform(42, "1000:0", 2, 7, "s1"))
+def test_draws_are_uniform_and_differ():
+    path = np.arange(20_000)
+    draws = [sampling.uniform(1, np.full(20_000, 5), path % 7, path, step, level) for step in (1, 2) for level in (1, 2)]
+    for u in draws:
+        assert 0 <= u.min() and u.max() < 1 and abs(u.mean() - 0.5) < 0.01
+    assert len(np.unique(np.concatenate(draws))) == 80_000
+
+
+def test_each_model_gives_its_own_paths(spark):
+    """Workers keep a loaded model; another model of the same session must not get its answers."""
+    for token in (3, 4, 3, 5):
+        rows = [("transition", 1, token, 1), ("transition", token, token, 1), ("fine", token, 20 + token, 1), ("prior", None, token, 1)]
+        model = sampling.load_model(spark.createDataFrame(rows, "kind string, prev int, token int, n long"))
+        drawn = sampling.sample_paths(_state(spark, horizon=2), model).collect()
+        assert {(r.s1, r.s2) for r in drawn} == {(token, 20 + token)}
+
+
+def test_many_paths_follow_the_counts(spark):
+    drawn = sampling.sample_paths(_state(spark, paths=3000, horizon=1, n=1), _model(spark), seed=5)
+    assert [r.path for r in drawn.orderBy("path").collect()] == list(range(1, 3001))
+    share = drawn.filter("s1 = 1").count() / 3000
+    assert abs(share - 5 / 8) < 0.04
+    assert abs(drawn.filter("s1 = 1 and s2 = 10").count() / 3000 - 5 / 8 * 4 / 5) < 0.04
+
+
+def test_means_are_means_of_the_paths(spark):
+    state = _state(spark, paths=150, horizon=3, n=2)
+    paths = sampling.sample_paths(state, _model(spark), seed=2).toPandas()
+    z = sampling.bin_centres(paths["s1"].to_numpy(), paths["s2"].to_numpy())[:, 0]
+    want = (z * (0.5 + sampling.EPS) + 1.0)
+    want = pd.Series(want).groupby([paths["payload_id"], paths["step"]]).mean().to_dict()
+    got = {(r.payload_id, r.step): r.open for r in sampling.forecast_means(state, _model(spark), seed=2).collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[k], want[k]) for k in got)
 
 
 def test_paths_do_not_depend_on_partitioning(spark):
@@ -134,3 +163,19 @@ def test_user_model_failures_and_overruns(spark):
     assert out == {(0, "ok"), (1, "error")}
     slow = user_model.run_user_model(_items(spark).where("payload_id = 0"), _Slow, timeout_s=0.5).collect()
     assert [r.status for r in slow] == ["timeout"]
+
+
+def test_each_user_model_gives_its_own_answer(spark):
+    """Two lambdas share a name; each must still run its own model."""
+    from candlewick.operators import user_model
+
+    class Constant:
+        def __init__(self, value):
+            self.value = value
+
+        def predict(self, context, future, params):
+            return pd.DataFrame({c: np.full(len(future), self.value) for c in CHANNELS})
+
+    for value in (1.0, 2.0, 3.0):
+        out = user_model.run_user_model(_items(spark), lambda value=value: Constant(value)).collect()
+        assert {r.close for r in out} == {value}
