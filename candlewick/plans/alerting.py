@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,22 +172,28 @@ RULES = [
 ]
 
 
-def evaluate_rules(m: MetricFrames, rules: list[Rule] = RULES) -> DataFrame:
-    """Pending and firing states of every rule, one row per series and grid time where it holds."""
-    out = None
-    for rule in rules:
-        cond = rule.condition(m)
-        states = alerts.evaluate(cond, ["series"], F.col("cond"), rule.hold_s, ["value"])
-        states = states.select(
-            F.lit(rule.name).alias("rule"), F.lit(rule.severity).alias("severity"), "series", "ts", "value", "state", "active_since"
+def holding(m: MetricFrames, rules: list[Rule] = RULES) -> DataFrame:
+    """Every rule, series and grid time at which the rule's condition holds."""
+    found = [
+        rule.condition(m)
+        .where(F.col("cond"))
+        .select(
+            F.lit(rule.name).alias("rule"), F.lit(rule.severity).alias("severity"), F.lit(rule.hold_s).alias("hold_s"), "series", "ts", "value"
         )
-        out = states if out is None else out.unionByName(states)
-    return out
+        for rule in rules
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+def states(held: DataFrame) -> DataFrame:
+    """Pending and firing states of the rows of :func:`holding`."""
+    out = alerts.alert_states(held, ["rule", "series"], F.col("hold_s"))
+    return out.select("rule", "severity", "series", "ts", "value", "state", "active_since")
 
 
 def evaluate_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
     """All eleven shipped alert rules evaluated every 30 s."""
-    return evaluate_rules(MetricFrames.build(_samples(spark, table_dir)))
+    return states(holding(MetricFrames.build(_samples(spark, table_dir))))
 
 
 # Rollback triggers of a deployment: condition, hold time in seconds.

@@ -7,8 +7,11 @@ Catalyst pushes the projection into ``ReadSchema``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.session import stage_table
+
 
 def table_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name}.parquet"
@@ -18,11 +21,18 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(table_dir, name))
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+
+    Any other error is raised: taking a storage fault for a missing table
+    would replace its rows or store them twice.
+    """
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
@@ -40,10 +50,8 @@ def merge_by_key(new: DataFrame, path: str, keys: list[str], partition: str) ->
     replaces and a lost executor does not redo the merge from the old files.
     Running the same input twice leaves the table unchanged.
     """
-    from candlewick.session import stage_table
-
     spark = new.sparkSession
-    old = _existing(spark, path)
+    old = read_if_there(spark, path)
     if old is None:
         overwrite_partitions(new, path, partition)
         return

@@ -1,89 +1,46 @@
-"""Alert states carried across micro-batches of arriving metric samples.
+"""The alert rules over arriving metric samples.
 
-Each ``(rule, series)`` keeps ``active_since`` and the time of its last true
-evaluation in Spark's state store (``applyInPandasWithState``).  Rows are
-sorted by time inside each group, since arrival order is not kept.  A true
-evaluation more than ``max_gap_s`` after the previous one, or a false one,
-ends the run.  Idle keys expire through an event-time timeout.
+Each micro-batch stores its samples by hour and evaluates all rules again for
+the hours they can change, however late they arrive.  What is kept between
+batches is the table of grid times at which a rule holds; pending and firing
+states follow from it, so a late sample can also move the start of an alert.
+A batch that is repeated after a failure overwrites the same hours.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from candlewick.session import portable_udfs
+from candlewick.plans import alerting
+from candlewick.sources.tables import overwrite_partitions
+from candlewick.streaming.hours import add_rows, hour_of, touched_hours, trigger
 
 SAMPLE_SCHEMA = "name string, labels map<string,string>, ts timestamp, value double"
-OUT_SCHEMA = "rule string, series string, ts timestamp, value double, state string, active_since timestamp"
-STATE_SCHEMA = "active_since timestamp, last_ts timestamp"
-
-# Gauge rules evaluated on every sample: rule, metric, comparison, threshold, hold seconds.
-GAUGE_RULES = [
-    ("service_down", "up", "==", 0.0, 60),
-    ("high_concurrency", "forecast_concurrent_requests", ">", 20.0, 300),
-]
-
-
-def evaluations(samples: DataFrame) -> DataFrame:
-    """One row per sample of a watched metric with the rule's condition and hold time."""
-    out = None
-    for rule, metric, op, threshold, hold in GAUGE_RULES:
-        v = F.col("value")
-        cond = {"==": v == threshold, ">": v > threshold, "<": v < threshold}[op]
-        rows = samples.where((F.col("name") == metric) & ~F.isnan("value")).select(
-            F.lit(rule).alias("rule"),
-            F.coalesce(F.col("labels").getItem("instance"), F.lit("")).alias("series"),
-            "ts",
-            "value",
-            cond.alias("cond"),
-            F.lit(hold).alias("hold_s"),
-        )
-        out = rows if out is None else out.unionByName(rows)
-    return out
 
 
-def _advance(max_gap_s: float):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        active, last = (state.get if state.exists else (None, None))
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("ts")
-        out = []
-        for r in rows.itertuples(index=False):
-            ts = pd.Timestamp(r.ts)
-            if not r.cond:
-                active, last = None, None
-                continue
-            if active is None or last is None or (ts - pd.Timestamp(last)).total_seconds() > max_gap_s:
-                active = ts
-            last = ts
-            held = (ts - pd.Timestamp(active)).total_seconds()
-            out.append((key[0], key[1], ts, float(r.value), "pending" if held < r.hold_s else "firing", active))
-        state.update((active, last))
-        state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + int(max_gap_s * 4 * 1000))
-        if out:
-            yield pd.DataFrame(out, columns=["rule", "series", "ts", "value", "state", "active_since"])
+def alert_batch(batch: DataFrame, batch_id: int, samples_path: str, holding_path: str) -> None:
+    """Store a batch of samples and evaluate the rules for its hours and the one after each.
 
-    return step
+    A rule looks back ten minutes at most, so an hour needs the one before it.
+    """
+    hours = touched_hours(batch, "ts")
+    if not hours:
+        return
+    add_rows(batch.withColumn("hour", hour_of("ts")), samples_path, batch_id)
+    changed = sorted({h + k for h in hours for k in (0, 1)})
+    around = sorted({h + k for h in changed for k in (-1, 0)})
+    samples = batch.sparkSession.read.parquet(samples_path).where(F.col("hour").isin(around)).drop("hour", "batch")
+    held = alerting.holding(alerting.MetricFrames.build(samples)).withColumn("hour", hour_of("ts"))
+    overwrite_partitions(held.where(F.col("hour").isin(changed)), holding_path, "hour")
 
 
-def alert_states(samples: DataFrame, watermark: str = "10 minutes", max_gap_s: float = 60.0) -> DataFrame:
-    portable_udfs()
-    ev = evaluations(samples.withWatermark("ts", watermark))
-    return ev.groupBy("rule", "series").applyInPandasWithState(
-        _advance(max_gap_s), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+def start_alerts(samples: DataFrame, samples_path: str, holding_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    w = samples.writeStream.foreachBatch(lambda df, batch_id: alert_batch(df, batch_id, samples_path, holding_path))
+    return trigger(w.option("checkpointLocation", checkpoint), available_now).start()
 
 
-def start_alert_states(samples: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    w = alert_states(samples).writeStream.outputMode("append").format("parquet")
-    w = w.option("path", out_path).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+def alert_states(spark: SparkSession, holding_path: str) -> DataFrame:
+    """Pending and firing states of everything received so far."""
+    return alerting.states(spark.read.parquet(holding_path).drop("hour"))

@@ -7,11 +7,11 @@ Two ways to keep a candle table from arriving trades:
   time seen) passes its end, emitted once, and trades for closed minutes are
   dropped and counted by Spark's state operators.
 * :func:`start_candle_upserts` accepts trades however late they are.  Each
-  micro-batch appends its new trades (re-sent ``trade_id`` values removed)
-  to a trade store partitioned by hour, then recomputes the candles of the
-  hours it touched and overwrites just those partitions.  Re-running a
-  batch after a failure rewrites the same partitions with the same rows,
-  and the stream's checkpoint records which input was processed.
+  micro-batch adds the trades whose id was not stored by an earlier batch to a
+  trade store partitioned by hour, then recomputes the candles of the hours it
+  touched and overwrites just those partitions.  A batch that is repeated after
+  a failure replaces its own rows, and the stream's checkpoint records which
+  input was processed.
 """
 
 from __future__ import annotations
@@ -20,100 +20,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.functions.columns import MICROS, is_positive_finite
-from candlewick.operators.trades import CANDLE_COLUMNS, bucket_start, candle_aggregates, clean_symbol
+from candlewick.functions.columns import is_positive_finite
+from candlewick.operators.trades import CANDLE_COLUMNS, bucket_start, candle_aggregates, clean_symbol, first_copies
+from candlewick.sources.tables import overwrite_partitions, read_if_there
+from candlewick.streaming.hours import add_rows, hour_of, read_files, touched_hours, trigger
 
 TICK_SCHEMA = "trade_id long, symbol string, venue string, ts timestamp, price double, size double, side string, ingested_at timestamp"
+TRADE_COLUMNS = ["trade_id", "symbol", "ts", "price", "size", "ingested_at"]
 
 
-def read_trades(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Trade files as a stream with a fixed schema, a few files per micro-batch."""
-    return spark.readStream.schema(TICK_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def closed_candles(trades: DataFrame, minutes: int = 1, watermark: str = "15 minutes") -> DataFrame:
-    """Watermarked candles of a trade stream; each window is emitted once, when it closes."""
-    t = trades.select(
-        "trade_id", clean_symbol().alias("symbol"), "ts", "price", "size"
-    ).withWatermark("ts", watermark)
-    t = t.dropDuplicatesWithinWatermark(["trade_id"]).where(is_positive_finite("price"))
-    g = t.groupBy("symbol", F.window("ts", f"{minutes} minutes").alias("w")).agg(*candle_aggregates())
-    return g.select(
-        "symbol",
-        F.col("w.start").alias("bucket"),
-        "open",
-        "high",
-        "low",
-        "close",
-        "volume",
-        F.round(F.col("_amount"), 2).cast("decimal(18,2)").alias("amount"),
-        "trades",
-    )
+def read_trades(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Trade files as a stream with a fixed schema."""
+    return read_files(spark, path, TICK_SCHEMA, files_per_batch)
+
+
+def closed_candles(trades: DataFrame, minutes: int = 1, late_minutes: int = 15) -> DataFrame:
+    """Watermarked candles of a trade stream; each window is emitted once, when it closes.
+
+    The watermark runs on the end of each trade's window, so a trade is only
+    too late when its whole window has closed, also for the step that drops
+    re-sent copies.  Ends lie up to one window after the trades, hence the
+    longer delay.
+    """
+    ends = F.timestamp_micros(F.unix_micros(bucket_start("ts", minutes)) + minutes * 60_000_000)
+    t = trades.select("trade_id", clean_symbol().alias("symbol"), "ts", "price", "size", ends.alias("ends"))
+    t = t.withWatermark("ends", f"{late_minutes + minutes} minutes").dropDuplicatesWithinWatermark(["trade_id"])
+    g = t.where(is_positive_finite("price")).groupBy("symbol", "ends").agg(*candle_aggregates())
+    return g.withColumns(
+        {
+            "bucket": F.timestamp_micros(F.unix_micros("ends") - minutes * 60_000_000),
+            "amount": F.round(F.col("_amount"), 2).cast("decimal(18,2)"),
+        }
+    ).select(*CANDLE_COLUMNS)
 
 
 def start_closed_candles(trades: DataFrame, out_path: str, checkpoint: str, minutes: int = 1, available_now: bool = True) -> StreamingQuery:
     w = closed_candles(trades, minutes).writeStream.outputMode("append").format("parquet")
-    w = w.option("path", out_path).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    return trigger(w.option("path", out_path).option("checkpointLocation", checkpoint), available_now).start()
 
 
 def dropped_late_rows(query: StreamingQuery) -> int:
     """Rows the query's state operators dropped as later than the watermark."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark) or 0
-    return total
+    return sum(op.numRowsDroppedByWatermark or 0 for p in query.recentProgress for op in p.stateOperators)
 
 
-HOUR = 3600 * MICROS
-
-
-def _hour(ts: str) -> F.Column:
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(HOUR)).cast("long")
-
-
-def upsert_batch(batch: DataFrame, trades_path: str, candles_path: str) -> None:
+def upsert_batch(batch: DataFrame, batch_id: int, trades_path: str, candles_path: str) -> None:
     """Merge one micro-batch of trades into the trade store and the candle table.
 
-    New trades are appended to the store once: copies of a ``trade_id``
-    already stored, or repeated inside the batch, are dropped, which also
-    makes a re-run of a failed batch harmless.  Only the hours the batch
-    touches are recomputed and rewritten (``partitionOverwriteMode=dynamic``),
-    so a trade two days late costs one hour of work, not the whole table.
+    A trade counts once, whatever time its copies bear: ids stored by earlier
+    batches are left out by a join that reads only the store's ids.  Only the
+    hours the batch touches are recomputed and rewritten, so a trade two days
+    late costs one hour of work, not the whole table.
     """
     spark = batch.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    new = batch.select("trade_id", "symbol", "ts", "price", "size", "ingested_at").withColumn("hour", _hour("ts"))
-    new = new.groupBy("trade_id").agg(F.min_by(F.struct("symbol", "ts", "price", "size", "ingested_at", "hour"), "ingested_at").alias("t"))
-    batch_trades = new.select("trade_id", "t.*").persist()
-    new = batch_trades
-    hours = [r.hour for r in new.select("hour").distinct().collect()]
-    if hours:
-        seen = _read_hours(spark, trades_path, hours)
-        if seen is not None:
-            new = new.join(seen.select("hour", "trade_id"), ["hour", "trade_id"], "left_anti")
-        new.write.mode("append").partitionBy("hour").parquet(trades_path)
-        stored = spark.read.parquet(trades_path).where(F.col("hour").isin(hours))
-        priced = stored.where(is_positive_finite("price")).select(
-            clean_symbol().alias("symbol"), bucket_start("ts", 1).alias("bucket"), "ts", "trade_id", "price", "size", "hour"
-        )
-        candles = priced.groupBy("hour", "symbol", "bucket").agg(*candle_aggregates())
-        candles = candles.withColumn("amount", F.round(F.col("_amount"), 2).cast("decimal(18,2)")).select("hour", *CANDLE_COLUMNS)
-        candles.write.mode("overwrite").partitionBy("hour").parquet(candles_path)
-    batch_trades.unpersist()
-
-
-def _read_hours(spark: SparkSession, path: str, hours: list[int]) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("hour").isin(hours))
-    except Exception:
-        return None
+    hours = touched_hours(batch, "ts")
+    if not hours:
+        return
+    new = first_copies(batch.select(*TRADE_COLUMNS)).withColumn("hour", hour_of("ts"))
+    if (stored := read_if_there(spark, trades_path)) is not None:
+        new = new.join(stored.where(F.col("batch") != batch_id).select("trade_id"), "trade_id", "left_anti")
+    add_rows(new, trades_path, batch_id)
+    if (stored := read_if_there(spark, trades_path)) is None:
+        return
+    priced = stored.where(F.col("hour").isin(hours) & is_positive_finite("price")).select(
+        clean_symbol().alias("symbol"), bucket_start("ts", 1).alias("bucket"), "ts", "trade_id", "price", "size", "hour"
+    )
+    candles = priced.groupBy("hour", "symbol", "bucket").agg(*candle_aggregates())
+    candles = candles.withColumn("amount", F.round(F.col("_amount"), 2).cast("decimal(18,2)")).select("hour", *CANDLE_COLUMNS)
+    overwrite_partitions(candles, candles_path, "hour")
 
 
 def start_candle_upserts(trades: DataFrame, trades_path: str, candles_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    w = trades.writeStream.foreachBatch(lambda df, _id: upsert_batch(df, trades_path, candles_path))
-    w = w.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    w = trades.writeStream.foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, trades_path, candles_path))
+    return trigger(w.option("checkpointLocation", checkpoint), available_now).start()

@@ -1,52 +1,41 @@
-"""Streaming jobs give the batch answer whatever the micro-batch split, including a restart."""
+"""Streaming jobs give the batch answer whatever the micro-batch split, restarting after every batch."""
 
 from __future__ import annotations
 
-import os
-import time
+import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import traffic as traffic_ops
 from candlewick.operators import trades
-from candlewick.plans import logs, requests
-from candlewick.sources import logs as log_source
+from candlewick.plans import alerting, logs, requests
+from candlewick.plans.metrics import _samples
 from candlewick.sources.tables import read_table
-from candlewick.streaming import candles, traffic
+from candlewick.streaming import alerts, candles, traffic
+from candlewick.streaming.hours import read_files
+from tests.conftest import data_dir
 
-
-def _arrive(spark, df, order, root, slices=4):
-    """Writes ``df`` as ``slices`` files in arrival order under ``root/staging``; returns their paths per slice."""
-    lo, hi = df.select(F.min(F.unix_micros(order)), F.max(F.unix_micros(order))).first()
-    width = (hi - lo) // slices + 1
-    tagged = df.withColumn("_s", F.floor((F.unix_micros(order) - F.lit(lo)) / F.lit(width)).cast("int"))
-    out = []
-    base = time.time() - 100
-    for i in range(slices):
-        d = f"{root}/staging/{i}"
-        tagged.where(F.col("_s") == i).drop("_s").coalesce(1).write.parquet(d)
-        files = [f"{d}/{f}" for f in os.listdir(d) if f.endswith(".parquet")]
-        for f in files:
-            os.utime(f, (base + i, base + i))
-        out.append(files)
-    return out
+DAY = dt.datetime(2026, 3, 2, 10, 0)
 
 
-def _feed(slices, in_dir):
-    os.makedirs(in_dir, exist_ok=True)
-    for i, files in slices:
-        for f in files:
-            os.link(f, f"{in_dir}/{i:03d}-{os.path.basename(f)}")
+def _feed(slices, root, start):
+    """Adds each slice to the input folder, then starts the stream from its checkpoint until it has read it."""
+    late = 0
+    for rows in slices:
+        rows.write.mode("append").parquet(f"{root}/in")
+        query = start(f"{root}/in", f"{root}/checkpoint")
+        query.awaitTermination()
+        late += candles.dropped_late_rows(query)
+    return late
 
 
-def _run_twice(slices, in_dir, start):
-    """First half, stop, rest, restart from the same checkpoint."""
-    half = len(slices) // 2
-    _feed(list(enumerate(slices))[:half], in_dir)
-    start().awaitTermination()
-    _feed(list(enumerate(slices))[half:], in_dir)
-    start().awaitTermination()
+def _by_arrival(df, arrival, slices=3):
+    at = F.unix_micros(arrival)
+    low, high = df.select(F.min(at), F.max(at)).first()
+    part = F.coalesce(F.floor((at - F.lit(low)) * slices / F.lit(high - low + 1)), F.lit(0))
+    return [df.where(part == n) for n in range(slices)]
 
 
 def _same(a, b):
@@ -54,50 +43,60 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_candle_upserts_equal_batch(spark, mid_dir, scratch):
-    ticks = read_table(spark, mid_dir, "ticks")
-    slices = _arrive(spark, ticks, "ingested_at", scratch)
-    in_dir, ckpt = f"{scratch}/in", f"{scratch}/ckpt"
-    _run_twice(slices, in_dir, lambda: candles.start_candle_upserts(
-        candles.read_trades(spark, in_dir), f"{scratch}/trades", f"{scratch}/candles", ckpt))
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_candle_upserts_equal_batch(spark, scratch, table_set):
+    """Re-sent trades count once, also where a copy bears another time."""
+    ticks = read_table(spark, data_dir(table_set), "ticks")
+    _feed(_by_arrival(ticks, "ingested_at"), scratch, lambda source, ckpt: candles.start_candle_upserts(
+        candles.read_trades(spark, source), f"{scratch}/trades", f"{scratch}/candles", ckpt))
     got = spark.read.parquet(f"{scratch}/candles").drop("hour")
     _same(got.select(*trades.CANDLE_COLUMNS), trades.to_candles(ticks, 1))
 
 
-def test_closed_candles_only_emit_closed_minutes(spark, small_dir, scratch):
+def test_repeated_upsert_batch_changes_nothing(spark, small_dir, scratch):
     ticks = read_table(spark, small_dir, "ticks")
-    slices = _arrive(spark, ticks, "ingested_at", scratch)
-    in_dir = f"{scratch}/in"
-    _run_twice(slices, in_dir, lambda: candles.start_closed_candles(candles.read_trades(spark, in_dir), f"{scratch}/out", f"{scratch}/ckpt"))
-    got = spark.read.parquet(f"{scratch}/out")
-    batch = trades.to_candles(ticks, 1)
-    # Every emitted candle is a candle of the batch job or a subset of its trades (late trades dropped).
-    j = got.alias("s").join(batch.alias("b"), ["symbol", "bucket"], "left")
-    assert j.where(F.col("b.trades").isNull()).count() == 0
-    assert j.where(F.col("s.trades") > F.col("b.trades")).count() == 0
-    assert got.groupBy("symbol", "bucket").count().where("count > 1").count() == 0
+    for _ in range(2):
+        candles.upsert_batch(ticks, 4, f"{scratch}/trades", f"{scratch}/candles")
+    _same(spark.read.parquet(f"{scratch}/candles").select(*trades.CANDLE_COLUMNS), trades.to_candles(ticks, 1))
+
+
+def _trades(spark, rows):
+    return spark.createDataFrame(
+        [(i, "ABCD", "V", DAY + dt.timedelta(seconds=s), 10.0 + i, 1.0, "B", DAY) for i, s in rows], candles.TICK_SCHEMA
+    )
+
+
+def test_late_trades_count_until_their_minute_closes(spark, scratch):
+    """After a trade at 10:20:30 the watermark is at 10:05; minute 10:05 is open, 10:02 is closed."""
+    slices = [
+        _trades(spark, [(1, 130), (2, 305), (3, 1230)]),
+        _trades(spark, [(4, 301), (2, 305), (5, 150)]),
+        _trades(spark, [(6, 9000)]),
+        _trades(spark, [(7, 18000)]),
+    ]
+    late = _feed(slices, scratch, lambda source, ckpt: candles.start_closed_candles(
+        candles.read_trades(spark, source), f"{scratch}/out", ckpt))
+    got = {(r.bucket - DAY).total_seconds() / 60: (r.trades, r.open) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {2: (1, 11.0), 5: (2, 14.0), 20: (1, 13.0), 150: (1, 16.0)}
+    assert late == 1
 
 
 def test_request_log_stream_equals_batch(spark, mid_dir, scratch):
     raw = read_table(spark, mid_dir, "service_logs")
-    slices = _arrive(spark, raw, "collected_at", scratch)
-    in_dir = f"{scratch}/in"
-    _run_twice(slices, in_dir, lambda: traffic.start_request_log(
-        traffic.read_stream(spark, in_dir, traffic.LOG_SCHEMA), f"{scratch}/lines", f"{scratch}/log", f"{scratch}/ckpt"))
+    _feed(_by_arrival(raw, "collected_at"), scratch, lambda source, ckpt: traffic.start_request_log(
+        read_files(spark, source, traffic.LOG_SCHEMA), f"{scratch}/lines", f"{scratch}/log", ckpt))
     got = spark.read.parquet(f"{scratch}/log").select(*traffic_ops.REQUEST_LOG_COLUMNS)
     _same(got, logs.build_request_log(spark, mid_dir))
 
 
 def test_forecast_stream_equals_batch(spark, mid_dir, scratch):
     raw = read_table(spark, mid_dir, "payloads")
-    slices = _arrive(spark, raw, "received_at", scratch)
-    in_dir = f"{scratch}/in"
-    _run_twice(slices, in_dir, lambda: traffic.start_forecasts(
-        traffic.read_stream(spark, in_dir, traffic.PAYLOAD_SCHEMA), f"{scratch}/out", f"{scratch}/ckpt"))
+    _feed(_by_arrival(raw, "received_at"), scratch, lambda source, ckpt: traffic.start_forecasts(
+        read_files(spark, source, traffic.PAYLOAD_SCHEMA), f"{scratch}/out", ckpt))
     got = spark.read.parquet(f"{scratch}/out/forecasts").drop("batch_id")
     want = requests.forecast_requests_drift(spark, mid_dir)
     _same(got.select(*want.columns).withColumn("item", F.col("item").cast("int")), want)
-    v = spark.read.parquet(f"{scratch}/out/violations").drop("batch_id").select("payload_id", "item", "error", "rank", "index")
+    v = spark.read.parquet(f"{scratch}/out/violations").select("payload_id", "item", "error", "rank", "index")
     _same(v.withColumn("item", F.col("item").cast("int")), requests.validate_requests(spark, mid_dir))
 
 
@@ -109,17 +108,48 @@ def test_forecast_batch_is_idempotent(spark, small_dir, scratch):
     assert got.count() == requests.forecast_requests_drift(spark, small_dir).count()
 
 
-def test_metrics_stream_counts_served_requests(spark, mid_dir, scratch):
-    raw = read_table(spark, mid_dir, "service_logs")
-    slices = _arrive(spark, raw, "collected_at", scratch, slices=2)
-    in_dir = f"{scratch}/in"
-    _run_twice(slices, in_dir, lambda: traffic.start_request_metrics(
-        traffic.read_stream(spark, in_dir, traffic.LOG_SCHEMA), f"{scratch}/out", f"{scratch}/ckpt"))
-    got = spark.read.parquet(f"{scratch}/out")
-    served = traffic_ops.served(logs.build_request_log(spark, mid_dir))
-    want = served.groupBy(F.date_trunc("minute", "ts").alias("window_start"), "route").agg(F.count(F.lit(1)).alias("total"))
-    j = got.join(want, ["window_start", "route"], "left")
-    # Windows closed by the watermark match the batch counts; late rows can only lower them.
-    assert j.where(F.col("total_right").isNull() if "total_right" in j.columns else F.lit(False)).count() == 0
-    assert got.agg(F.sum("total")).first()[0] <= want.agg(F.sum("total")).first()[0]
-    assert got.count() > 0
+def _lines(spark, rows):
+    """Made-up log lines: (line id, seconds after 10:00, request id, message)."""
+    out = []
+    for line_id, s, request, message in rows:
+        at = (DAY + dt.timedelta(seconds=s)).isoformat() + "Z"
+        body = {"timestamp": at, "message": message, "request_id": request, "path": "/v1/predict/single", "client_host": "h"}
+        out.append((line_id, DAY, "c1", "stdout", json.dumps(body)))
+    return spark.createDataFrame(out, traffic.LOG_SCHEMA)
+
+
+def test_metrics_count_each_request_once_with_its_latest_outcome(spark, scratch):
+    served = "request completed"
+    slices = [
+        _lines(spark, [
+            (1, 10, "a", "single prediction failed"), (2, 12, "a", "single prediction completed"), (3, 13, "a", served), (3, 13, "a", served),
+            (4, 20, "b", "single prediction timeout"), (5, 65, "b", served), (6, 66, "z", served), (7, 640, "c", served), (8, 639, "c", "single prediction failed"),
+        ]),
+        _lines(spark, [(9, 50, "d", "single prediction failed"), (10, 55, "d", served)]),
+        _lines(spark, [(11, 9000, "e", served)]),
+        _lines(spark, [(12, 20000, "e", served)]),
+    ]
+    _feed(slices, scratch, lambda source, ckpt: traffic.start_request_metrics(
+        read_files(spark, source, traffic.LOG_SCHEMA), f"{scratch}/out", ckpt))
+    got = {(r.window_start - DAY).total_seconds() / 60: (r.total, r.errors, r.timeouts) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {0: (2, 1, 0), 1: (1, 0, 1), 10: (1, 1, 0)}
+
+
+def test_rate_limits_name_clients_over_the_limit(spark, scratch):
+    def lines(first, n, s):
+        return [(first + i, s + i % 50, f"r{first + i}", "request completed") for i in range(n)]
+
+    slices = [_lines(spark, lines(0, 101, 0) + lines(1000, 100, 60)), _lines(spark, lines(5000, 1, 9000)), _lines(spark, lines(6000, 1, 20000))]
+    _feed(slices, scratch, lambda source, ckpt: traffic.start_rate_limits(
+        read_files(spark, source, traffic.LOG_SCHEMA), f"{scratch}/out", ckpt))
+    assert [(r.rate_key, r.minute, r.n) for r in spark.read.parquet(f"{scratch}/out").collect()] == [("h", DAY, 101)]
+
+
+def test_alert_stream_equals_batch(spark, small_dir, scratch):
+    samples = read_table(spark, small_dir, "samples")
+    _feed(_by_arrival(samples, "ts", 2), scratch, lambda source, ckpt: alerts.start_alerts(
+        read_files(spark, source, alerts.SAMPLE_SCHEMA), f"{scratch}/samples", f"{scratch}/holding", ckpt))
+    got, want = alerts.alert_states(spark, f"{scratch}/holding"), alerting.evaluate_alerts(spark, small_dir)
+    keys = ["rule", "series", "ts", "state", "active_since"]
+    assert want.count() > 0 and _samples(spark, small_dir).count() > 0
+    _same(got.select(*keys), want.select(*keys))
