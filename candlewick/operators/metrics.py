@@ -282,13 +282,13 @@ def quantiles_from_rates(
 
     The buckets of one histogram at one grid time are gathered into a small
     sorted array; its length is the number of configured bounds, never the
-    data size.
+    data size.  A bucket without a readable bound is left out.
     """
-    per_le = bucket_rates.groupBy("g", by, "le").agg(F.sum("rate").alias("rate"))
+    readable = bucket_rates.where(le_value(F.col("le")).isNotNull())
+    per_le = readable.groupBy("g", by, "le").agg(F.sum("rate").alias("rate"))
     hist = per_le.groupBy("g", by).agg(
         F.array_sort(F.collect_list(F.struct(le_value(F.col("le")).alias("le"), F.col("rate")))).alias("b")
     )
-    hist = hist.where(F.forall("b", lambda x: x.getField("le").isNotNull()))
     qcol = F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q")
     out = hist.select(F.col("g").alias("ts"), by, "b", qcol)
     return out.select("ts", by, "q", bucket_quantile(F.col("b"), F.col("q")).alias("value"))

@@ -86,12 +86,12 @@ def build_request_log(parsed: DataFrame, keep_line_fields: bool = False) -> Data
         status.alias("h_status"),
         F.explode(F.when(is_mw, F.array(b)).otherwise(F.array(b, b + 1))).alias("bucket"),
     )
-    # Handlers sort before a middleware line logged at the same instant.
+    # Handlers sort before a middleware line logged at the same instant, hence one more unit to the frame's start.
     order = F.unix_micros("log_ts") * 2 + F.col("is_mw").cast("long")
     frame = (
         Window.partitionBy("container", "request_id", "bucket")
         .orderBy(order)
-        .rangeBetween(-2 * HANDLER_WINDOW_S * MICROS, Window.currentRow)
+        .rangeBetween(-2 * HANDLER_WINDOW_S * MICROS - 1, Window.currentRow)
     )
     handler = F.when(~F.col("is_mw"), F.struct(
         F.col("h_status").alias("status"), "rows", "pred_len", "series_count", "model_inference_ms"
@@ -186,6 +186,20 @@ def inference_histogram(log: DataFrame) -> DataFrame:
     return cumulative_histogram(rows, "s", INFERENCE_BOUNDS, ["hour", "endpoint"]).select("hour", "endpoint", "le", "cnt")
 
 
+def trailing_counts(rows: DataFrame, by: list[str], ts: str, step_s: int, range_s: int) -> DataFrame:
+    """How many rows of each ``by`` lie in the ``range_s`` before every ``step_s`` grid time ``g``.
+
+    Rows are counted per step first; only the counts are copied to the grid
+    times that see them.  ``range_s`` is a multiple of ``step_s``.
+    """
+    step = step_s * MICROS
+    first = F.ceil(F.unix_micros(ts) / F.lit(step)).cast("long") * F.lit(step)
+    counted = rows.groupBy(*by, first.alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
+    later = F.sequence(F.lit(0), F.lit(range_s * MICROS - step), F.lit(step))
+    seen = counted.select(*by, "_n", "_g", F.explode(later).alias("_later"))
+    return seen.groupBy(*by, F.timestamp_micros(F.col("_g") + F.col("_later")).alias("g")).agg(F.sum("_n").alias("n"))
+
+
 def input_size_histogram(log: DataFrame) -> DataFrame:
     rows = log.where(F.col("rows").isNotNull()).select(day_of().alias("day"), F.col("route").alias("endpoint"), F.col("rows").cast("double").alias("r"))
     return cumulative_histogram(rows, "r", INPUT_SIZE_BOUNDS, ["day", "endpoint"]).select("day", "endpoint", "le", "cnt")
@@ -213,11 +227,7 @@ def _timed(log: DataFrame) -> DataFrame:
 
 
 def exact_quantiles(log: DataFrame, period: F.Column, period_name: str) -> DataFrame:
-    """Exact p50, p95 and p99 of latency with linear interpolation at ``(n - 1) q``.
-
-    Memory per group stays bounded however busy one route is (see
-    :func:`exact_group_quantiles`).
-    """
+    """Exact p50, p95 and p99 of latency with linear interpolation at ``(n - 1) q``."""
     rows = _timed(log).withColumn(period_name, period)
     q = exact_group_quantiles(rows, [period_name, "route"], "latency_s", [0.5, 0.95, 0.99])
     return q.select(period_name, "route", "n", F.col("q0").alias("p50"), F.col("q1").alias("p95"), F.col("q2").alias("p99"))
@@ -382,6 +392,8 @@ def counter_from_logs(log: DataFrame, step_s: int = 15, origin_micros: int = 177
     last_u = rows.select(F.max(F.unix_micros("ts"))).scalar()
     last_g = F.lit(origin_micros) + F.floor((last_u - F.lit(origin_micros)) / F.lit(step)).cast("long") * F.lit(step)
     bounds = per_g.groupBy(*key).agg(F.min("g").alias("start_g")).withColumn("last_g", last_g)
+    # A key whose first request comes after the last grid time has no value on the grid.
+    bounds = bounds.where(F.col("start_g") <= F.col("last_g"))
     days = bounds.select(
         *key,
         "start_g",
@@ -411,54 +423,28 @@ def counter_from_logs(log: DataFrame, step_s: int = 15, origin_micros: int = 177
     return out.select(*key, F.timestamp_micros("g").alias("ts"), F.col("value").cast("long").alias("value"))
 
 
-def exact_group_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float], accuracy: int = 100_000) -> DataFrame:
-    """Exact quantiles per group, interpolated at rank ``(n - 1) q``, with bounded memory per group.
+def exact_group_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float], weight: str | None = None) -> DataFrame:
+    """Exact quantiles per group, interpolated at rank ``(n - 1) q``.
 
-    ``percentile`` keeps every distinct value of a group in one task, which a
-    group holding a third of the data cannot afford.  Here a sketch
-    (``percentile_approx``, rank error at most ``n / accuracy``) first
-    brackets each wanted rank between two values; an exact count of the
-    values below the bracket and the distinct values inside it (with their
-    counts, a few times ``n / accuracy`` at most) then give the exact order
-    statistics.  Output: the ``by`` columns, ``n`` and one ``q<i>`` column per
-    quantile, in the order of ``qs``.
+    Equal values are counted first, so a group costs as much as it has
+    different values, however many rows hold them; running counts then tell the
+    value at each rank.  ``weight`` says how many times a row counts.  Output:
+    the ``by`` columns, ``n`` and one ``q<i>`` column per quantile, in the order
+    of ``qs``.
     """
-    v = F.col(value)
-    rows = df.where(v.isNotNull()).select(*by, v.alias("_x"))
-    margin = 3.0 / accuracy
-    probes = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-margin, margin)})
-    sketch = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("_x", probes, accuracy).alias("_p"), F.min("_x").alias("_min"), F.max("_x").alias("_max")
-    )
-    bounds = []
-    for i, q in enumerate(qs):
-        lo_p = probes.index(min(1.0, max(0.0, q - margin)))
-        hi_p = probes.index(min(1.0, max(0.0, q + margin)))
-        # Below ``accuracy`` rows the sketch's bracket can miss the wanted rank
-        # by a row or two; such a group is small enough to take whole.
-        small = F.col("n") < F.lit(accuracy)
-        lo = F.when(small | (F.lit(q - margin) <= 0), F.col("_min")).otherwise(F.col("_p")[lo_p])
-        hi = F.when(small | (F.lit(q + margin) >= 1), F.col("_max")).otherwise(F.col("_p")[hi_p])
-        bounds += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
-    sketch = sketch.select(*by, "n", *bounds)
-    # One row per group: joined back on the group keys, whose number is
-    # small (periods times routes), not the number of requests.
-    j = rows.join(sketch, by)
-    aggs = []
-    for i in range(len(qs)):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        aggs.append(F.count_if(F.col("_x") < lo).alias(f"_below{i}"))
-        inside = (F.col("_x") >= lo) & (F.col("_x") <= hi)
-        aggs.append(F.collect_list(F.when(inside, F.col("_x"))).alias(f"_in{i}"))
-    per = j.groupBy(*by, "n").agg(*aggs)
+    times = F.col(weight) if weight else F.lit(1)
+    counted = df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_x")).agg(F.sum(times).alias("_k"))
+    group = Window.partitionBy(*by)
+    ranked = counted.withColumns({"n": F.sum("_k").over(group), "_upto": F.sum("_k").over(group.orderBy("_x"))})
+
+    def at(rank: F.Column) -> F.Column:
+        return F.min(F.when(F.col("_upto") > rank, F.col("_x")))
+
+    ends = [f((F.col("n") - 1) * F.lit(q)) for q in qs for f in (F.floor, F.ceil)]
+    found = ranked.groupBy(*by, "n").agg(*[at(rank).alias(f"_v{i}") for i, rank in enumerate(ends)])
     out = []
     for i, q in enumerate(qs):
-        pos = (F.col("n") - 1) * F.lit(q)
-        k_lo = F.floor(pos).cast("long") - F.col(f"_below{i}")
-        k_hi = F.ceil(pos).cast("long") - F.col(f"_below{i}")
-        arr = F.array_sort(F.col(f"_in{i}"))
-        a = F.get(arr, k_lo.cast("int"))
-        b = F.get(arr, k_hi.cast("int"))
-        frac = pos - F.floor(pos)
-        out.append(F.when(frac == 0, a).otherwise((F.lit(1.0) - frac) * a + frac * b).alias(f"q{i}"))
-    return per.select(*by, "n", *out)
+        position = (F.col("n") - 1) * F.lit(q)
+        share, low, high = position - F.floor(position), F.col(f"_v{2 * i}"), F.col(f"_v{2 * i + 1}")
+        out.append(F.when(share == 0, low).otherwise((F.lit(1.0) - share) * low + share * high).alias(f"q{i}"))
+    return found.select(*by, "n", *out)

@@ -204,14 +204,13 @@ def _log_p95(log: DataFrame, step_s: int = 30, range_s: int = 300) -> DataFrame:
     """p95 of raw request latency over the trailing ``range_s`` at each grid time.
 
     Raw latencies are not capped by the top histogram bucket, so a 30 s
-    request counts as 30 s.  Each request is copied to the grid times whose
-    range covers it (``range_s / step_s`` at most), then a grouped percentile
-    runs per grid time.
+    request counts as 30 s.
     """
     rows = traffic.served(log).where(F.col("latency_s").isNotNull() & F.col("ts").isNotNull())
-    u = F.unix_micros("ts")
-    g = rows.select("latency_s", F.explode(metrics.grid_times(u, u + F.lit(range_s * MICROS), step_s)).alias("g"))
-    return g.groupBy(F.timestamp_micros("g").alias("ts")).agg(F.percentile("latency_s", 0.95).alias("p95"))
+    counted = traffic.trailing_counts(rows, ["latency_s"], "ts", step_s, range_s)
+    return traffic.exact_group_quantiles(counted, ["g"], "latency_s", [0.95], weight="n").select(
+        F.col("g").alias("ts"), F.col("q0").alias("p95")
+    )
 
 
 def deployment_verdict(spark: SparkSession, table_dir: str, window_s: int = 3600) -> DataFrame:
@@ -273,12 +272,12 @@ def deployment_verdict(spark: SparkSession, table_dir: str, window_s: int = 3600
 
 
 def dashboard_panels(spark: SparkSession, table_dir: str, refresh_s: int = 10, span_s: int = 3600) -> DataFrame:
-    """The monitoring dashboard's panels over the last hour of samples, on a 10 s refresh grid.
+    """The monitoring dashboard's nine panels over the last hour of samples, on a 10 s refresh grid.
 
-    Long form: ``panel, ts, series, value``.  Request panels use one-minute
-    rates, latency panels five-minute bucket rates, as the dashboard does.
-    The input-size panel is absent: archived samples carry no input-size
-    histogram.
+    Long form: ``panel, ts, series, value``.  The request-rate panels use
+    one-minute rates, all others five minutes, as the dashboard does.  Archived
+    samples carry no input-size histogram, so that panel's buckets are counted
+    from the request log.
     """
     samples = _samples(spark, table_dir)
     end = samples.select(F.max("ts")).scalar()
@@ -298,7 +297,7 @@ def dashboard_panels(spark: SparkSession, table_dir: str, refresh_s: int = 10, s
     def panel(df: DataFrame, name: str, series: F.Column) -> DataFrame:
         return df.select(F.lit(name).alias("panel"), "ts", series.alias("series"), F.col("value").cast("double").alias("value"))
 
-    req = labelled(r1, REQUESTS, ["route", "status"])
+    req, req5 = (labelled(r, REQUESTS, ["route", "status"]) for r in (r1, r5))
     p1 = panel(req.groupBy("ts", "route", "status").agg(F.sum("rate").alias("value")), "request_rate", _labels_text("route", "status"))
     p2 = panel(req.groupBy("ts").agg(F.sum("rate").alias("value")), "total_request_rate", F.lit("all"))
     buckets = labelled(r5, "forecast_request_duration_seconds_bucket", ["route", "le"])
@@ -306,7 +305,7 @@ def dashboard_panels(spark: SparkSession, table_dir: str, refresh_s: int = 10, s
     p3 = panel(overall, "p95_latency", F.lit("all"))
     by_route = metrics.quantiles_from_rates(buckets.withColumnRenamed("ts", "g"), (0.5, 0.95, 0.99), "route")
     p4 = panel(by_route, "latency_percentiles", F.concat(_labels_text("route"), F.lit(",q="), F.col("q").cast("string")))
-    shares = req.groupBy("ts").agg(
+    shares = req5.groupBy("ts").agg(
         F.sum("rate").alias("total"),
         F.sum(F.when(F.col("status") == "error", F.col("rate"))).alias("error"),
         F.sum(F.when(F.col("status") == "timeout", F.col("rate"))).alias("timeout"),
@@ -324,10 +323,15 @@ def dashboard_panels(spark: SparkSession, table_dir: str, refresh_s: int = 10, s
     inf = labelled(r5, "forecast_model_inference_seconds_bucket", ["endpoint", "le"]).withColumnRenamed("ts", "g")
     p7 = panel(metrics.quantiles_from_rates(inf, (0.5, 0.95), "endpoint"), "inference_time",
                F.concat(_labels_text("endpoint"), F.lit(",q="), F.col("q").cast("string")))
-    sec = labelled(r1, "forecast_security_events_total", ["event", "container"]).groupBy("ts", "event", "container").agg(F.sum("rate").alias("value"))
-    lim = labelled(r1, "forecast_rate_limit_hits_total", ["container"]).groupBy("ts", "container").agg(F.sum("rate").alias("value"))
+    sec = labelled(r5, "forecast_security_events_total", ["event", "container"]).groupBy("ts", "event", "container").agg(F.sum("rate").alias("value"))
+    lim = labelled(r5, "forecast_rate_limit_hits_total", ["container"]).groupBy("ts", "container").agg(F.sum("rate").alias("value"))
     p9 = panel(sec, "security_events", _labels_text("event", "container")).unionByName(
         panel(lim.withColumn("event", F.lit("rate_limited")), "security_events", _labels_text("event", "container"))
     )
-    out = p1.unionByName(p2).unionByName(p3).unionByName(p4).unionByName(p5).unionByName(p6).unionByName(p7).unionByName(p9)
-    return out.where(shown)
+    log = log_plans.build_request_log(spark, table_dir)
+    sized = log.where(F.col("rows").isNotNull() & (F.col("ts") <= end) & (F.col("ts") > end - F.expr(f"INTERVAL {span_s + 300} SECONDS")))
+    over = [F.when(F.col("rows") <= bound, F.lit(traffic.bound_label(bound))) for bound in traffic.INPUT_SIZE_BOUNDS]
+    bounded = sized.select("ts", F.explode(F.array_compact(F.array(*over, F.lit("+Inf")))).alias("le"), F.lit("all").alias("all"))
+    sizes = traffic.trailing_counts(bounded, ["all", "le"], "ts", refresh_s, 300).where(F.col("g") <= end)
+    p8 = panel(metrics.quantiles_from_rates(sizes.withColumnRenamed("n", "rate"), (0.95,), "all"), "input_size", F.lit("all"))
+    return reduce(DataFrame.unionByName, [p1, p2, p3, p4, p5, p6, p7, p8, p9]).where(shown)

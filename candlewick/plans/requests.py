@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.columns import request_key
 from candlewick.operators import requests as R
 from candlewick.session import stage_table, use_utc
 from candlewick.sources import payloads as P
@@ -86,6 +87,14 @@ def request_errors(spark: SparkSession, table_dir: str) -> DataFrame:
     return R.request_errors(items).withColumn("item", F.col("item").cast("int"))
 
 
+def resolve_request_ids(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The id each request is traced by: the one its caller sent, else one derived from its row."""
+    use_utc(spark)
+    p = read_table(spark, table_dir, "payloads").select("payload_id", "received_at", "request_id")
+    sent = F.coalesce(F.col("request_id") != "", F.lit(False)).alias("sent")
+    return p.select("payload_id", request_key("request_id", "payload_id", "received_at").alias("request_id"), sent)
+
+
 def request_candles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Input candles in long form, paired with their timestamps by position."""
     _, items = validated(spark, table_dir)

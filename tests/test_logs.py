@@ -171,7 +171,7 @@ def test_exact_quantiles_with_a_busy_group(spark):
     busy = np.round(rng.lognormal(0, 1, 5000), 2).tolist()
     rows = [("busy", float(x)) for x in busy] + [("tiny", 1.0), ("tiny", 3.0)]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r.g: r for r in traffic.exact_group_quantiles(df, ["g"], "x", [0.0, 0.5, 0.95, 0.99, 1.0], accuracy=50).collect()}
+    got = {r.g: r for r in traffic.exact_group_quantiles(df, ["g"], "x", [0.0, 0.5, 0.95, 0.99, 1.0]).collect()}
     for name, values in (("busy", busy), ("tiny", [1.0, 3.0])):
         v = np.sort(np.array(values))
         for i, q in enumerate([0.0, 0.5, 0.95, 0.99, 1.0]):
