@@ -6,10 +6,10 @@ entries sorted by key, and rebuilds the map from it on output.
 
 Evaluation happens on a fixed grid (every 30 s from 2026-03-02T00:00Z) as a
 metrics server's rule evaluation would.  Looking up "the latest sample within
-five minutes before each grid time" is an as-of join; here every sample is
-instead copied to the at most ten grid times it can answer, and the latest
-copy per ``(series, grid time)`` wins in an ordinary partial-then-final
-aggregate.  Nothing is partitioned by series alone.
+five minutes before each grid time" is an as-of join; here each sample learns
+when the next one of its series comes and answers the grid times until then.
+Series are cut into time chunks that carry copies of their neighbours' edge
+samples, so nothing is partitioned by series alone.
 """
 
 from __future__ import annotations
@@ -38,13 +38,6 @@ def label(name: str, labels: str = "labels") -> F.Column:
     return F.col(labels).getItem(name)
 
 
-def clean_samples(samples: DataFrame) -> DataFrame:
-    """Samples with a value that is a number, keyed by ``lk``; exact repeats merged."""
-    s = samples.where(~F.isnan("value") & F.col("value").isNotNull())
-    s = s.select("name", series_key().alias("lk"), "ts", "value")
-    return s.groupBy("name", "lk", "ts").agg(F.max("value").alias("value"))
-
-
 def numeric_samples(samples: DataFrame) -> DataFrame:
     """Samples with a value that is a number, keyed by ``lk``, with ``u`` the time in microseconds."""
     s = samples.where(~F.isnan("value") & F.col("value").isNotNull())

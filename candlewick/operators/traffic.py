@@ -360,7 +360,7 @@ def format_log_lines(log_with_fields: DataFrame) -> DataFrame:
     obj = F.struct(
         ts_text.alias("timestamp"),
         F.lit("INFO").alias("level"),
-        F.coalesce(F.col("logger"), F.lit("service.middleware")).alias("logger"),
+        F.col("logger"),
         F.lit(MIDDLEWARE_MESSAGE).alias("message"),
         F.col("request_id"),
         F.col("route").alias("path"),

@@ -42,12 +42,10 @@ class MetricFrames:
     values: DataFrame
 
     @staticmethod
-    def build(samples: DataFrame, materialize: bool = True) -> MetricFrames:
+    def build(samples: DataFrame) -> MetricFrames:
         rates = metrics.grid_rates(samples)
         values = metrics.value_at(samples, GAUGES)
-        if materialize:
-            rates, values = stage_table(rates, "rates"), stage_table(values, "values")
-        return MetricFrames(rates, values)
+        return MetricFrames(stage_table(rates, "rates"), stage_table(values, "values"))
 
     def rate(self, name: str, labels: list[str]) -> DataFrame:
         return metrics.with_labels(self.rates, name, labels)

@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.functions.columns import request_key
 from candlewick.operators import candles
 from candlewick.operators import requests as R
 from candlewick.plans import bars as bar_plans
 from candlewick.plans import logs as log_plans
 from candlewick.plans import requests as request_plans
+from candlewick.session import stage_table, use_utc
 from candlewick.sources import payloads as P
 from candlewick.sources.tables import merge_by_key, overwrite_partitions, read_table
-from candlewick.session import use_utc
 
 
 def _day(ts: str = "ts") -> F.Column:
@@ -49,10 +50,8 @@ def publish_requests(spark: SparkSession, table_dir: str, out_root: str) -> None
     quarantined bodies and drift answers; partitioned by the day the payload arrived."""
     payloads = request_plans._payloads(spark, table_dir)
     classified, items = P.validated_items(payloads)
-    from candlewick.functions.columns import request_key
-
     day = payloads.select("payload_id", _day("received_at").alias("day"), request_key("request_id", "payload_id", "body").alias("request_id"))
-    items = items.join(day, "payload_id")
+    items = stage_table(items.join(day, "payload_id"), "validated-items")
     acc = P.with_params(R.accepted(items))
     outputs = {
         "requests": acc.select("payload_id", "item", "day", "request_id", "series_id", *P.PARAM_ORDER),
@@ -75,10 +74,10 @@ def publish_request_log(spark: SparkSession, table_dir: str, out_root: str) -> N
 
 def publish_audit(spark: SparkSession, table_dir: str, out_root: str, environment: str = "prod") -> None:
     """The access audit by day, and its unauthorized requests in a review table."""
-    audit = log_plans.audit_access(spark, table_dir, environment).withColumn("day", _day()).persist()
+    audit = log_plans.audit_access(spark, table_dir, environment).withColumn("day", _day())
+    audit = stage_table(audit, "audit")
     overwrite_partitions(audit, f"{out_root}/access_audit", "day")
     overwrite_partitions(audit.where(F.col("outcome") == "unauthorized"), f"{out_root}/unauthorized_review", "day")
-    audit.unpersist()
 
 
 __all__ = [

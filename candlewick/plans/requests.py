@@ -180,7 +180,7 @@ def forecast_preview(spark: SparkSession, table_dir: str, n: int = 5) -> DataFra
 def attach_series(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per batch with accepted items: accepted item count, items with results, and whether they pair up."""
     _, items = validated(spark, table_dir)
-    acc = R.accepted(items.where(F.col("path") == P.BATCH_PATH))
+    acc = stage_table(R.accepted(items.where(F.col("path") == P.BATCH_PATH)), "batch-items")
     points = R.drift_points(R.drift_state(acc))
     per_item = points.groupBy("payload_id", "item").agg(F.count(F.lit(1)).alias("n_points"))
     j = acc.select("payload_id", "item", F.size("pts").alias("horizon")).join(per_item, ["payload_id", "item"], "left")
@@ -194,8 +194,9 @@ def attach_series(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def forecast_batch_equivalence(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each accepted batch item forecast inside its batch and again as a single request; they must agree."""
-    classified, items = P.validated_items(_payloads(spark, table_dir))
-    in_batch = R.drift_points(R.drift_state(R.accepted(items.where(F.col("path") == P.BATCH_PATH))))
+    classified, items = P.validated_items(_payloads(spark, table_dir).where(F.col("path") == P.BATCH_PATH))
+    accepted = stage_table(R.accepted(items), "batch-items")
+    in_batch = R.drift_points(R.drift_state(accepted))
     # Each batch item re-sent as its own single request with the same body;
     # the batch position is kept so that both answers can be paired.
     singles = classified.where(F.col("problem").isNull() & F.col("is_batch")).select(
@@ -207,8 +208,7 @@ def forecast_batch_equivalence(spark: SparkSession, table_dir: str) -> DataFrame
     ).where(F.col("m").isNotNull()).drop("body")
     alone_items = P.item_violations(P.typed_items(singles))
     alone = R.drift_points(R.drift_state(R.accepted(alone_items)))
-    accepted_keys = R.accepted(items.where(F.col("path") == P.BATCH_PATH)).select("payload_id", "item")
-    return _equivalence(in_batch, alone.join(accepted_keys, ["payload_id", "item"], "left_semi"))
+    return _equivalence(in_batch, alone.join(accepted.select("payload_id", "item"), ["payload_id", "item"], "left_semi"))
 
 
 def _equivalence(in_batch: DataFrame, alone: DataFrame) -> DataFrame:
