@@ -36,6 +36,9 @@ TOKENS = 4 ** len(CHANNELS)
 #: Paths of one item that a task draws together.
 PATHS_PER_PART = 64
 
+#: Kinds of rows of a fitted model: coarse tokens given the previous one, fine given the coarse, coarse overall.
+KINDS = ("transition", "fine", "prior")
+
 PATH_SCHEMA = "payload_id long, item int, path int, step int, s1 int, s2 int"
 
 
@@ -139,12 +142,13 @@ class LoadedModel(NamedTuple):
 
 def load_model(model: DataFrame) -> LoadedModel:
     """Pack the fitted counts (kind, prev, token, n) and send them to the workers."""
-    columns = {}
-    for kind in ("transition", "fine", "prior"):
-        table = model.filter(F.col("kind") == kind).select(F.coalesce("prev", F.lit(0)), "token", "n").toArrow()
-        columns[kind] = [c.to_numpy() for c in table.columns]
-    _, token, n = columns["prior"]
-    packed = TokenModel(Counts.pack(*columns["transition"]), Counts.pack(*columns["fine"]), (token, n))
+    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
+    table = model.select(order.alias("kind"), F.coalesce("prev", F.lit(0)).alias("prev"), "token", "n").toArrow()
+    kind, prev, token, n = (c.to_numpy() for c in table.columns)
+    coarse, fine, first = (kind == k + 1 for k in range(len(KINDS)))
+    packed = TokenModel(
+        Counts.pack(prev[coarse], token[coarse], n[coarse]), Counts.pack(prev[fine], token[fine], n[fine]), (token[first], n[first])
+    )
     return LoadedModel(uuid.uuid4().hex, model.sparkSession.sparkContext.broadcast(packed))
 
 
