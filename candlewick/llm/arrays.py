@@ -10,9 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from candlewick.session import portable_udfs
 
 #: Text bytes handled at once; a longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Texts in a block at most, so that a text number fits the bits that packed keys leave it.
 BLOCK_TEXTS = 4096
 
@@ -21,6 +24,16 @@ BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASES = (0xD1342543DE82EF95, 0xAF251AF3B0F025B5)
 
 
+def ready(spark: SparkSession) -> None:
+    """Prepare a session for functions over Arrow batches of text.
+
+    Long texts make large batches; a batch is held by Spark and by Python at
+    once, so it is kept to a few blocks.
+    """
+    portable_udfs()
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 * BLOCK_BYTES))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -32,7 +45,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """1, base, base², … modulo 2⁶⁴."""
     p = np.full(n, base, np.uint64)
     p[:1] = 1
-    return np.cumprod(p, dtype=np.uint64)
+    return np.cumprod(p, out=p)
 
 
 class Ranges:
@@ -41,7 +54,10 @@ class Ranges:
     def __init__(self, values: np.ndarray, base: int):
         n = len(values)
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(values * powers(base, n), out=self.sums[1:])
+        terms = powers(base, n)
+        terms *= values
+        np.cumsum(terms, out=self.sums[1:])
+        del terms
         self.shift = powers(pow(base, -1, 1 << 64), n + 1)
 
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -66,6 +82,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
+def byte_ranges(data: np.ndarray, lower: bool = False) -> Ranges:
+    """Hashes of any byte range; ``lower`` reads A to Z as a to z."""
+    code = np.arange(256, dtype=np.uint64)
+    if lower:
+        code[65:91] += np.uint64(32)
+    return Ranges(mix(code + np.uint64(BYTE_BASE))[data], BYTE_BASE)
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """Words (runs of anything but ASCII white space) of the texts at ``offsets``."""
     n = len(data)
@@ -76,12 +100,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     before[1:], after[:-1] = inside[:-1], inside[1:]
     start = np.flatnonzero(inside & (edge[:-1] | ~before))
     end = np.flatnonzero(inside & (edge[1:] | ~after)) + 1
-    code = np.arange(256, dtype=np.uint64)
-    if lower:
-        code[65:91] += np.uint64(32)
-    values = mix(code + np.uint64(BYTE_BASE))[data]
     text = np.searchsorted(offsets, start, side="right") - 1
-    return Words(text, start, end, Ranges(values, BYTE_BASE).hash(start, end))
+    return Words(text, start, end, byte_ranges(data, lower).hash(start, end))
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

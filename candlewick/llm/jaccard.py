@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm import arrays
 from candlewick.llm.components import connected_components
-from candlewick.session import portable_udfs, stage_table
+from candlewick.session import stage_table
 
 #: Bits of an n-gram hash; the rest of a 64-bit key holds the text's number in its block.
 GRAM_BITS = 52
@@ -292,7 +292,7 @@ def link_documents(
 
     ``component_id`` is the smallest id that links reach, the row's own included.
     """
-    portable_udfs()
+    arrays.ready(docs.sparkSession)
     limits = band_limits(num, den)
     texts = docs.select(F.coalesce(id_column, F.lit(LAST_ID)).alias("id"), F.col(text).alias("text"))
     vertices = stage_table(_vertices(texts, width), "shingle-sets")

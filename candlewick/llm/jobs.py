@@ -68,11 +68,12 @@ def find_benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     docs = read_table(spark, table_dir, "documents").select("doc_id", "text")
-    # The generator keeps Spark from encoding once more below the decoder.
-    encoded = docs.select("*", F.explode(F.array(pieces.encode_pieces(F.col("text")))).alias("piece_ids"))
-    decoded = encoded.withColumn("decoded", pieces.decode_pieces(F.col("piece_ids")))
+    decoded = pieces.decode_texts(pieces.encode_texts(docs), into="decoded")
     return decoded.select(
-        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")
+        "doc_id",
+        F.size("piece_ids").alias("n_pieces"),
+        "piece_ids",
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
     )
 
 

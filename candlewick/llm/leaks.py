@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.session import portable_udfs
+from candlewick.llm import arrays
 
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 64
@@ -98,15 +98,13 @@ class ItemIndex:
 
     def search(self, words: list[str]) -> list[tuple[int, float]]:
         """Every item whose score reaches the threshold, with its score."""
-        from candlewick.llm.arrays import expand
-
         known = np.array([self.terms[w] for w in self.terms.keys() & set(words)], np.int64)
         if not len(known):
             return []
         found = []
         for b in np.flatnonzero(self.largest[:, known].sum(axis=1) >= MIN_SCORE):
             starts, item, weight = self.blocks[b]
-            at = expand(starts[known], starts[known + 1] - starts[known])
+            at = arrays.expand(starts[known], starts[known + 1] - starts[known])
             scores = np.bincount(item[at], weight[at], BLOCK_ITEMS)
             found += [(int(i) + int(b) * BLOCK_ITEMS, float(scores[i])) for i in np.flatnonzero(scores >= MIN_SCORE)]
         return found
@@ -157,7 +155,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", into: str
 
     ``items`` has (item_id, question, answer).
     """
-    portable_udfs()
+    arrays.ready(docs.sparkSession)
     items = items.select("item_id", "question", "answer")
     parts = 1 + items.count() // ITEMS_PER_INDEX
     part = F.pmod(F.xxhash64("item_id", "question"), F.lit(parts))

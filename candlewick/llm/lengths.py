@@ -20,17 +20,16 @@ from pyspark.sql import functions as F
 
 from candlewick.llm import arrays
 from candlewick.llm.tokens import text_encoder
-from candlewick.session import portable_udfs
 
 
 def length_histogram(docs: DataFrame, text: str = "text", folder: str | None = None) -> DataFrame:
     """How many documents have each encoded length: (n_tokens, n_docs)."""
-    portable_udfs()
+    arrays.ready(docs.sparkSession)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(folder)
         for block in arrays.text_blocks(batches, "text"):
-            length, count = np.unique(encoder.lengths(block.column("text").to_pylist()), return_counts=True)
+            length, count = np.unique(encoder.lengths(block.column("text")), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(length), pa.array(count)], ["n_tokens", "n_docs"])
 
     counted = docs.select(F.col(text).alias("text")).mapInArrow(measure, "n_tokens bigint, n_docs bigint")

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm import arrays
-from candlewick.session import portable_udfs, stage_table
+from candlewick.session import stage_table
 
 WORD_SYMBOLS = 416
 ENDINGS = 96
@@ -249,7 +249,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
 
     The base score gives each token its count plus one as share of all counts.
     """
-    portable_udfs()
+    arrays.ready(docs.sparkSession)
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(id_column).alias("doc_id"),

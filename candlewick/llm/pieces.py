@@ -17,22 +17,27 @@ text back, except that the vocabulary's space mark is read as a space.
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from candlewick.llm import arrays
 from candlewick.llm.tokens import Remembering
-from candlewick.session import portable_udfs, worker_cache
+from candlewick.session import worker_cache
 
 MODEL_FILE = "piece_bpe_32k.model"
+#: Texts decoded at once.
+DECODED_ROWS = 1000
+#: Words in one suffix array at most.
+INDEXED_WORDS = 80_000
 SPACE_MARK = "▁"
 #: Never part of UTF-8 text, so no piece matches across it.
 BETWEEN = b"\xff"
-_SPACED_WORD = re.compile(r" *[^ ]+| +")
 
 
 class Vocabulary:
@@ -104,21 +109,29 @@ class SuffixArray:
 class PieceEncoder(Remembering):
     """Encodes and decodes texts with one SentencePiece BPE model."""
 
+    remembered = 300_000
+    before_text = b" "
+
     def __init__(self, folder: str | None = None, name: str = MODEL_FILE):
         super().__init__()
         self.vocabulary = Vocabulary(folder, name)
         self.first_keys, self.last_keys = self.vocabulary.keys(b"\x00"), self.vocabulary.keys(b"\xff")
 
-    def cut(self, text: str) -> list[str]:
-        """Words with the spaces before them; a text starts with a space of its own."""
-        text = text.replace(SPACE_MARK, " ")
-        if "  " in text or text[0] == " " or text[-1] == " ":
-            return _SPACED_WORD.findall(" " + text)
-        return text.split(" ")
+    def pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return super().pieces(pc.replace_substring(texts, SPACE_MARK, " "))
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where a run of spaces starts; no piece of the vocabulary has a space after other characters."""
+        space = data == 32
+        return space & ~np.append(False, space[:-1])[: len(data)]
 
-    def encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        words = [(p if p[:1] == " " else " " + p).encode() for p in pieces]
-        data = np.frombuffer(BETWEEN.join(words) + BETWEEN, np.uint8)
+    def encode_new(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [self._match(list(words)) for words in batched(pieces, INDEXED_WORDS)]
+        return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+
+    def _match(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their number for words that share one suffix array."""
+        data = np.frombuffer(BETWEEN.join(pieces) + BETWEEN, np.uint8)
         voc, suffixes = self.vocabulary, SuffixArray(data, self.vocabulary.depth)
         low, high = suffixes.search(self.first_keys), suffixes.search(self.last_keys)
 
@@ -143,8 +156,8 @@ class PieceEncoder(Remembering):
             symbol[at] = voc.ids[piece]
 
         merges = found[~voc.letters[found]]
-        alone = np.append(True, np.diff(voc.scores[merges]) != 0)
-        alone &= np.append(alone[1:], True)
+        scores = np.concatenate([[np.inf], voc.scores[merges], [-np.inf]])
+        alone = (np.diff(scores[:-1]) != 0) & (np.diff(scores[1:]) != 0)
         for p in merges[alone]:
             at = relax(suffixes.order[low[p] : high[p]], p)
             if len(at) > 1:
@@ -161,9 +174,9 @@ class PieceEncoder(Remembering):
         ids = np.repeat(symbol[begins], sizes)
         unknown = symbol[begins] < 0
         ids[ids < 0] = voc.byte_ids[data[arrays.expand(begins[unknown], sizes[unknown])]]
-        lengths = np.array(list(map(len, words))) + 1
+        lengths = np.array(list(map(len, pieces))) + 1
         word = np.searchsorted(np.cumsum(lengths), begins, side="right")
-        return ids.astype(np.uint32), np.bincount(word, sizes, len(words)).astype(np.int64)
+        return ids.astype(np.uint32), np.bincount(word, sizes, len(pieces)).astype(np.int64)
 
     @staticmethod
     def _join_ties(pieces, order, low, high, relax, join) -> None:
@@ -210,31 +223,42 @@ def piece_encoder(folder: str | None = None, name: str = MODEL_FILE) -> PieceEnc
     return made[folder, name]
 
 
-def encode_pieces(text: Column, folder: str | None = None, name: str = MODEL_FILE) -> Column:
-    """Piece ids of a text column as ``array<int>``."""
-    portable_udfs()
+def encode_texts(
+    docs: DataFrame, text: str = "text", into: str = "piece_ids", folder: str | None = None, model: str = MODEL_FILE
+) -> DataFrame:
+    """``docs`` with the piece ids of its texts as ``array<int>``."""
+    arrays.ready(docs.sparkSession)
+    docs = docs.drop(into)
+    schema = StructType([*docs.schema.fields, StructField(into, ArrayType(IntegerType()))])
 
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder, parts = piece_encoder(folder, name), []
-        batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        for block in arrays.text_blocks(iter([batch]), "text", 2 * arrays.BLOCK_BYTES):
-            column = block.column("text")
-            ids, counts = encoder.encode(column.to_pylist())
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = piece_encoder(folder, model)
+        for block in arrays.text_blocks(batches, text):
+            column = block.column(text)
+            ids, counts = encoder.encode(column)
             ends = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-            values = pa.array(ids.astype(np.int32))
-            parts.append(pa.ListArray.from_arrays(ends, values, mask=column.is_null()))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    return F.arrow_udf(encode, "array<int>")(text)
-
-
-def decode_pieces(ids: Column, folder: str | None = None, name: str = MODEL_FILE) -> Column:
-    """The texts of a column of piece ids."""
-    portable_udfs()
-
-    def decode(column: pa.Array) -> pa.Array:
-        counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        texts = piece_encoder(folder, name).decode(column.flatten().to_numpy(), counts)
-        return pa.compute.if_else(column.is_null(), None, texts).cast(pa.string())
-
-    return F.arrow_udf(decode, "string")(ids)
+            values = pa.array(ids.view(np.int32))
+            yield block.append_column(into, pa.ListArray.from_arrays(ends, values, mask=column.is_null()))
+
+    return docs.mapInArrow(encode, schema)
+
+
+def decode_texts(
+    docs: DataFrame, ids: str = "piece_ids", into: str = "text", folder: str | None = None, model: str = MODEL_FILE
+) -> DataFrame:
+    """``docs`` with the texts that its piece ids stand for."""
+    arrays.ready(docs.sparkSession)
+    docs = docs.drop(into)
+    schema = StructType([*docs.schema.fields, StructField(into, StringType())])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = piece_encoder(folder, model)
+        for batch in batches:
+            for first in range(0, len(batch), DECODED_ROWS):
+                block = batch.slice(first, DECODED_ROWS)
+                column = block.column(ids)
+                counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+                texts = decoder.decode(column.flatten().to_numpy(), counts)
+                yield block.append_column(into, pc.if_else(column.is_null(), None, texts).cast(pa.string()))
+
+    return docs.mapInArrow(decode, schema)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-LANES = 2048
+LANES = 4096
 #: Frequencies of a table add up to 2 to this power.
 SCALE_BITS = 20
 LOW = np.uint64(1 << 31)

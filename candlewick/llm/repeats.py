@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm import arrays
 from candlewick.llm.texts import WORD
-from candlewick.session import portable_udfs, stage_table
+from candlewick.session import stage_table
 
 WINDOW = 13
 #: Packed text of one bucket; it bounds the memory of a task.
@@ -42,7 +42,7 @@ SPREAD = 3
 ADDED = ("n_words", "n_removed", "kept_text")
 CUT_DDL = "struct<n_removed: bigint, kept_text: string>"
 #: Bytes of one block of input, the reach of the combining step.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 LAST_ID = np.iinfo(np.int64).max
 
 SPANS = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
@@ -148,7 +148,7 @@ def find_repeats(texts: DataFrame, window: int = WINDOW) -> DataFrame:
 
     ``texts`` has (id, key, text): id not null, key telling apart texts with one id.
     """
-    portable_udfs()
+    arrays.ready(texts.sparkSession)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + SPREAD * total // BUCKET_BYTES
 

@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 
 from candlewick.llm import arrays, rans
 from candlewick.llm.tokens import text_encoder
-from candlewick.session import portable_udfs
 
 END_ID = 0
 SHARD_BYTES = 32 << 20
 SEGMENT_IDS = 2 << 20
-BLOCK_IDS = 1 << 19
+BLOCK_IDS = 1 << 20
 
 BLOCK = pa.struct([("n_ids", pa.int32()), ("crc32", pa.int64()), ("states", pa.binary()), ("words", pa.binary())])
 SEGMENT = pa.schema(
@@ -103,7 +102,7 @@ def unpack_segment(row: dict) -> np.ndarray:
 
 def write_tokens(docs: DataFrame, path: str, id_column: str = "doc_id", text: str = "text", folder: str | None = None) -> None:
     """Encode all texts and write their ids under ``path`` in document order."""
-    portable_udfs()
+    arrays.ready(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +114,7 @@ def write_tokens(docs: DataFrame, path: str, id_column: str = "doc_id", text: st
             return pa.RecordBatch.from_pylist([row], schema=SEGMENT)
 
         for block in arrays.text_blocks(batches, "text"):
-            texts = block.column("text").to_pylist()
-            found, counts = encoder.encode(texts)
+            found, counts = encoder.encode(block.column("text"))
             ids.append(np.insert(found, np.cumsum(counts), END_ID))
             lengths.append(counts + 1)
             doc_ids += block.column("doc_id").to_pylist()
@@ -159,7 +157,7 @@ def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def list_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of the files: its first id over all files, its length and checksum."""
-    portable_udfs()
+    arrays.ready(spark)
     segments = spark.read.parquet(path)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = segments.groupBy("shard").agg(F.sum("n_ids").alias("n"))

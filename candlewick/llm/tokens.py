@@ -9,27 +9,27 @@ once and remembered by the worker process.
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable
 from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
 
-from candlewick.llm.arrays import expand
+from candlewick.llm.arrays import byte_ranges, expand, text_bytes
 from candlewick.session import worker_cache
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Pieces that a worker remembers; later ones are encoded again in each block.
-REMEMBERED = 600_000
 
-#: Marks a piece that follows the one before it without a space.
-JOINED = "\x01"
-#: Each pattern starts with a plain set of characters, which the search skips to quickly.
-_JOINTS = re.compile(r"[.,\n](?:(?<=[^\W_][.,])|(?<=\S\n)(?=\S))")
-_OTHER_SPACE = re.compile("[\x01\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_JOINED_PIECE = rf" {JOINED}\g<0>"
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
+def _bytes(*values: int) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(values)] = True
+    return table
+
+
+_ASCII_SPACE = _bytes(*range(9, 14), *range(28, 33))
+_ASCII_LETTER = _bytes(*range(48, 58), *range(65, 91), *range(97, 123))
+#: First bytes of the characters among which the other white space is.
+_MAYBE_SPACE = _bytes(0xC2, 0xE1, 0xE2, 0xE3)
 
 def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in byte-level vocabularies.
@@ -45,7 +45,7 @@ def byte_letters() -> dict[int, str]:
 class _Numbers(dict):
     """Numbers keys in the order of their first use."""
 
-    def __missing__(self, key: str) -> int:
+    def __missing__(self, key: bytes) -> int:
         self[key] = number = len(self)
         return number
 
@@ -53,49 +53,67 @@ class _Numbers(dict):
 class Remembering:
     """Encodes texts piece by piece and remembers the ids of every piece.
 
-    Subclasses say how a text is cut into pieces whose ids do not depend on
-    their neighbours, and encode new pieces.
+    Subclasses say where a text may be cut into pieces whose ids do not depend
+    on their neighbours, and encode new pieces.  Equal pieces of a block are
+    found by hash, so Python handles each different piece once.
     """
 
+    #: Pieces that a worker remembers; later ones are encoded again in each block.
+    remembered = 1_000_000
+    #: Written before the first piece of every text.
+    before_text = b""
+
     def __init__(self) -> None:
         self.numbers = _Numbers()
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def cut(self, text: str) -> list[str]:
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether a piece may start at each byte, judged by the bytes around it."""
         raise NotImplementedError
 
-    def encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_new(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in a row, and how many each has."""
         raise NotImplementedError
 
     def _forget(self) -> None:
-        for key in list(islice(self.numbers, REMEMBERED, None)):
+        for key in list(islice(self.numbers, self.remembered, None)):
             del self.numbers[key]
-        self.ends = self.ends[: REMEMBERED + 1]
+        self.ends = self.ends[: self.remembered + 1]
         self.ids = self.ids[: self.ends[-1]]
 
-    def pieces(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Piece numbers of all texts in a row, and how many each text has."""
         self._forget()
-        number, found, counts = self.numbers.__getitem__, [], []
-        for text in texts:
-            cut = self.cut(text) if text else []
-            counts.append(len(cut))
-            found.extend(map(number, cut))
+        data, offsets = text_bytes(texts)
+        begins = self.cuts(data)
+        heads = offsets[:-1][np.diff(offsets) > 0]
+        begins[heads] = True
+        start = np.flatnonzero(begins)
+        end = np.append(start[1:], len(data))
+        kind = byte_ranges(data).hash(start, end)
+        if self.before_text:
+            kind[np.searchsorted(start, heads)] ^= np.uint64(1)
+        _, first, which = np.unique(kind, return_index=True, return_inverse=True)
+        raw, number, leads = data.tobytes(), self.numbers.__getitem__, set(heads.tolist()) if self.before_text else ()
+        keys = (
+            self.before_text + raw[a:b] if a in leads else raw[a:b]
+            for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)
+        )
+        found = np.fromiter(map(number, keys), np.int64, len(first))
         new = list(islice(self.numbers, len(self.ends) - 1, None))
         if new:
             ids, sizes = self.encode_new(new)
             self.ids = np.concatenate([self.ids, ids])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        return np.array(found, np.int64), np.array(counts, np.int64)
+        return found[which], np.diff(np.searchsorted(start, offsets))
 
-    def lengths(self, texts: Iterable[str | None]) -> np.ndarray:
+    def lengths(self, texts: pa.Array) -> np.ndarray:
         """Number of ids of each text."""
         pieces, counts = self.pieces(texts)
         return self._text_sizes(np.diff(self.ends)[pieces], counts)
 
-    def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
         pieces, counts = self.pieces(texts)
         sizes = np.diff(self.ends)[pieces]
@@ -108,11 +126,7 @@ class Remembering:
 
 
 class TextEncoder(Remembering):
-    """Encodes texts to arrays of token ids with one tokenizer file.
-
-    Pieces after a space are named without it, all others with ``JOINED`` or,
-    in texts with unusual white space, one more space before them.
-    """
+    """Encodes texts to arrays of token ids with one tokenizer file."""
 
     def __init__(self, folder: str | None = None, name: str = TOKENIZER_FILE):
         super().__init__()
@@ -124,25 +138,33 @@ class TextEncoder(Remembering):
         self.model, self.letters = self.tokenizer.model, byte_letters()
         self.line_break = self._library("\n")
 
-    def cut(self, text: str) -> list[str]:
-        if "  " in text or " \n" in text or "\n " in text or _OTHER_SPACE.search(text):
-            first, *rest = _BETWEEN_WORDS.split(text)
-            return [" " + first, *rest]
-        return (JOINED + _JOINTS.sub(_JOINED_PIECE, text)).split(" ")
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """A space or line break between two characters that are not white space, and a mark after a letter.
+
+        Characters that may be white space beyond ASCII start with one of a few
+        bytes; there, and after other letters than ASCII ones, nothing is cut.
+        """
+        wide = np.concatenate([np.full(3, 32, np.uint8), data, np.full(1, 32, np.uint8)])
+        lead = _MAYBE_SPACE[wide]
+        after = ~(_ASCII_SPACE[wide[4:]] | lead[4:])
+        last = wide[2:-2]
+        before = ~(_ASCII_SPACE[last] | ((last >= 0x80) & (lead[1:-3] | lead[:-4])))
+        here = wide[3:-1]
+        return ((here == 32) | (here == 10)) & before & after | ((here == 44) | (here == 46)) & _ASCII_LETTER[last]
 
     def _library(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _piece(self, key: str) -> list[int]:
-        text = key[1:] if key[:1] in (" ", JOINED) else " " + key
-        word, before = (text[1:], self.line_break) if text[:1] == "\n" else (text, [])
+    def _piece(self, piece: bytes) -> list[int]:
+        text = piece.decode()
+        word, before = (text[1:], self.line_break) if text[0] == "\n" else (text, [])
         if not word.removeprefix(" ").isalpha():
             return self._library(text)
         letters = word.encode().decode("latin-1").translate(self.letters)
         return before + [t.id for t in self.model.tokenize(letters)]
 
-    def encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [self._piece(key) for key in pieces]
+    def encode_new(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        found = [self._piece(p) for p in pieces]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), counts
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.jaccard import link_documents
 from candlewick.llm.leaks import find_leaks, split_items
-from candlewick.llm.pieces import encode_pieces
+from candlewick.llm.pieces import encode_texts
 from candlewick.llm.quality import clean_lines
 from candlewick.llm.repeats import remove_repeats
 from candlewick.session import stage_table
@@ -57,7 +57,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -
 
 def encode_text(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """The SentencePiece ids of every document."""
-    return docs.select("doc_id", "source", "lang", encode_pieces(F.col("text")).alias("piece_ids"))
+    return encode_texts(docs).select("doc_id", "source", "lang", "piece_ids")
 
 
 STAGES = [
