@@ -1,17 +1,22 @@
-"""A maximum-entropy language model with class-factored softmax, and its scores.
-
-Every text is a row of lower-cased words and one end.  Frequent words are
-symbols of their own; all others share a symbol with the words of like ending,
-within which a word has its share of the counts plus one, so no word has
-probability zero.  Symbols are clustered by what follows and precedes them.
-A text's next symbol is predicted in two steps, its cluster and then the symbol
-in it, from features of the clusters before it: the last one, the last but one
-(a skip feature) and, hashed, both together.
-
-These features see a history only as a pair of clusters.  So one count table,
-pairs of clusters against next symbols, holds all that training needs of every
-training text, and its size does not grow with the corpus.  Each step computes
-the gradient on parts of that table and updates the weights from their sum.
+"""A maximum-entropy language model over word n-grams with class-factored softmax, and its scores.
+
+Every text is a row of lower-cased words and one end.  Words seen at least
+``LEAST_COUNT`` times are symbols of their own; the others share a symbol with
+the words of like ending, within which a word has its share of the counts plus
+one, so no word has probability zero.
+
+Symbols stand at the leaves of a binary tree of nested classes: first clusters
+by what follows and precedes a word, then ever smaller classes down to the
+symbol.  A text's next symbol is predicted by one choice at each class on its
+way, from the words before it: the last one, the last but one (a skip feature),
+both together, and the clusters of both.  Each feature has a hashed weight at
+each class, on top of the class's overall odds.
+
+Tokens are dealt to groups by the last word before them, and each group fits
+and applies its own weights in one task.  So a word's weights are learnt from
+all its occurrences, the number of weights grows with the training tokens, and
+no task holds more than its group.  Words too frequent for one group are spread
+over several by text.
 
 Word counts are exact for every word: the most frequent ones are sent to the
 tasks, and the rest are joined.
@@ -34,15 +39,23 @@ from pyspark.sql import functions as F
 from candlewick.llm import arrays
 from candlewick.session import stage_table
 
-WORD_SYMBOLS = 416
+#: Frequent words that are clustered by their neighbours; the others follow their ending.
+PROFILED_WORDS = 416
 ENDINGS = 96
-SYMBOLS = WORD_SYMBOLS + ENDINGS
+PROFILES = PROFILED_WORDS + ENDINGS
 CLUSTERS = 32
-PAIR_FEATURES = 512
-#: Bias, last cluster, last but one, and the hashed pair.
-FEATURES = 1 + 2 * CLUSTERS + PAIR_FEATURES
-STEPS = 30
-STEP_SIZE = 0.3
+#: Occurrences from which on a word is a symbol of its own.
+LEAST_COUNT = 3
+#: Tokens that one task fits weights to, and weights for each of them.
+GROUP_TOKENS = 2_000_000
+TOKEN_WEIGHTS = 4
+PASSES = 1
+#: Texts whose tokens are dealt to the groups at once.
+DEALT_TEXTS = 1024
+BATCH_TOKENS = 4096
+STEP_SIZE = 0.5
+#: Observations that each weight's start at zero counts for.
+PRIOR = 1.0
 #: Words whose counts are sent to the tasks; the others are joined.
 SENT_WORDS = 400_000
 END = np.uint64(0x5DEECE66D1234567)
@@ -66,10 +79,10 @@ class Tokens:
         owner = np.insert(words.text, after, np.arange(len(texts)))
         return cls(np.insert(words.hash, after, END), np.insert(ending, after, 0), owner)
 
-    def symbols(self, words: np.ndarray) -> np.ndarray:
-        """Symbol of each token; ``words`` holds the hashes of the frequent words in order."""
+    def symbols(self, words: np.ndarray, size: int) -> np.ndarray:
+        """Place of each token in ``words``, hashes in order, or ``size`` plus its ending."""
         at, known = lookup(words, self.hash)
-        return np.where(known, at, WORD_SYMBOLS + self.ending)
+        return np.where(known, at, size + self.ending)
 
     def before(self, values: np.ndarray, steps: int, start: int) -> np.ndarray:
         """The value ``steps`` tokens earlier in the same text, or ``start``."""
@@ -156,91 +169,171 @@ def cluster_symbols(following: np.ndarray) -> np.ndarray:
     return cluster
 
 
-def features(pair: np.ndarray) -> np.ndarray:
-    """Feature numbers of histories; ``pair`` is the last cluster times ``CLUSTERS`` plus the one before."""
-    last, before = pair // CLUSTERS, pair % CLUSTERS
-    hashed = (arrays.mix(pair.astype(np.uint64) + np.uint64(1)) % np.uint64(PAIR_FEATURES)).astype(np.int64)
-    return np.stack([np.zeros_like(pair), 1 + last, 1 + CLUSTERS + before, 1 + 2 * CLUSTERS + hashed], axis=1)
-
+@dataclass
+class Tree:
+    """Binary tree of classes.  Nodes below ``size`` are the symbols, the last one is the root."""
+
+    size: int
+    parent: np.ndarray
+    right: np.ndarray
+    #: Natural-log odds of the right side of each class, by its number less ``size``.
+    odds: np.ndarray
+    #: Classes of four levels have their weights side by side: hash of the uppermost, and place after it.
+    block: np.ndarray
+    place: np.ndarray
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    @classmethod
+    def of(cls, mass: np.ndarray, cluster: np.ndarray) -> Tree:
+        """Halve the symbols by ``mass``, those of a cluster side by side, until each is alone."""
+        size = len(mass)
+        order = np.lexsort((-mass, cluster))
+        total = np.concatenate([[0.0], np.cumsum(mass[order])])
+        parent, right, odds = np.zeros(2 * size - 1, np.int32), np.zeros(2 * size - 1, bool), np.zeros(size - 1)
+        low, high, node = np.array([0]), np.array([size]), np.array([2 * size - 2])
+        free = 2 * size - 2
+        block, place = np.zeros(size - 1, np.uint32), np.zeros(size - 1, np.uint32)
+        top, at, level = node, np.array([1]), 0
+        while len(node):
+            if level % 4 == 0:
+                top, at = node, np.ones(len(node), np.int64)
+            block[node - size] = arrays.mix(top.astype(np.uint64)) >> np.uint64(32)
+            place[node - size] = at
+            cut = np.searchsorted(total, (total[low] + total[high]) / 2)
+            cut -= total[cut] + total[cut - 1] > total[low] + total[high]
+            cut = np.clip(cut, low + 1, high - 1)
+            odds[node - size] = np.log((total[high] - total[cut]) / (total[cut] - total[low]))
+            above, side = np.concatenate([node, node]), np.repeat([False, True], len(node))
+            low, high = np.concatenate([low, cut]), np.concatenate([cut, high])
+            inner = high - low > 1
+            child = order[low].copy()
+            child[inner] = free - 1 - np.arange(inner.sum())
+            free -= int(inner.sum())
+            parent[child], right[child] = above, side
+            top, at = np.tile(top, 2)[inner], (2 * np.tile(at, 2) + side)[inner]
+            low, high, node, level = low[inner], high[inner], child[inner], level + 1
+        return cls(size, parent, right, odds.astype(np.float32), block, place)
+
+    def choices(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All choices on the way to some symbols: number of the symbol, class, and whether right is taken."""
+        owner, node, root = np.arange(len(symbol)), symbol, 2 * self.size - 2
+        found = []
+        while len(node):
+            above = self.parent.take(node)
+            found.append((owner, above - self.size, self.right.take(node)))
+            go = np.flatnonzero(above != root)
+            owner, node = owner.take(go), above.take(go)
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 @dataclass
 class Model:
-    """Weights by feature: one column per cluster, then one per symbol."""
+    """Hashed weights of (feature, class) pairs, and how much each has been learnt from."""
 
+    tree: Tree
     cluster: np.ndarray
     weights: np.ndarray
+    seen: np.ndarray
 
-    def predict(self, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Natural-log probabilities of clusters, and of symbols in their cluster."""
-        logits = self.weights[features(pair)].sum(axis=1)
-        inside = logits[:, CLUSTERS:].copy()
-        for c in range(CLUSTERS):
-            if (own := self.cluster == c).any():
-                inside[:, own] = log_softmax(inside[:, own])
-        used = np.isin(np.arange(CLUSTERS), self.cluster)
-        return log_softmax(np.where(used, logits[:, :CLUSTERS], -np.inf)), inside
-
-    def log_probabilities(self) -> np.ndarray:
-        """For every history, the natural-log probability of every symbol."""
-        outer, inside = self.predict(np.arange(CLUSTERS * CLUSTERS))
-        return outer[:, self.cluster] + inside
-
-    def gradient(self, pair: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Observed minus expected counts of every feature, over some histories."""
-        outer, inside = self.predict(pair)
-        member = np.eye(CLUSTERS)[self.cluster]
-        by_cluster = counts @ member
-        change = np.concatenate(
-            [
-                by_cluster - by_cluster.sum(axis=1, keepdims=True) * np.exp(outer),
-                counts - by_cluster[:, self.cluster] * np.exp(inside),
-            ],
-            axis=1,
-        )
-        out = np.zeros_like(self.weights)
-        for column in features(pair).T:
-            np.add.at(out, column, change)
-        return out
-
+    @classmethod
+    def empty(cls, tree: Tree, cluster: np.ndarray, tokens: int) -> Model:
+        size = 1 << max(20, int(TOKEN_WEIGHTS * tokens - 1).bit_length())
+        return cls(tree, cluster, np.zeros(size, np.float32), np.full(size, PRIOR, np.float32))
+
+    def features(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Hashes of the last word, the last but one, both, and the clusters of both."""
+        a, b = last.astype(np.uint64), before.astype(np.uint64)
+        near, far = self.cluster[last].astype(np.uint64), self.cluster[before].astype(np.uint64)
+        wide = np.uint64(32)
+        kinds = [a, b, (a + np.uint64(1)) << wide | b, near * np.uint64(CLUSTERS) + far]
+        return np.stack([arrays.mix(x + (np.uint64(k + 1) << np.uint64(60))) for k, x in enumerate(kinds)]).astype(np.uint32)
+
+    def _look(self, last: np.ndarray, before: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, ...]:
+        owner, node, right = self.tree.choices(symbol)
+        keys = self.features(last, before).take(owner, axis=1)
+        keys ^= self.tree.block.take(node)
+        keys *= np.uint32(0x9E3779B1)
+        keys >>= np.uint32(33 - len(self.weights).bit_length())
+        keys &= np.uint32(0xFFFFFFF0)
+        keys |= self.tree.place.take(node)
+        slot = keys.astype(np.int64)
+        return owner, right, slot, self.tree.odds.take(node) + self.weights.take(slot).sum(axis=0)
+
+    def learn(self, last: np.ndarray, before: np.ndarray, symbol: np.ndarray) -> None:
+        """Move each weight by its gradient, the less the more it has been learnt from."""
+        _, right, slot, logit = self._look(last, before, symbol)
+        error = (right - 1 / (1 + np.exp(-logit))).astype(np.float32)
+        slot, error = slot.ravel(), np.tile(error, len(slot))
+        np.add.at(self.seen, slot, error * error)
+        np.add.at(self.weights, slot, np.float32(STEP_SIZE) * error / self.seen.take(slot))
+
+    def log_probability(self, last: np.ndarray, before: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Natural-log probability of each symbol after the two before it."""
+        owner, right, _, logit = self._look(last, before, symbol)
+        against = np.where(right, -logit, logit)
+        surprise = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+        return -np.bincount(owner, surprise, len(symbol))
+
+
+#: Tokens of a group in a block of texts: steps of twice the row number plus held out, and three symbols.
+PACKED = ("steps", "last", "before", "symbol")
+
+
+def _deal(tokens: DataFrame, groups: int, spread: np.ndarray, start: int) -> DataFrame:
+    """Tokens with the two symbols before them, packed by group.
+
+    ``tokens`` has (row, held_out, symbols); ``spread`` is the number of groups each last word takes.
+    """
 
-def train(table: DataFrame, cluster: np.ndarray) -> Model:
-    """Fit the weights to ``table`` (cell, n), ``cell`` being history times ``SYMBOLS`` plus symbol."""
-    model = Model(cluster, np.zeros((FEATURES, CLUSTERS + SYMBOLS)))
-    history = (F.col("cell") / SYMBOLS).cast("bigint")
-    rows = stage_table(
-        table.select(history.alias("history"), (F.col("cell") % SYMBOLS).alias("symbol"), "n")
-        .groupBy("history")
-        .agg(F.collect_list("symbol").alias("symbols"), F.collect_list("n").alias("counts")),
-        "histories",
-    )
-    total = rows.agg(F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, x: a + x))).first()[0] or 1
-    squares = np.full(model.weights.shape, 1e-12)
-    for _ in range(STEPS):
-
-        def gradient(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            part = np.zeros_like(model.weights)
-            for batch in batches:
-                counts = np.zeros((len(batch), SYMBOLS))
-                owner = np.repeat(np.arange(len(batch)), batch["symbols"].value_lengths().to_numpy())
-                counts[owner, batch["symbols"].flatten().to_numpy()] = batch["counts"].flatten().to_numpy()
-                part += model.gradient(batch["history"].to_numpy(), counts)
-            yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary())], ["part"])
-
-        parts = rows.mapInArrow(gradient, "part binary").toLocalIterator()
-        change = sum(np.frombuffer(p[0]).reshape(model.weights.shape) for p in parts) / total
-        squares += change * change
-        model.weights = model.weights + STEP_SIZE * change / np.sqrt(squares)
-    return model
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(k, DEALT_TEXTS) for batch in batches for k in range(0, len(batch), DEALT_TEXTS)):
+            symbol = block["symbols"].flatten().to_numpy()
+            text = np.repeat(np.arange(len(block)), block["symbols"].value_lengths().to_numpy())
+            last, before = (Tokens(symbol, symbol, text).before(symbol, k, start).astype(np.int32) for k in (1, 2))
+            row, held = block["row"].to_numpy(), block["held_out"].to_numpy(zero_copy_only=False)
+            part = arrays.mix(row.astype(np.uint64))[text] % spread[last].astype(np.uint64)
+            group = ((arrays.mix(last.astype(np.uint64) + np.uint64(1)) + part) % np.uint64(groups)).astype(np.int32)
+            order = np.argsort(group, kind="stable")
+            ends = np.searchsorted(group[order], np.arange(groups + 1))
+            filled = np.flatnonzero(np.diff(ends))
+            columns = [(2 * row + held)[text][order], last[order], before[order], symbol[order]]
+            pieces = [[x[ends[g] : ends[g + 1]] for g in filled] for x in columns]
+            pieces[0] = [np.diff(x, prepend=0) for x in pieces[0]]
+            packed = [pa.array([x.tobytes() for x in piece], pa.binary()) for piece in pieces]
+            first = pa.array(np.full(len(filled), row[0]))
+            yield pa.RecordBatch.from_arrays([pa.array(filled), first, *packed], ["group", "first", *PACKED])
+
+    fields = ", ".join(f"{name} binary" for name in PACKED)
+    return tokens.select("row", "held_out", "symbols").mapInArrow(deal, f"group bigint, first bigint, {fields}")
+
+
+def _fit_and_score(dealt: DataFrame, tree: Tree, cluster: np.ndarray) -> DataFrame:
+    """(row, model): log10 probability of the tokens of each row, summed over all groups."""
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by("first")
+        own = np.concatenate([np.cumsum(np.frombuffer(x.as_buffer(), np.int64)) for x in table["steps"]])
+        last, before, symbol = (
+            np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table[name]]) for name in PACKED[1:]
+        )
+        row, held = own // 2, own % 2 == 1
+        learnt = np.random.default_rng(0).permutation(np.flatnonzero(~held))
+        model = Model.empty(tree, cluster, len(learnt))
+        for _ in range(PASSES):
+            for k in range(0, len(learnt), BATCH_TOKENS):
+                at = learnt[k : k + BATCH_TOKENS]
+                model.learn(last[at], before[at], symbol[at])
+        parts = (slice(k, k + 4 * BATCH_TOKENS) for k in range(0, len(row), 4 * BATCH_TOKENS))
+        scores = np.concatenate([model.log_probability(last[p], before[p], symbol[p]) for p in parts])
+        rows, at = np.unique(row, return_inverse=True)
+        return pa.table({"row": rows, "model": np.bincount(at, scores) / np.log(10)})
+
+    fitted = dealt.groupBy("group").applyInArrow(fit, "row bigint, model double")
+    return fitted.groupBy("row").agg(F.sum("model").alias("model"))
 
 
 SCORED = (
-    "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double, "
-    "rare array<bigint>"
+    "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, share double, "
+    "rare array<bigint>, symbols array<int>"
 )
 
 
@@ -260,43 +353,44 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     counts = stage_table(count_words(learnt), "word-counts")
     n_all, n_types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     sent, sent_counts = frequent(counts, SENT_WORDS)
-    top = np.sort(np.argsort(-sent_counts, kind="stable")[:WORD_SYMBOLS])
-    words = sent[top]
+    words = sent[np.sort(np.argsort(-sent_counts, kind="stable")[:PROFILED_WORDS])]
 
     def neighbours(tokens: Tokens) -> np.ndarray:
-        symbol = tokens.symbols(words)
-        last = tokens.before(symbol, 1, symbol_of_end)
-        return np.bincount(last * SYMBOLS + symbol, minlength=SYMBOLS * SYMBOLS)
+        profile = tokens.symbols(words, PROFILED_WORDS)
+        last = tokens.before(profile, 1, profile_of_end)
+        return np.bincount(last * PROFILES + profile, minlength=PROFILES * PROFILES)
 
     at, known = lookup(words, np.array([END]))
-    symbol_of_end = int(at[0]) if known[0] else WORD_SYMBOLS
-    following = _dense(_count(learnt, neighbours, "cell"), SYMBOLS * SYMBOLS).reshape(SYMBOLS, SYMBOLS)
-    cluster = cluster_symbols(following)
-    start = int(cluster[symbol_of_end])
-
-    def histories(tokens: Tokens, symbol: np.ndarray) -> np.ndarray:
-        own = cluster[symbol]
-        return tokens.before(own, 1, start) * CLUSTERS + tokens.before(own, 2, start)
-
-    def cells(tokens: Tokens) -> np.ndarray:
-        symbol = tokens.symbols(words)
-        return np.bincount(histories(tokens, symbol) * SYMBOLS + symbol, minlength=CLUSTERS**2 * SYMBOLS)
-
-    log_p = train(_count(learnt, cells, "cell"), cluster).log_probabilities() / np.log(10)
-    others = counts.filter(~F.col("token").isin([int(w) for w in words.view(np.int64)]))
+    profile_of_end = int(at[0]) if known[0] else PROFILED_WORDS
+    following = _dense(_count(learnt, neighbours, "cell"), PROFILES * PROFILES).reshape(PROFILES, PROFILES)
+    profile_cluster = cluster_symbols(following)
+
+    own = counts.filter(F.col("n") >= LEAST_COUNT).select("token", "ending", "n").toArrow()
+    order = np.argsort(own["token"].to_numpy().view(np.uint64))
+    known_words = own["token"].to_numpy().view(np.uint64)[order]
+    size = len(known_words)
+    others = counts.filter(F.col("n") < LEAST_COUNT)
     mass = _dense(others.groupBy("ending").agg(F.sum(F.col("n") + 1).alias("n")), ENDINGS) + 1
+    at, profiled = lookup(words, known_words)
+    profile = np.where(profiled, at, PROFILED_WORDS + own["ending"].to_numpy()[order])
+    cluster = profile_cluster[np.concatenate([profile, PROFILED_WORDS + np.arange(ENDINGS)])].astype(np.int32)
+    symbol_mass = np.concatenate([own["n"].to_numpy()[order] + 1.0, mass])
+    tree = Tree.of(symbol_mass, cluster)
+    at, found_end = lookup(known_words, np.array([END]))
+    start = int(at[0]) if found_end[0] else size
+    groups = 1 + n_all // GROUP_TOKENS
+    spread = np.minimum(groups, 1 + symbol_mass * 4 // GROUP_TOKENS).astype(np.int32)
     log_mass, log_counts = np.log10(mass), np.log10(sent_counts + 1.0)
     log_all = float(np.log10(n_all + n_types + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.text_blocks(batches, "text"):
             tokens = Tokens.of(block.column("text"))
-            symbol = tokens.symbols(words)
+            symbol = tokens.symbols(known_words, size)
             at, found = lookup(sent, tokens.hash)
             log_count = np.where(found, log_counts[at] if len(sent) else 0.0, 0.0)
-            shared = symbol >= WORD_SYMBOLS
-            model = log_p[histories(tokens, symbol), symbol]
-            model = model + np.where(shared, log_count - log_mass[tokens.ending], 0.0)
+            shared = symbol >= size
+            share = np.where(shared, log_count - log_mass[tokens.ending], 0.0)
             rows = len(block)
             n = np.bincount(tokens.text, minlength=rows)
             rare = ~found
@@ -308,25 +402,34 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
                 "n_tokens": pa.array(n),
                 "n_known": pa.array(np.bincount(tokens.text[found], minlength=rows)),
                 "base": pa.array(np.bincount(tokens.text, log_count, rows) - n * log_all),
-                "score": pa.array(np.bincount(tokens.text, model, rows)),
+                "share": pa.array(np.bincount(tokens.text, share, rows)),
                 "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens.hash[rare].view(np.int64))),
+                "symbols": pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], np.cumsum(n)]).astype(np.int32)), pa.array(symbol.astype(np.int32))
+                ),
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     scored = stage_table(texts.mapInArrow(score, SCORED), "scores")
+    fitted = _fit_and_score(_deal(scored, groups, spread, start), tree, cluster)
+    log_count = F.log10(F.coalesce("n", F.lit(0)) + 1)
+    shared = F.coalesce("n", F.lit(0)) < LEAST_COUNT
     rare = (
         scored.select("row", F.explode("rare").alias("token"))
         .join(counts.select("token", "n"), "token", "left")
         .groupBy("row")
-        .agg(F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("log_counts"))
+        .agg(
+            F.count("n").alias("known"),
+            F.sum(log_count).alias("log_counts"),
+            F.sum(F.when(shared, log_count).otherwise(0.0)).alias("log_shares"),
+        )
     )
-    more = F.coalesce("log_counts", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    return scored.drop("rare", "symbols").join(fitted, "row").join(rare, "row", "left").select(
         F.col("doc_id").alias(id_column),
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(n_all).cast("bigint").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        (F.col("base") + F.coalesce("log_counts", F.lit(0.0))).alias("base_score"),
+        (F.col("model") + F.col("share") + F.coalesce("log_shares", F.lit(0.0))).alias("score"),
     )

@@ -173,9 +173,32 @@ def test_rare_words_are_counted_by_a_join(spark, monkeypatch):
 
 def test_model_is_a_distribution():
     draw = np.random.default_rng(1)
-    cluster = draw.integers(0, maxent.CLUSTERS - 3, maxent.SYMBOLS)
-    model = maxent.Model(cluster, draw.normal(size=(maxent.FEATURES, maxent.CLUSTERS + maxent.SYMBOLS)))
-    assert np.allclose(np.exp(model.log_probabilities()).sum(axis=1), 1)
+    n = 300
+    cluster = draw.integers(0, maxent.CLUSTERS - 3, n)
+    tree = maxent.Tree.of(draw.pareto(1, n) + 1, cluster)
+    model = maxent.Model.empty(tree, cluster, n)
+    model.weights[:] = draw.normal(size=len(model.weights))
+    for last, before in draw.integers(0, n, (20, 2)):
+        log_p = model.log_probability(np.full(n, last), np.full(n, before), np.arange(n))
+        assert np.isclose(np.exp(log_p).sum(), 1)
+
+
+@pytest.mark.parametrize("distance", [1, 2])
+@pytest.mark.parametrize("group_tokens", [2_000_000, 9_000])
+def test_each_word_tells_the_next(spark, monkeypatch, distance, group_tokens):
+    """Every word has one follower, at some distance; all words are alike in ending and frequency."""
+    monkeypatch.setattr(maxent, "GROUP_TOKENS", group_tokens)
+    draw = random.Random(6)
+    follower = draw.sample(range(1000), 1000)
+    rows = []
+    for i in range(1500):
+        words = [draw.randrange(1000) for _ in range(distance)]
+        while len(words) < 40:
+            words.append(follower[words[-distance]])
+        rows.append((i, " ".join(f"{w}word" for w in words)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    held = [r for r in maxent.score_texts(table, F.col("doc_id") % 5 == 0).collect() if r.held_out]
+    assert sum(r.score - r.base_score for r in held) > 1.0 * sum(r.n_tokens for r in held)
 
 
 def test_nothing_to_learn_from(spark):
