@@ -124,10 +124,10 @@ class ItemIndex:
         places.sort()
         last = 0
         for n, (first, _) in enumerate(places):
-            while last < len(places) and places[last][0] < first + 2 * size:
-                last += 1
             if n and last == len(places) and best:
                 break
+            while last < len(places) and places[last][0] < first + 2 * size:
+                last += 1
             held = {run for _, run in places[n:last]}
             q = len(question & held) / len(question) if question else 1.0
             a = len(answer & held) / len(answer) if answer else 1.0

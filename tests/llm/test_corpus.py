@@ -121,6 +121,16 @@ def test_leaks_are_found_and_near_misses_left(spark):
     assert leaks.find_leaks(found.drop("leaks"), items.limit(0)).filter(F.size("leaks") > 0).count() == 0
 
 
+def test_best_passage_is_found_behind_a_stray_run():
+    question, answer = ITEM[:24], ITEM[24:]
+    index = leaks.ItemIndex([(1, " ".join(question), " ".join(answer))])
+    partial = question + answer[:4]
+    far = [f"x{k}" for k in range(100)]
+    stray = ITEM[:3] + [f"y{k}" for k in range(20)]
+    assert index.verify(partial + far, 0) == (1.0, 0.5)
+    assert index.verify(partial + far + stray + ITEM, 0) == (1.0, 1.0)
+
+
 def test_blocks_and_several_indexes_lose_no_item(spark, monkeypatch):
     monkeypatch.setattr(leaks, "ITEMS_PER_INDEX", 90)
     items = [(i, " ".join(f"q{i}n{k}" for k in range(9)) + " the of", f"a{i} b{i} c{i}") for i in range(200)]
