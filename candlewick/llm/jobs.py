@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import jaccard, leaks, lengths, maxent, pieces, quality, repeats, shards, token_files, warc
+from candlewick.llm import jaccard, leaks, lengths, maxent, pieces, quality, repeats, search, shards, token_files, warc
 from candlewick.llm.texts import words
 from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
@@ -81,3 +81,9 @@ def score_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Language-model and word-count scores of every document, one in seven of them held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return maxent.score_texts(read_table(spark, table_dir, "documents"), held_out)
+
+
+def rank_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark item."""
+    docs = read_table(spark, table_dir, "documents").select("doc_id", "text")
+    return search.search_texts(docs, read_table(spark, table_dir, "benchmark"))
