@@ -229,13 +229,20 @@ class PageModel:
             self.potentials = self.potentials + STEP_SIZE * pair_slope / np.sqrt(pair_pace)
 
 
+def sample_pages(pages: DataFrame, most: int) -> DataFrame:
+    """At most so many different pages, those with the lowest hashes; only hashes are ordered."""
+    known = pages.select("html").filter(F.col("html").isNotNull())
+    lowest = known.select(F.xxhash64("html").alias("hash")).distinct().orderBy("hash").limit(most)
+    last = lowest.agg(F.max("hash")).first()[0]
+    return known.filter(F.xxhash64("html") <= F.lit(last)).distinct()
+
+
 def train_model(labelled: DataFrame, html: str = "html") -> PageModel:
-    """A model from pages whose main text is marked; of more than ``LABELLED_PAGES``, those with the lowest hashes."""
-    pages = labelled.select(F.col(html).alias("html")).filter(F.col("html").isNotNull())
-    sample = pages.orderBy(F.xxhash64("html"), "html").limit(LABELLED_PAGES).toArrow()["html"].to_pylist()
+    """A model from pages whose main text is marked, ``LABELLED_PAGES`` of them at most."""
+    sample = sample_pages(labelled.select(F.col(html).alias("html")), LABELLED_PAGES).toArrow()["html"].to_pylist()
     model = PageModel()
     if sample:
-        model.learn(Forest([read_page(page) for page in sample]))
+        model.learn(Forest([read_page(page) for page in sorted(sample)]))
     return model
 
 
