@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+
+import datetime
 import math
 
 import numpy as np
@@ -179,3 +181,48 @@ def test_each_user_model_gives_its_own_answer(spark):
     for value in (1.0, 2.0, 3.0):
         out = user_model.run_user_model(_items(spark), lambda value=value: Constant(value)).collect()
         assert {r.close for r in out} == {value}
+
+
+def _series(spark, n: int):
+    """Made-up items: prices that tell the item, and two lengths of context."""
+    rows = []
+    for i in range(n):
+        candles = [(float(i), float(i), float(i), float(i), None, 1.0)] * (2 + i % 2)
+        rows.append((i, i % 3, candles, [datetime.datetime(2026, 3, 2, 0, k) for k in range(3)], 3, 1.0, 0, 0.9, 1))
+    candle = "array<struct<open:double,high:double,low:double,close:double,volume:double,amount:double>>"
+    schema = f"payload_id long, item int, candles {candle}, pts array<timestamp>, pred_len int, temperature double, top_k int, top_p double, sample_count int"
+    return spark.createDataFrame(rows, schema).coalesce(1)
+
+
+def test_one_call_answers_many_series(spark):
+    from candlewick.operators import user_model
+
+    class CountsSeries:
+        """Gives the number of series in its call, and each series' own price."""
+
+        def predict_many(self, contexts, futures, params):
+            found = np.full((*futures.shape, len(CHANNELS)), float(len(contexts)))
+            found[:, :, 3] = contexts[:, -1, 3, None]
+            return found
+
+    out = user_model.run_user_model(_series(spark, 400), CountsSeries).collect()
+    assert len(out) == 1200 and {r.status for r in out} == {"ok"}
+    assert all(r.close == r.payload_id and r.item == r.payload_id % 3 for r in out)
+    assert max(r.open for r in out) > 5
+    assert {(r.step, r.ts.minute) for r in out} == {(1, 0), (2, 1), (3, 2)}
+
+
+def test_failed_call_is_repeated_for_each_series(spark):
+    from candlewick.operators import user_model
+
+    class FailsForSeven:
+        def predict_many(self, contexts, futures, params):
+            if (contexts[:, -1, 3] == 7).any():
+                raise ValueError("made-up failure for one series")
+            if (contexts[:, -1, 3] == 9).any():
+                return np.ones((1, 1, 1))
+            return np.ones((*futures.shape, len(CHANNELS)))
+
+    out = user_model.run_user_model(_series(spark, 40), FailsForSeven).collect()
+    assert {r.payload_id for r in out if r.status == "error"} == {7, 9}
+    assert sum(r.status == "ok" for r in out) == 38 * 3
