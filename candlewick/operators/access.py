@@ -67,14 +67,19 @@ def latest_setting(allowlist: DataFrame, environment: str = "prod") -> tuple[lis
     return list(row["names"]), bool(row["security_enabled"])
 
 
-def audit_access(named_log: DataFrame, names: list[str], enabled: bool) -> DataFrame:
-    outcome = (
+def access_outcome(names: list[str], enabled: bool) -> F.Column:
+    """Whether a request with ``route`` and ``client_name`` is exempt, authorized or unauthorized."""
+    return (
         F.when(F.lit(not enabled) | F.col("route").isin(EXEMPT_PATHS), F.lit("exempt"))
         .when(F.col("client_name").isin(names) if names else F.lit(False), F.lit("authorized"))
         .otherwise(F.lit("unauthorized"))
     )
+
+
+def audit_access(named_log: DataFrame, names: list[str], enabled: bool) -> DataFrame:
     shown = F.when((F.col("outcome") == "unauthorized") & F.col("client_name").isNull(), F.lit("unknown")).otherwise(F.col("client_name"))
-    return named_log.withColumn("outcome", outcome).select("container", "request_id", "ts", shown.alias("client_name"), "outcome")
+    audited = named_log.withColumn("outcome", access_outcome(names, enabled))
+    return audited.select("container", "request_id", "ts", shown.alias("client_name"), "outcome")
 
 
 def security_counts(audit: DataFrame) -> DataFrame:

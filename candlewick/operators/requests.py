@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.forecast import DEFAULT_CONTEXT, DRIFT_MODEL
+from candlewick.functions.columns import MICROS
+from candlewick.operators.forecast import DEFAULT_CONTEXT, DRIFT_MODEL, series_interval
 from candlewick.sources import payloads as P
 
 CANDLE_FIELDS = ["open", "high", "low", "close", "volume", "amount"]
+#: Newest candles of a series that a request made from it holds.
+SENT_CANDLES = 400
 
 
 def with_status(items: DataFrame) -> DataFrame:
@@ -126,6 +129,7 @@ def drift_state(items: DataFrame, context: int = DEFAULT_CONTEXT) -> DataFrame:
         "item",
         "series_id",
         "pts",
+        F.try_element_at("ts", F.lit(-1)).alias("last_ts"),
         n.alias("n"),
         last.alias("last"),
         F.when(n > 1, (last.getField("close") - first_close) / (n - 1)).otherwise(F.lit(0.0)).alias("slope"),
@@ -187,3 +191,52 @@ def error_json(errors: DataFrame, received: DataFrame) -> DataFrame:
     details = F.struct(F.col("field"), F.col("index"), F.lit(None).cast("string").alias("value"), F.col("constraint"))
     doc = F.struct("error", "message", details.alias("details"), "request_id", F.col("received_at").alias("timestamp"))
     return j.select("payload_id", "item", F.to_json(doc).alias("json"))
+
+
+def refusals(refused: DataFrame, errors: DataFrame) -> DataFrame:
+    """One error record per refused payload: why access or the parameters were refused, else its first broken rule.
+
+    ``refused`` has (payload_id, request_id, status_code, received_at, day);
+    ``errors`` comes from :func:`request_errors`.
+    """
+    first = errors.groupBy("payload_id").agg(F.min_by(F.struct("error", "message", "field", "constraint"), "item").alias("e"))
+    code = F.col("status_code")
+    reason = {403: ("forbidden", "client is not on the allowlist"), 500: ("internal_error", "items of a batch must share all parameters")}
+    error, message = F.col("e.error"), F.col("e.message")
+    for status, (name, text) in reason.items():
+        error, message = F.when(code == status, name).otherwise(error), F.when(code == status, text).otherwise(message)
+    broken = F.when(code == 422, F.struct("e.field", "e.constraint"))
+    doc = F.struct(error.alias("error"), message.alias("message"), broken.alias("details"), "request_id", F.col("received_at").alias("timestamp"))
+    return refused.join(first, "payload_id", "left").select("payload_id", "request_id", "status_code", F.to_json(doc).alias("json"), "day")
+
+
+def _iso(ts: Column) -> Column:
+    """A time as ISO 8601 text in UTC, down to the microsecond."""
+    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
+def request_bodies(context: DataFrame, steps: int = P.DEFAULT_PARAMS["pred_len"]) -> DataFrame:
+    """One forecast request per series, as the JSON text of a single-series body.
+
+    ``context`` has the candles to send, a bounded number per series.  Doubles
+    are written with as many digits as it takes to read back the same number.
+    The future times follow the last candle at the series' own interval;
+    series without a known one are left out.
+    """
+    candle = F.struct("ts", F.struct(*CANDLE_FIELDS).alias("candle"))
+    series = context.groupBy("series_id").agg(F.sort_array(F.collect_list(candle)).alias("rows"))
+    series = series.withColumn("step_us", series_interval().cast("bigint") * F.lit(MICROS)).where(F.col("step_us").isNotNull())
+    times = F.col("rows.ts")
+    last = F.element_at(times, -1)
+    later = F.transform(F.sequence(F.lit(1), F.lit(steps)), lambda k: _iso(F.timestamp_micros(F.unix_micros(last) + k * F.col("step_us"))))
+    overrides = F.struct(*[F.lit(steps if name == "pred_len" else P.DEFAULT_PARAMS[name]).alias(name) for name in P.PARAM_ORDER])
+    body = F.struct(
+        "series_id",
+        F.col("rows.candle").alias("candles"),
+        F.transform(times, _iso).alias("timestamps"),
+        later.alias("prediction_timestamps"),
+        overrides.alias("overrides"),
+    )
+    return series.select(
+        "series_id", F.size("rows").alias("n_candles"), F.get(times, F.lit(0)).alias("first_ts"), last.alias("last_ts"), F.to_json(body).alias("body")
+    )

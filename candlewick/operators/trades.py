@@ -19,9 +19,9 @@ GRID_ORIGIN_MICROS = 1772409600 * MICROS
 CANDLE_COLUMNS = ["symbol", "bucket", "open", "high", "low", "close", "volume", "amount", "trades"]
 
 
-def clean_symbol(c: str = "symbol") -> F.Column:
+def clean_symbol(c: str | F.Column = "symbol") -> F.Column:
     """Trimmed of surrounding white space and upper-cased."""
-    return F.upper(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def first_copies(ticks: DataFrame) -> DataFrame:
@@ -43,6 +43,11 @@ def bucket_start(ts: str, minutes: int, origin_micros: int = GRID_ORIGIN_MICROS)
     return F.timestamp_micros(F.floor(offset / F.lit(step)).cast("long") * F.lit(step) + F.lit(origin_micros))
 
 
+def money(c: str) -> F.Column:
+    """An amount in cents; null when it has more than 16 digits before the point, as one absurd trade can make it."""
+    return F.round(F.col(c), 2).try_cast("decimal(18,2)")
+
+
 def candle_aggregates(price: str = "price", size: str = "size", order: tuple[str, str] = ("ts", "trade_id")) -> list[F.Column]:
     key = F.struct(*[F.col(c) for c in order])
     sz = F.coalesce(F.col(size), F.lit(0.0))
@@ -74,4 +79,4 @@ def to_candles(ticks: DataFrame, minutes: int = 1) -> DataFrame:
         "size",
     )
     out = trades.groupBy("symbol", "bucket").agg(*candle_aggregates())
-    return out.withColumn("amount", F.round(F.col("_amount"), 2).cast("decimal(18,2)")).select(*CANDLE_COLUMNS)
+    return out.withColumn("amount", money("_amount")).select(*CANDLE_COLUMNS)

@@ -17,6 +17,8 @@ from candlewick.functions.columns import MICROS
 
 MIDDLEWARE_MESSAGE = "request completed"
 HANDLER_WINDOW_S = 300
+#: The longest time a request is taken to have been in flight: a week.
+LONGEST_REQUEST_S = 7 * 86400.0
 PREDICT_PATHS = ["/v1/predict/single", "/v1/predict/batch"]
 
 # Histogram bucket upper bounds the service exports, in seconds or candles.
@@ -308,8 +310,9 @@ def rejection_counts(log: DataFrame) -> DataFrame:
 def request_concurrency(log: DataFrame) -> DataFrame:
     """Peak requests in flight per container and minute.
 
-    A request is in flight over ``[ts - latency, ts)``.  Each interval is cut
-    into the minutes it overlaps (a bounded number for bounded latencies) and
+    A request is in flight over ``[ts - latency, ts)``, for ``LONGEST_REQUEST_S``
+    at most, so that one absurd latency cannot fill the table.  Each interval is
+    cut into the minutes it overlaps and
     becomes a +1 and, if it ends inside that minute, a -1 event.  A running sum
     per ``(container, minute)`` with ends sorted before starts at the same
     instant gives the peak; no window ever spans more than one minute.
@@ -317,7 +320,7 @@ def request_concurrency(log: DataFrame) -> DataFrame:
     minute = 60 * MICROS
     iv = log.where(F.col("latency_s").isNotNull() & (F.col("latency_s") > 0) & F.col("ts").isNotNull()).select(
         "container",
-        (F.unix_micros("ts") - F.round(F.col("latency_s") * F.lit(MICROS)).cast("long")).alias("s"),
+        (F.unix_micros("ts") - F.round(F.least("latency_s", F.lit(LONGEST_REQUEST_S)) * F.lit(MICROS)).cast("long")).alias("s"),
         F.unix_micros("ts").alias("e"),
     )
     iv = iv.withColumn(
@@ -448,3 +451,12 @@ def exact_group_quantiles(df: DataFrame, by: list[str], value: str, qs: list[flo
         share, low, high = position - F.floor(position), F.col(f"_v{2 * i}"), F.col(f"_v{2 * i + 1}")
         out.append(F.when(share == 0, low).otherwise((F.lit(1.0) - share) * low + share * high).alias(f"q{i}"))
     return found.select(*by, "n", *out)
+
+
+def with_quantiles(df: DataFrame, by: list[str], value: str, quantiles: dict[str, float], counts: list[F.Column]) -> DataFrame:
+    """Aggregates ``counts`` and exact quantiles per group; null is a group like any other, and so is one without values."""
+    found = df.groupBy(*by).agg(*counts)
+    q = exact_group_quantiles(df, by, value, list(quantiles.values()))
+    same = [found[c].eqNullSafe(q[c]) for c in by]
+    columns = [q[f"q{i}"].alias(name) for i, name in enumerate(quantiles)]
+    return found.join(q, same, "left").select(*[found[c] for c in found.columns], *columns)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import alerts, metrics, traffic
+from candlewick.operators.asof import count_within
 from candlewick.plans import logs as log_plans
 from candlewick.plans.metrics import MEMORY_MATCH, REQUESTS, _samples
 from candlewick.session import stage_table, use_utc
@@ -149,24 +150,25 @@ def security_events(m: MetricFrames) -> DataFrame:
 @dataclass(frozen=True)
 class Rule:
     name: str
+    title: str
     severity: str
     hold_s: int
     condition: Callable[[MetricFrames], DataFrame]
 
 
-# The eleven shipped rules: name, severity, hold time in seconds, condition.
+# The eleven shipped rules: name, title in reports, severity, hold time in seconds, condition.
 RULES = [
-    Rule("service_down", "critical", 60, service_down),
-    Rule("high_error_rate", "critical", 120, high_error_rate),
-    Rule("model_not_loaded", "critical", 300, model_not_loaded),
-    Rule("high_latency", "warning", 300, high_latency),
-    Rule("high_timeout_rate", "warning", 180, high_timeout_rate),
-    Rule("high_memory", "warning", 300, high_memory),
-    Rule("high_concurrency", "warning", 300, high_concurrency),
-    Rule("excessive_rate_limiting", "warning", 300, excessive_rate_limiting),
-    Rule("slow_inference", "info", 600, slow_inference),
-    Rule("low_throughput", "info", 900, low_throughput),
-    Rule("security_events", "info", 300, security_events),
+    Rule("service_down", "ServiceDown", "critical", 60, service_down),
+    Rule("high_error_rate", "HighErrorRate", "critical", 120, high_error_rate),
+    Rule("model_not_loaded", "ModelNotLoaded", "critical", 300, model_not_loaded),
+    Rule("high_latency", "HighLatency", "warning", 300, high_latency),
+    Rule("high_timeout_rate", "HighTimeoutRate", "warning", 180, high_timeout_rate),
+    Rule("high_memory", "HighMemoryUsage", "warning", 300, high_memory),
+    Rule("high_concurrency", "HighConcurrency", "warning", 300, high_concurrency),
+    Rule("excessive_rate_limiting", "ExcessiveRateLimiting", "warning", 300, excessive_rate_limiting),
+    Rule("slow_inference", "SlowInference", "info", 600, slow_inference),
+    Rule("low_throughput", "LowThroughput", "info", 900, low_throughput),
+    Rule("security_events", "SecurityEvents", "info", 300, security_events),
 ]
 
 
@@ -194,6 +196,37 @@ def evaluate_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
     return states(holding(MetricFrames.build(_samples(spark, table_dir))))
 
 
+def incidents(found: DataFrame, troubles: DataFrame) -> DataFrame:
+    """Every alert that fired as one row, with the others firing meanwhile and the ``troubles`` (times ``ts``) since it began.
+
+    ``found`` has the rows of :func:`states`.  Overlapping alerts are counted
+    from their starts and ends, never pair by pair.
+    """
+    firing = F.when(F.col("state") == "firing", F.col("ts"))
+    runs = found.groupBy("rule", "severity", "series", "active_since").agg(F.min(firing).alias("fired_at"), F.max("ts").alias("last_ts"))
+    runs = stage_table(runs.where(F.col("fired_at").isNotNull()), "incidents")
+    events = troubles.select(F.lit("trouble").alias("kind"), F.unix_micros("ts").alias("u"))
+    for kind in ("fired_at", "last_ts"):
+        events = events.unionByName(runs.select(F.lit(kind).alias("kind"), F.unix_micros(kind).alias("u")))
+    counts = {
+        "n_alongside": [(1, "fired_at", "<= last_ts"), (-1, "last_ts", "< fired_at")],
+        "n_log_lines": [(1, "trouble", "<= last_ts"), (-1, "trouble", "< active_since")],
+    }
+    counted = count_within(runs, events, counts)
+    titles = F.create_map(*[F.lit(text) for rule in RULES for text in (rule.name, rule.title)])
+    return counted.select(
+        titles[F.col("rule")].alias("alert"), "series", "severity", "active_since", "fired_at", "last_ts",
+        (F.col("n_alongside") - 1).alias("n_alongside"), "n_log_lines",
+    )
+
+
+def alert_incidents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every alert that fired, with the alerts firing alongside and the warnings and errors logged meanwhile."""
+    lines = log_plans.parse_service_logs(spark, table_dir)
+    troubles = lines.where(F.col("level").isin("WARNING", "ERROR") & F.col("log_ts").isNotNull()).select(F.col("log_ts").alias("ts"))
+    return incidents(evaluate_alerts(spark, table_dir), troubles)
+
+
 # Rollback triggers of a deployment: condition, hold time in seconds.
 ROLLBACK_HOLD = {"error_rate": 120, "p95_latency": 300, "service_down": 60, "memory": 300}
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import candles, forecast, tokens
+from candlewick.operators import backtest, candles, forecast, tokens
+from candlewick.operators import requests as R
 from candlewick.session import use_utc
 from candlewick.sources.tables import read_table
 
@@ -124,6 +125,16 @@ def forecast_validity_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return forecast.validity_report(forecast_bars_drift(spark, table_dir))
 
 
+def backtest_forecasts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Error of the drift forecast, made from every candle of every clean series, beside repeating the last close."""
+    return backtest.backtest_drift(clean_bars(spark, table_dir))
+
+
+def build_forecast_requests(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every clean series as the body of a forecast request that the service accepts."""
+    return R.request_bodies(forecast.take_context(clean_bars(spark, table_dir), R.SENT_CANDLES))
+
+
 # DuckDB statements that state what the jobs above return, used to cross-check them.
 
 _PRICE_OK_SQL = "(coalesce(isfinite({c}) AND {c} > 0, false))"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.functions.columns import json_object
 from candlewick.operators import access, traffic
 from candlewick.session import use_utc
 from candlewick.sources import logs
@@ -31,7 +32,7 @@ def unparsed_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Lines that are not JSON objects, kept aside with their raw text."""
     use_utc(spark)
     raw = read_table(spark, table_dir, "service_logs")
-    return raw.where(F.from_json("line", "map<string,string>").isNull())
+    return raw.where(json_object("line").isNull())
 
 
 def request_outcome(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from candlewick.operators import requests as R
 from candlewick.plans import bars as bar_plans
 from candlewick.plans import logs as log_plans
 from candlewick.plans import requests as request_plans
+from candlewick.plans import service
 from candlewick.session import stage_table, use_utc
 from candlewick.sources import payloads as P
 from candlewick.sources.tables import merge_by_key, overwrite_partitions, read_table
@@ -65,6 +66,28 @@ def publish_requests(spark: SparkSession, table_dir: str, out_root: str) -> None
         overwrite_partitions(df, f"{out_root}/{name}", "day")
 
 
+def publish_answers(spark: SparkSession, table_dir: str, out_root: str) -> None:
+    """The responses of answered payloads and one error record, with its request id, per refused one, as JSON by day."""
+    answers, items = request_plans.answered_payloads(spark, table_dir)
+    received = read_table(spark, table_dir, "payloads").select("payload_id", "received_at", _day("received_at").alias("day"))
+    answers = stage_table(answers.join(received, "payload_id"), "answers")
+    good = answers.where(F.col("status_code") == 200).select("payload_id", "request_id", "day")
+    responses = R.response_json(R.drift_responses(R.drift_state(items.join(good.select("payload_id"), "payload_id", "left_semi"))))
+    overwrite_partitions(responses.join(good, "payload_id"), f"{out_root}/responses", "day")
+    refused = answers.where(F.col("status_code") != 200)
+    overwrite_partitions(R.refusals(refused, R.request_errors(items)), f"{out_root}/errors", "day")
+
+
+def publish_forecast_requests(spark: SparkSession, table_dir: str, out_root: str) -> None:
+    """Every clean series as a forecast request, one JSON body per line of text."""
+    bar_plans.build_forecast_requests(spark, table_dir).select("body").write.mode("overwrite").text(f"{out_root}/forecast_requests")
+
+
+def publish_request_load(spark: SparkSession, table_dir: str, out_root: str) -> None:
+    """Every timed request with the number of requests in flight beside it, by day."""
+    overwrite_partitions(service.requests_with_load(spark, table_dir).withColumn("day", _day()), f"{out_root}/request_load", "day")
+
+
 def publish_request_log(spark: SparkSession, table_dir: str, out_root: str) -> None:
     """The request log by day, and the lines that are not JSON objects in a side table."""
     overwrite_partitions(log_plans.build_request_log(spark, table_dir).withColumn("day", _day()), f"{out_root}/request_log", "day")
@@ -81,9 +104,12 @@ def publish_audit(spark: SparkSession, table_dir: str, out_root: str, environmen
 
 
 __all__ = [
+    "publish_answers",
     "publish_audit",
     "publish_bar_forecasts",
     "publish_bars",
+    "publish_forecast_requests",
+    "publish_request_load",
     "publish_request_log",
     "publish_requests",
     "publish_token_model",

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import request_key
+from candlewick.functions.columns import is_positive_finite, request_key
+from candlewick.operators import access, trades
 from candlewick.operators import requests as R
+from candlewick.operators.asof import latest_before
 from candlewick.session import stage_table, use_utc
 from candlewick.sources import payloads as P
 from candlewick.sources.tables import read_table
@@ -15,14 +17,16 @@ PAYLOAD_COLUMNS = ["payload_id", "received_at", "path", "request_id", "container
 
 
 def _payloads(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The raw payloads, dealt evenly over at least as many tasks as there are cores.
+    """The raw payloads in at least as many tasks as there are cores.
 
-    Bodies reach a megabyte and parsing them dominates these jobs, so rows are
-    dealt by count and not left to the sizes of the files.
+    Bodies reach a megabyte and parsing them dominates these jobs, so the rows
+    of a table too small to keep all cores busy are dealt anew.  A larger one
+    is parsed where it is read.
     """
     use_utc(spark)
     df = read_table(spark, table_dir, "payloads").select(*PAYLOAD_COLUMNS)
-    return df.repartition(max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism), "payload_id")
+    cores = spark.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, "payload_id")
 
 
 def validated(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +49,7 @@ def parse_single_requests(spark: SparkSession, table_dir: str) -> DataFrame:
         F.when(~F.col("candles_not_list"), F.size("candles")).cast("int").alias("n_candles"),
         F.when(~F.col("ts_not_list"), F.size("ts")).cast("int").alias("n_timestamps"),
         F.when(~F.col("pts_not_list"), F.size("pts")).cast("int").alias("n_horizon"),
-        F.col("has_overrides"),
+        (F.col("has_overrides") & ~F.col("ov_not_object")).alias("has_overrides"),
         F.get("ts", 0).alias("first_ts"),
         F.try_element_at("ts", F.lit(-1)).alias("last_ts"),
     ).withColumn("n_candles", F.when(F.col("n_candles") >= 0, F.col("n_candles"))).withColumn(
@@ -224,6 +228,87 @@ def _equivalence(in_batch: DataFrame, alone: DataFrame) -> DataFrame:
     ).select("payload_id", F.col("item").cast("int").alias("item"), "n_points", "max_abs_diff")
 
 
+def traceable_ids(payloads: DataFrame) -> DataFrame:
+    """An id for each payload without one, by ``payload_id``: the same in every run, and none that a caller sent.
+
+    An id is made from the row's own number.  Callers may have sent such ids
+    too; then as many dashes are added as it takes to differ from all of them.
+    """
+    made = r"^req-(-?\d+)(-*)$"
+    sent = payloads.select(F.regexp_extract("request_id", made, 1).alias("_row"), F.length(F.regexp_extract("request_id", made, 2)).alias("dashes"))
+    taken = sent.where(F.col("_row") != "").groupBy("_row").agg((F.max("dashes") + 1).alias("dashes"))
+    missing = payloads.where(F.col("request_id").isNull()).select("payload_id", F.col("payload_id").cast("string").alias("_row"))
+    dashes = F.repeat(F.lit("-"), F.coalesce("dashes", F.lit(0)))
+    return missing.join(taken, "_row", "left").select("payload_id", F.concat(F.lit("req-"), "_row", dashes).alias("made_id"))
+
+
+def answered_payloads(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Every payload with its id, client and status code, and the validated items behind them."""
+    received = _payloads(spark, table_dir)
+    items = stage_table(P.with_params(P.validated_items(received)[1]), "answered-items")
+    headers = received.select(
+        "payload_id", "request_id", F.col("received_at").alias("ts"), F.col("path").alias("route"), F.col("container").alias("client"),
+        F.col("client_ip").alias("client_host"),
+    )
+    named = access.client_name(headers, read_table(spark, table_dir, "hosts"))
+    names, enabled = access.latest_setting(read_table(spark, table_dir, "allowlist"), "prod")
+    params = F.struct(*P.PARAM_ORDER)
+    found = items.groupBy("payload_id").agg(
+        F.bool_or(F.size("violations") > 0).alias("_invalid"),
+        (F.min(params) != F.max(params)).alias("_mixed"),
+        F.count("item").cast("int").alias("_items"),
+        F.sum(F.size("pts")).cast("bigint").alias("_points"),
+    )
+    status = (
+        F.when(access.access_outcome(names, enabled) == "unauthorized", 403)
+        .when(F.col("_invalid"), 422)
+        .when(F.col("_mixed"), 500)
+        .otherwise(200)
+    )
+    rows = named.join(found, "payload_id").join(traceable_ids(received), "payload_id", "left").withColumn("status_code", status)
+    answered = F.col("status_code") == 200
+    return rows.select(
+        "payload_id",
+        F.coalesce("request_id", "made_id").alias("request_id"),
+        "client_name",
+        "status_code",
+        F.when(answered, F.col("_items")).otherwise(0).alias("n_series"),
+        F.when(answered, F.col("_points")).otherwise(0).alias("n_points"),
+    ), items
+
+
+def answer_payloads(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The answer to every received payload: who asked, the status code and the size of the response."""
+    return answered_payloads(spark, table_dir)[0]
+
+
+def score_request_forecasts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Error of every forecast given to a client against the prices traded afterwards, beside repeating the last close.
+
+    The actual price at a forecast time is that of the symbol's last trade
+    until then, if it was traded after the input ended.
+    """
+    ticks = read_table(spark, table_dir, "ticks").select("trade_id", "symbol", "ts", "price", "ingested_at")
+    traded = trades.first_copies(ticks).where(is_positive_finite("price"))
+    traded = stage_table(traded.select(trades.clean_symbol().alias("symbol"), "ts", "trade_id", "price"), "counted-trades")
+    newest = traded.agg(F.max("ts")).first()[0]
+    state = _drift_state(spark, table_dir)
+    parts = F.split("series_id", ":")
+    symbol = F.when(F.size(parts) == 3, trades.clean_symbol(F.get(parts, F.lit(1))))
+    points = state.select(
+        "payload_id", "item", symbol.alias("symbol"), "last_ts", F.col("last.close").alias("naive"), "slope", F.posexplode("pts").alias("_at", "ts")
+    ).withColumn("close", F.col("naive") + (F.col("_at") + 1) * F.col("slope"))
+    found = latest_before(points, traded, ["symbol"], order=["trade_id"])
+    scored = (F.col("latest.ts") > F.col("last_ts")) & (F.col("ts") <= F.lit(newest))
+    actual = F.when(scored, F.col("latest.price"))
+    return found.groupBy("payload_id", F.col("item").cast("int").alias("item")).agg(
+        F.count(F.lit(1)).cast("int").alias("n_points"),
+        F.count(actual).cast("int").alias("n_scored"),
+        F.avg(F.abs(F.col("close") - actual) / actual).alias("drift_error"),
+        F.avg(F.abs(F.col("naive") - actual) / actual).alias("naive_error"),
+    )
+
+
 def _token_inputs(spark: SparkSession, table_dir: str):
     """The broadcast token model fitted on the vendor candles, and the per-item rollout state."""
     from candlewick.operators import sampling

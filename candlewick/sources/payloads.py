@@ -52,6 +52,7 @@ RANK = {r: i + 1 for i, r in enumerate(RULES)}
 PRICES = ["open", "high", "low", "close"]
 QUANTITIES = ["volume", "amount"]
 
+NUMBER = r'^"?\s*([+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinity)))\s*"?$'
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}"
 LARGEST_INT = 2**31 - 1
 
@@ -62,9 +63,10 @@ def number(text: Column) -> Column:
     """A JSON number or numeric string as double; null when it is neither.
 
     Spark writes the NaN and Infinity tokens back as quoted text, so one
-    level of quotes is removed before casting.
+    level of quotes may stand around the number.  Its cast also takes suffixes
+    and hexadecimal digits, hence the pattern.
     """
-    return F.regexp_replace(text, r'^"(.*)"$', "$1").try_cast("double")
+    return F.regexp_extract(text, NUMBER, 1).try_cast("double")
 
 
 def instant(text: Column) -> Column:

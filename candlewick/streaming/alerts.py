@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.plans import alerting
-from candlewick.sources.tables import overwrite_partitions
-from candlewick.streaming.hours import add_rows, hour_of, touched_hours, trigger
+from candlewick.streaming.hours import add_rows, hour_of, read_hours, replace_hours, touched_hours, trigger
 
 SAMPLE_SCHEMA = "name string, labels map<string,string>, ts timestamp, value double"
 
@@ -33,7 +32,7 @@ def alert_batch(batch: DataFrame, batch_id: int, samples_path: str, holding_path
     around = sorted({h + k for h in changed for k in (-1, 0)})
     samples = batch.sparkSession.read.parquet(samples_path).where(F.col("hour").isin(around)).drop("hour", "batch")
     held = alerting.holding(alerting.MetricFrames.build(samples)).withColumn("hour", hour_of("ts"))
-    overwrite_partitions(held.where(F.col("hour").isin(changed)), holding_path, "hour")
+    replace_hours(held.where(F.col("hour").isin(changed)), holding_path, changed)
 
 
 def start_alerts(samples: DataFrame, samples_path: str, holding_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -43,4 +42,4 @@ def start_alerts(samples: DataFrame, samples_path: str, holding_path: str, check
 
 def alert_states(spark: SparkSession, holding_path: str) -> DataFrame:
     """Pending and firing states of everything received so far."""
-    return alerting.states(spark.read.parquet(holding_path).drop("hour"))
+    return alerting.states(read_hours(spark, holding_path).drop("hour"))

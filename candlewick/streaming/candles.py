@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.columns import is_positive_finite
-from candlewick.operators.trades import CANDLE_COLUMNS, bucket_start, candle_aggregates, clean_symbol, first_copies
+from candlewick.operators.trades import CANDLE_COLUMNS, bucket_start, candle_aggregates, clean_symbol, first_copies, money
 from candlewick.sources.tables import overwrite_partitions, read_if_there
 from candlewick.streaming.hours import add_rows, hour_of, read_files, touched_hours, trigger
 
@@ -49,7 +49,7 @@ def closed_candles(trades: DataFrame, minutes: int = 1, late_minutes: int = 15)
     return g.withColumns(
         {
             "bucket": F.timestamp_micros(F.unix_micros("ends") - minutes * 60_000_000),
-            "amount": F.round(F.col("_amount"), 2).cast("decimal(18,2)"),
+            "amount": money("_amount"),
         }
     ).select(*CANDLE_COLUMNS)
 
@@ -86,7 +86,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, trades_path: str, candles_path
         clean_symbol().alias("symbol"), bucket_start("ts", 1).alias("bucket"), "ts", "trade_id", "price", "size", "hour"
     )
     candles = priced.groupBy("hour", "symbol", "bucket").agg(*candle_aggregates())
-    candles = candles.withColumn("amount", F.round(F.col("_amount"), 2).cast("decimal(18,2)")).select("hour", *CANDLE_COLUMNS)
+    candles = candles.withColumn("amount", money("_amount")).select("hour", *CANDLE_COLUMNS)
     overwrite_partitions(candles, candles_path, "hour")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import MICROS
+from candlewick.sources.tables import overwrite_partitions
 
 HOUR = 3600 * MICROS
 
@@ -26,6 +27,20 @@ def add_rows(rows: DataFrame, path: str, batch_id: int) -> None:
     tagged.write.mode("overwrite").partitionBy("hour", "batch").parquet(path)
 
 
+def replace_hours(rows: DataFrame, path: str, hours: list[int]) -> None:
+    """Replace the rows of some hours in a table by ``hour``, also of those that have none any more.
+
+    A partition is only overwritten when something is written to it, so every
+    hour gets a row that marks it as done; :func:`read_hours` leaves it out.
+    """
+    done = rows.sparkSession.createDataFrame([(h,) for h in hours], "hour long").withColumn("kept", F.lit(False))
+    overwrite_partitions(rows.withColumn("kept", F.lit(True)).unionByName(done, allowMissingColumns=True), path, "hour")
+
+
+def read_hours(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where("kept").drop("kept")
+
+
 def read_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Files of a folder as a stream; all that are new, or so many, in each micro-batch."""
     reader = spark.readStream.schema(schema)

@@ -65,11 +65,14 @@ def _parsed_stream(log_lines: DataFrame, late_minutes: int) -> DataFrame:
 
     With the watermark on the minute's end, a line is only too late when its
     minute has closed.  Ends lie up to a minute after the lines, hence the
-    longer delay.
+    longer delay.  A handler line belongs to a request that may end 300 s later,
+    so its minute is that of the last request it can belong to, and the delay
+    is longer by as much.
     """
     p = logs.parse_lines(log_lines).where(F.col("parsed") & F.col("log_ts").isNotNull() & F.col("request_id").isNotNull())
-    p = p.withColumn("ends", F.date_trunc("minute", "log_ts") + F.expr("INTERVAL 1 MINUTE"))
-    return p.withWatermark("ends", f"{late_minutes + 1} minutes").dropDuplicatesWithinWatermark(["line_id"])
+    last_use = F.when(traffic.handler_status(F.col("message")).isNotNull(), F.col("log_ts") + F.expr("INTERVAL 300 SECONDS")).otherwise(F.col("log_ts"))
+    p = p.withColumn("ends", F.date_trunc("minute", last_use) + F.expr("INTERVAL 1 MINUTE"))
+    return p.withWatermark("ends", f"{late_minutes + 1 + traffic.HANDLER_WINDOW_S // 60} minutes").dropDuplicatesWithinWatermark(["line_id"])
 
 
 def request_metrics(log_lines: DataFrame, late_minutes: int = 10) -> DataFrame:
@@ -97,8 +100,8 @@ def request_metrics(log_lines: DataFrame, late_minutes: int = 10) -> DataFrame:
         & (F.col("m_id") == F.col("h_id"))
         & (F.col("h_ts") <= F.col("ts"))
         & (F.col("h_ts") >= F.col("ts") - F.expr("INTERVAL 300 SECONDS"))
-        & (F.col("h_ends") <= F.col("ends"))
-        & (F.col("h_ends") >= F.col("ends") - F.expr("INTERVAL 360 SECONDS")),
+        & (F.col("h_ends") >= F.col("ends"))
+        & (F.col("h_ends") <= F.col("ends") + F.expr("INTERVAL 360 SECONDS")),
         "inner",
     )
     minute = F.window(F.col("ends"), "1 minute").alias("w")

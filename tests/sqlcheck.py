@@ -9,7 +9,7 @@ from decimal import Decimal
 
 TABLES = [
     "ticks", "bars", "payloads", "service_logs", "samples", "health_snapshots",
-    "bench_runs", "allowlist", "hosts",
+    "bench_runs", "allowlist", "hosts", "deployments",
 ]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from candlewick.plans import publish
+from candlewick.plans import bars, publish, requests
 
 
 def test_bars_rerun_merges_without_duplicates(spark, small_dir, scratch):
@@ -61,3 +61,19 @@ def test_request_key_is_stable(spark):
     k1 = [r.k for r in df.select(request_key("request_id", "payload_id", "body").alias("k")).orderBy("payload_id").collect()]
     k2 = [r.k for r in df.repartition(3).select("payload_id", request_key("request_id", "payload_id", "body").alias("k")).orderBy("payload_id").collect()]
     assert k1 == k2 and k1[2] == "given" and k1[0] != k1[1] and k1[0].startswith("req-")
+
+
+def test_answers_are_written_once_per_payload(spark, mid_dir, scratch):
+    publish.publish_answers(spark, mid_dir, scratch)
+    answers = requests.answer_payloads(spark, mid_dir).cache()
+    errors = spark.read.parquet(f"{scratch}/errors")
+    assert errors.count() == errors.select("payload_id").distinct().count() == answers.where("status_code <> 200").count()
+    assert errors.where(F.get_json_object("json", "$.request_id") != F.col("request_id")).count() == 0
+    assert errors.where(F.get_json_object("json", "$.error").isNull()).count() == 0
+    assert spark.read.parquet(f"{scratch}/responses").count() == answers.agg(F.sum("n_series")).first()[0]
+
+
+def test_made_requests_are_lines_of_text(spark, small_dir, scratch):
+    publish.publish_forecast_requests(spark, small_dir, scratch)
+    lines = spark.read.text(f"{scratch}/forecast_requests")
+    assert lines.count() == bars.build_forecast_requests(spark, small_dir).count()

@@ -48,6 +48,26 @@ def test_batches_with_different_parameters(spark, payload_dir):
     assert [tuple(r) for r in requests.batch_param_conflicts(spark, payload_dir).collect()] == [(1, "top_k", 2, 2)]
 
 
+def test_payloads_get_the_first_status_that_applies(spark, payload_dir):
+    mixed = json.dumps({"items": [item("A", [1.0], 2, top_k=1), item("B", [1.0], 2, top_k=2)]})
+    old = spark.read.parquet(f"{payload_dir}/payloads.parquet").collect()
+    rows = [tuple(r) for r in old] + [(8, T0, "/v1/predict/batch", "mine", "guest", None, mixed), (9, T0, "/v1/predict/batch", None, "ops", None, mixed)]
+    folder = f"{payload_dir}/answered"
+    spark.createDataFrame([r[:4] + (r[4] or "ops",) + r[5:] for r in rows], spark.read.parquet(f"{payload_dir}/payloads.parquet").schema).write.parquet(f"{folder}/payloads.parquet")
+    spark.createDataFrame([("h", None)], "ip string, hostname string").write.parquet(f"{folder}/hosts.parquet")
+    setting = [("prod", "ops, other", True, T0)]
+    spark.createDataFrame(setting, "environment string, container_whitelist string, security_enabled boolean, updated_at timestamp").write.parquet(f"{folder}/allowlist.parquet")
+    got = sorted(tuple(r) for r in requests.answer_payloads(spark, folder).collect())
+    assert got == [
+        (0, "req-0", "ops", 200, 1, 7),
+        (1, "req-1", "ops", 422, 0, 0),
+        (2, "req-2", "ops", 200, 2, 2),
+        (3, "req-3", "ops", 422, 0, 0),
+        (8, "mine", "guest", 403, 0, 0),
+        (9, "req-9", "ops", 500, 0, 0),
+    ]
+
+
 def test_batch_results_pair_with_items(spark, payload_dir):
     got = sorted(tuple(r) for r in requests.attach_series(spark, payload_dir).collect())
     assert got == [(1, 2, 2, True), (2, 2, 2, True)]
@@ -171,3 +191,25 @@ def test_trailing_counts_match_brute_force(spark):
     got = {seconds(r.g): r.n for r in traffic.trailing_counts(rows, ["k"], "ts", 10, 300).collect()}
     want = {g: sum(g - 300 < s <= g for s in times) for g in range(0, 1100, 10)}
     assert got == {g: n for g, n in want.items() if n}
+
+
+def test_one_absurd_row_stops_no_job(spark):
+    """Made-up values far outside all others: a huge trade and an endless request."""
+    from candlewick.operators import trades
+
+    ticks = [(1, "A", T0, 10.0, 1.0, T0), (2, "A", T0, 10.0, 1e17, T0), (3, "B", T0, 2.0, 3.0, T0)]
+    table = spark.createDataFrame(ticks, "trade_id long, symbol string, ts timestamp, price double, size double, ingested_at timestamp")
+    got = {r.symbol: (r.trades, r.amount) for r in trades.to_candles(table).collect()}
+    assert got["A"] == (2, None) and got["B"][0] == 1 and float(got["B"][1]) == 6.0
+    log = spark.createDataFrame([("c", at(30), 1e12), ("c", at(20), 5.0)], "container string, ts timestamp, latency_s double")
+    peaks = {r.minute: r.peak for r in traffic.request_concurrency(log).collect()}
+    assert peaks[T0] == 2 and len(peaks) == 7 * 1440 + 1
+
+
+def test_only_numbers_are_prices(spark):
+    from candlewick.sources.payloads import number
+
+    texts = ["1", "-2.5", "1e3", '" 7 "', ".5", "NaN", '"Infinity"', "1d", "1f", "0x1p0", "true", "", "1 2", None]
+    table = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in table.select(number(F.col("t"))).collect()]
+    assert str(got) == "[1.0, -2.5, 1000.0, 7.0, 0.5, nan, inf, None, None, None, None, None, None, None]"

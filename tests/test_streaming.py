@@ -135,6 +135,32 @@ def test_metrics_count_each_request_once_with_its_latest_outcome(spark, scratch)
     assert got == {0: (2, 1, 0), 1: (1, 0, 1), 10: (1, 1, 0)}
 
 
+def test_early_handler_line_counts_while_its_request_can(spark, scratch):
+    """The handler line of 10:08 arrives when its own minute is over, that of its request at 10:11 is not."""
+    slices = [
+        _lines(spark, [(1, 1205, "x", "single prediction failed"), (2, 1206, "x", "request completed")]),
+        _lines(spark, [(3, 480, "a", "single prediction failed"), (4, 660, "a", "request completed")]),
+        _lines(spark, [(5, 9000, "e", "request completed")]),
+        _lines(spark, [(6, 20000, "e", "request completed")]),
+    ]
+    _feed(slices, scratch, lambda source, ckpt: traffic.start_request_metrics(
+        read_files(spark, source, traffic.LOG_SCHEMA), f"{scratch}/out", ckpt))
+    got = {(r.window_start - DAY).total_seconds() / 60: (r.total, r.errors) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {11: (1, 1), 20: (1, 1)}
+
+
+def test_alert_ends_when_a_late_sample_ends_it(spark, scratch):
+    """Made-up samples: an instance is down, until a sample that arrives later says otherwise."""
+    def up(seconds, value):
+        return spark.createDataFrame([("up", {"instance": "a"}, DAY + dt.timedelta(seconds=s), value) for s in seconds], alerts.SAMPLE_SCHEMA)
+
+    alerts.alert_batch(up([0], 0.0), 0, f"{scratch}/samples", f"{scratch}/holding")
+    first = alerts.alert_states(spark, f"{scratch}/holding")
+    assert first.where("rule = 'service_down'").count() == 1
+    alerts.alert_batch(up([0, 15], 1.0), 1, f"{scratch}/samples", f"{scratch}/holding")
+    assert alerts.alert_states(spark, f"{scratch}/holding").count() == 0
+
+
 def test_rate_limits_name_clients_over_the_limit(spark, scratch):
     def lines(first, n, s):
         return [(first + i, s + i % 50, f"r{first + i}", "request completed") for i in range(n)]
