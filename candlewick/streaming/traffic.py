@@ -31,8 +31,8 @@ LOG_SCHEMA = "line_id long, collected_at timestamp, container string, stream str
 PAYLOAD_SCHEMA = "payload_id long, received_at timestamp, path string, request_id string, container string, client_ip string, body string"
 
 
-def request_log_batch(batch: DataFrame, batch_id: int, lines_path: str, log_path: str) -> None:
-    """Store the batch's new lines and rewrite the request-log hours they can change.
+def request_log_batch(batch: DataFrame, batch_id: int, lines_path: str, log_path: str) -> list[int]:
+    """Store the batch's new lines, rewrite the request-log hours they can change, and return these hours.
 
     Both tables are partitioned by hour of the log time, so a batch reads and
     rewrites only the hours around its own lines, however late they arrive.
@@ -41,7 +41,7 @@ def request_log_batch(batch: DataFrame, batch_id: int, lines_path: str, log_path
     parsed = stage_table(logs.first_shipped(logs.parse_lines(batch)).withColumn("hour", hour_of("log_ts")), "log-lines")
     hours = touched_hours(parsed, "log_ts")
     if not hours:
-        return
+        return []
     if (stored := read_if_there(spark, lines_path)) is not None:
         seen = stored.where(F.col("hour").isin(hours) & (F.col("batch") != batch_id)).select("hour", "line_id")
         parsed = parsed.join(seen, ["hour", "line_id"], "left_anti")
@@ -53,6 +53,7 @@ def request_log_batch(batch: DataFrame, batch_id: int, lines_path: str, log_path
     lines = spark.read.parquet(lines_path).where(F.col("hour").isin(around)).drop("hour", "batch")
     rows = traffic.build_request_log(lines).withColumn("hour", hour_of("ts")).where(F.col("hour").isin(touched))
     overwrite_partitions(rows, log_path, "hour")
+    return touched
 
 
 def start_request_log(log_lines: DataFrame, lines_path: str, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

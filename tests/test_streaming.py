@@ -13,7 +13,7 @@ from candlewick.operators import trades
 from candlewick.plans import alerting, logs, requests
 from candlewick.plans.metrics import _samples
 from candlewick.sources.tables import read_table
-from candlewick.streaming import alerts, candles, traffic
+from candlewick.streaming import alerts, candles, latency, traffic
 from candlewick.streaming.hours import read_files
 from tests.conftest import data_dir
 
@@ -89,6 +89,23 @@ def test_request_log_stream_equals_batch(spark, mid_dir, scratch):
     _same(got, logs.build_request_log(spark, mid_dir))
 
 
+def test_latency_windows_equal_counting_each(spark, small_dir, scratch):
+    raw = read_table(spark, small_dir, "service_logs")
+    _feed(_by_arrival(raw, "collected_at"), scratch, lambda source, ckpt: latency.start_latency(
+        read_files(spark, source, traffic.LOG_SCHEMA), scratch, ckpt))
+    want = {}
+    for r in logs.build_request_log(spark, small_dir).where("status IS NOT NULL AND latency_s IS NOT NULL").collect():
+        first = int((r.ts - DAY).total_seconds() // 30)
+        for k in range(first - 9, first + 1):
+            counts = want.setdefault((DAY + dt.timedelta(seconds=30 * k), r.route), [0] * 9)
+            for b, bound in enumerate([*traffic_ops.LATENCY_BOUNDS, float("inf")]):
+                counts[b] += r.latency_s <= bound
+    rows = latency.latency_windows(spark, scratch).collect()
+    assert {(r.window_start, r.route): r.buckets for r in rows} == want and len(rows) == len(want)
+    one = next(r for r in rows if r.buckets == [0, 0, 0, 0, 0, 1, 1, 1, 1])
+    assert one.p95 == pytest.approx(1 + 0.95)
+
+
 def test_forecast_stream_equals_batch(spark, mid_dir, scratch):
     raw = read_table(spark, mid_dir, "payloads")
     _feed(_by_arrival(raw, "received_at"), scratch, lambda source, ckpt: traffic.start_forecasts(
