@@ -15,7 +15,9 @@ from pyspark.sql import SparkSession
 from candlewick.session import portable_udfs
 
 #: Text bytes handled at once; a longer text is a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
+#: Words that are hashed together.
+HASHED_WORDS = 1 << 15
 #: Texts in a block at most, so that a text number fits the bits that packed keys leave it.
 BLOCK_TEXTS = 4096
 
@@ -101,7 +103,13 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     start = np.flatnonzero(inside & (edge[:-1] | ~before))
     end = np.flatnonzero(inside & (edge[1:] | ~after)) + 1
     text = np.searchsorted(offsets, start, side="right") - 1
-    return Words(text, start, end, byte_ranges(data, lower).hash(start, end))
+    hashes = np.zeros(len(start), np.uint64)
+    # Hashing takes many times the memory of its bytes, so it goes by stretches of text.
+    for k in range(0, len(start), HASHED_WORDS):
+        own_start, own_end = start[k : k + HASHED_WORDS], end[k : k + HASHED_WORDS]
+        first = own_start[0]
+        hashes[k : k + HASHED_WORDS] = byte_ranges(data[first : own_end[-1]], lower).hash(own_start - first, own_end - first)
+    return Words(text, start, end, hashes)
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -8,15 +8,17 @@ one, so no word has probability zero.
 Symbols stand at the leaves of a binary tree of nested classes: first clusters
 by what follows and precedes a word, then ever smaller classes down to the
 symbol.  A text's next symbol is predicted by one choice at each class on its
-way, from the words before it: the last one, the last but one (a skip feature),
-both together, and the clusters of both.  Each feature has a hashed weight at
-each class, on top of the class's overall odds.
-
-Tokens are dealt to groups by the last word before them, and each group fits
-and applies its own weights in one task.  So a word's weights are learnt from
-all its occurrences, the number of weights grows with the training tokens, and
-no task holds more than its group.  Words too frequent for one group are spread
-over several by text.
+way, from the words before it: the last one, the last two, and the last one with
+the cluster of the one before (a skip feature).  Each feature has a hashed weight
+at each class, on top of the class's overall odds.
+
+All features hold the last word, so no two words share a weight but by chance.
+Tokens are dealt to groups by that word, and each group fits and applies its
+weights in one task: what is learnt after a word does not depend on the words
+it shares a task with, nor on their number.  The number of weights grows with
+the training tokens, and no task holds more than its group.  A word with more
+than a quarter of a group's tokens is spread over several groups by text, which
+learn it from a share of its occurrences each.
 
 Word counts are exact for every word: the most frequent ones are sent to the
 tasks, and the rest are joined.
@@ -47,7 +49,7 @@ CLUSTERS = 32
 #: Occurrences from which on a word is a symbol of its own.
 LEAST_COUNT = 3
 #: Tokens that one task fits weights to, and weights for each of them.
-GROUP_TOKENS = 2_000_000
+GROUP_TOKENS = 500_000
 TOKEN_WEIGHTS = 4
 PASSES = 1
 #: Texts whose tokens are dealt to the groups at once.
@@ -240,11 +242,9 @@ class Model:
         return cls(tree, cluster, np.zeros(size, np.float32), np.full(size, PRIOR, np.float32))
 
     def features(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Hashes of the last word, the last but one, both, and the clusters of both."""
-        a, b = last.astype(np.uint64), before.astype(np.uint64)
-        near, far = self.cluster[last].astype(np.uint64), self.cluster[before].astype(np.uint64)
-        wide = np.uint64(32)
-        kinds = [a, b, (a + np.uint64(1)) << wide | b, near * np.uint64(CLUSTERS) + far]
+        """Hashes of the last word, the last two, and the last one with the cluster of the one before."""
+        own, one = (last.astype(np.uint64) + np.uint64(1)) << np.uint64(32), np.uint64(1)
+        kinds = [own, own | (before.astype(np.uint64) + one), own | (self.cluster[before].astype(np.uint64) + one)]
         return np.stack([arrays.mix(x + (np.uint64(k + 1) << np.uint64(60))) for k, x in enumerate(kinds)]).astype(np.uint32)
 
     def _look(self, last: np.ndarray, before: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, ...]:
