@@ -12,10 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from candlewick.session import portable_udfs
+from candlewick.session import portable_udfs, worker_cache
 
 #: Text bytes handled at once; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
+#: Longest run of powers that is computed once.
+KEPT_POWERS = 1 << 18
 #: Words that are hashed together.
 HASHED_WORDS = 1 << 15
 #: Texts in a block at most, so that a text number fits the bits that packed keys leave it.
@@ -43,23 +45,29 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """1, base, base², … modulo 2⁶⁴."""
+def _powers(base: int, n: int) -> np.ndarray:
     p = np.full(n, base, np.uint64)
     p[:1] = 1
     return np.cumprod(p, out=p)
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """1, base, base², … modulo 2⁶⁴; not to be changed, since short runs are kept."""
+    if n > KEPT_POWERS:
+        return _powers(base, n)
+    kept = worker_cache("powers")
+    if base not in kept:
+        kept[base] = _powers(base, KEPT_POWERS)
+    return kept[base][:n]
+
+
 class Ranges:
     """Hashes of arbitrary ranges of a sequence, from one running sum."""
 
     def __init__(self, values: np.ndarray, base: int):
         n = len(values)
         self.sums = np.zeros(n + 1, np.uint64)
-        terms = powers(base, n)
-        terms *= values
-        np.cumsum(terms, out=self.sums[1:])
-        del terms
+        np.cumsum(powers(base, n) * values, out=self.sums[1:])
         self.shift = powers(pow(base, -1, 1 << 64), n + 1)
 
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -269,12 +269,10 @@ def _grams(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(gather, "node bigint, grams array<bigint>")
 
 
-def _verify(
-    pairs: DataFrame, vertices: DataFrame, texts: DataFrame, width: int, num: int, den: int
-) -> DataFrame:
+def _verify(pairs: DataFrame, facts: DataFrame, texts: DataFrame, width: int, num: int, den: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets, taken from the texts, pass the threshold."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = vertices.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")).select("id")
+    ids = facts.join(nodes, "node").select("id")
     grams = stage_table(
         _grams(texts.join(ids, "id", "left_semi"), width).join(nodes, "node", "left_semi").dropDuplicates(["node"]),
         "shingles",
@@ -310,13 +308,17 @@ def link_documents(
         .distinct(),
         "shared-segments",
     )
-    facts = vertices.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity"))
+    smallest = vertices.groupBy("node").agg(F.min("id").alias("id"))
+    facts = vertices.groupBy("node").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity"), F.min("id").alias("id")
+    )
     facts = stage_table(facts.join(shared, "node", "left_semi"), "shared-sets")
+    described = facts.drop("id")
 
     tried = stage_table(
-        _candidates(shared.join(facts, "node").withColumn("component", F.lit(None).cast("bigint")), num, den), "pairs"
+        _candidates(shared.join(described, "node").withColumn("component", F.lit(None).cast("bigint")), num, den), "pairs"
     )
-    links = stage_table(_verify(tried, vertices, texts, width, num, den), "links")
+    links = stage_table(_verify(tried, facts, texts, width, num, den), "links")
     group = connected_components(links)
     placed = shared.join(group.withColumnRenamed("vertex", "node"), "node", "left").select(
         "sig", "node", F.coalesce("component", "node").alias("component")
@@ -326,12 +328,11 @@ def link_documents(
         .filter("low != high")
         .drop("low", "high")
     )
-    rest = stage_table(_candidates(apart.join(facts, "node"), num, den).join(tried, ["a", "b"], "left_anti"), "pairs")
+    rest = stage_table(_candidates(apart.join(described, "node"), num, den).join(tried, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        group = connected_components(links.unionByName(_verify(rest, vertices, texts, width, num, den)))
+        group = connected_components(links.unionByName(_verify(rest, facts, texts, width, num, den)))
     group = group.withColumnRenamed("vertex", "node")
 
-    smallest = vertices.groupBy("node").agg(F.min("id").alias("id"))
     members = smallest.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
     heads = members.groupBy("component").agg(F.min("id").alias("component_id"))
     named = stage_table(members.join(heads, "component").select("node", "component_id"), "components")

@@ -8,17 +8,18 @@ one, so no word has probability zero.
 Symbols stand at the leaves of a binary tree of nested classes: first clusters
 by what follows and precedes a word, then ever smaller classes down to the
 symbol.  A text's next symbol is predicted by one choice at each class on its
-way, from the words before it: the last one, the last two, and the last one with
-the cluster of the one before (a skip feature).  Each feature has a hashed weight
-at each class, on top of the class's overall odds.
-
-All features hold the last word, so no two words share a weight but by chance.
-Tokens are dealt to groups by that word, and each group fits and applies its
-weights in one task: what is learnt after a word does not depend on the words
-it shares a task with, nor on their number.  The number of weights grows with
-the training tokens, and no task holds more than its group.  A word with more
-than a quarter of a group's tokens is spread over several groups by text, which
-learn it from a share of its occurrences each.
+way, from the words before it: the last one, the last two, and the last but one
+alone (a skip feature).  Each feature has a hashed weight at each class, on top
+of the class's overall odds.
+
+Tokens are dealt to groups by the last word before them, and each group fits and
+applies its own weights in one task.  So what the last word and the last two say
+is learnt from all their occurrences; what the last but one says alone is learnt
+in each group from the tokens there, and depends a little on how many groups
+there are.  The number of weights grows with the training tokens, and no task
+holds more than its group.  A word with more than a quarter of a group's tokens
+is spread over several groups by text, which learn it from a share of its
+occurrences each.
 
 Word counts are exact for every word: the most frequent ones are sent to the
 tasks, and the rest are joined.
@@ -52,9 +53,7 @@ LEAST_COUNT = 3
 GROUP_TOKENS = 500_000
 TOKEN_WEIGHTS = 4
 PASSES = 1
-#: Texts whose tokens are dealt to the groups at once.
-DEALT_TEXTS = 1024
-BATCH_TOKENS = 4096
+BATCH_TOKENS = 8192
 STEP_SIZE = 0.5
 #: Observations that each weight's start at zero counts for.
 PRIOR = 1.0
@@ -232,19 +231,18 @@ class Model:
     """Hashed weights of (feature, class) pairs, and how much each has been learnt from."""
 
     tree: Tree
-    cluster: np.ndarray
     weights: np.ndarray
     seen: np.ndarray
 
     @classmethod
-    def empty(cls, tree: Tree, cluster: np.ndarray, tokens: int) -> Model:
+    def empty(cls, tree: Tree, tokens: int) -> Model:
         size = 1 << max(20, int(TOKEN_WEIGHTS * tokens - 1).bit_length())
-        return cls(tree, cluster, np.zeros(size, np.float32), np.full(size, PRIOR, np.float32))
+        return cls(tree, np.zeros(size, np.float32), np.full(size, PRIOR, np.float32))
 
     def features(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Hashes of the last word, the last two, and the last one with the cluster of the one before."""
-        own, one = (last.astype(np.uint64) + np.uint64(1)) << np.uint64(32), np.uint64(1)
-        kinds = [own, own | (before.astype(np.uint64) + one), own | (self.cluster[before].astype(np.uint64) + one)]
+        """Hashes of the last word, the last but one, and both."""
+        a, b = last.astype(np.uint64), before.astype(np.uint64)
+        kinds = [a, b, (a + np.uint64(1)) << np.uint64(32) | b]
         return np.stack([arrays.mix(x + (np.uint64(k + 1) << np.uint64(60))) for k, x in enumerate(kinds)]).astype(np.uint32)
 
     def _look(self, last: np.ndarray, before: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -274,66 +272,93 @@ class Model:
         return -np.bincount(owner, surprise, len(symbol))
 
 
-#: Tokens of a group in a block of texts: steps of twice the row number plus held out, and three symbols.
-PACKED = ("steps", "last", "before", "symbol")
+#: Tokens of a group in a block of texts: twice the text's number plus held out, and three symbols.
+PACKED = {"own": np.uint16, "last": np.int32, "before": np.int32, "symbol": np.int32}
 
 
 def _deal(tokens: DataFrame, groups: int, spread: np.ndarray, start: int) -> DataFrame:
-    """Tokens with the two symbols before them, packed by group.
+    """Tokens with the two symbols before them, packed by group and block of texts.
 
-    ``tokens`` has (row, held_out, symbols); ``spread`` is the number of groups each last word takes.
+    ``tokens`` has (row, block, nth, held_out, symbols); ``spread`` is the number of groups each last word takes.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch.slice(k, DEALT_TEXTS) for batch in batches for k in range(0, len(batch), DEALT_TEXTS)):
-            symbol = block["symbols"].flatten().to_numpy()
-            text = np.repeat(np.arange(len(block)), block["symbols"].value_lengths().to_numpy())
-            last, before = (Tokens(symbol, symbol, text).before(symbol, k, start).astype(np.int32) for k in (1, 2))
-            row, held = block["row"].to_numpy(), block["held_out"].to_numpy(zero_copy_only=False)
-            part = arrays.mix(row.astype(np.uint64))[text] % spread[last].astype(np.uint64)
-            group = ((arrays.mix(last.astype(np.uint64) + np.uint64(1)) + part) % np.uint64(groups)).astype(np.int32)
-            order = np.argsort(group, kind="stable")
-            ends = np.searchsorted(group[order], np.arange(groups + 1))
-            filled = np.flatnonzero(np.diff(ends))
-            columns = [(2 * row + held)[text][order], last[order], before[order], symbol[order]]
-            pieces = [[x[ends[g] : ends[g + 1]] for g in filled] for x in columns]
-            pieces[0] = [np.diff(x, prepend=0) for x in pieces[0]]
-            packed = [pa.array([x.tobytes() for x in piece], pa.binary()) for piece in pieces]
-            first = pa.array(np.full(len(filled), row[0]))
-            yield pa.RecordBatch.from_arrays([pa.array(filled), first, *packed], ["group", "first", *PACKED])
+        for batch in batches:
+            cuts = np.flatnonzero(np.diff(batch["block"].to_numpy())) + 1
+            for first, end in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+                block = batch.slice(first, end - first)
+                symbol = block["symbols"].flatten().to_numpy()
+                sizes = block["symbols"].value_lengths().to_numpy()
+                nth, held = block["nth"].to_numpy(), block["held_out"].to_numpy(zero_copy_only=False)
+                own = np.repeat(2 * nth + held, sizes)
+                last, before = (Tokens(symbol, symbol, own).before(symbol, k, start) for k in (1, 2))
+                part = np.repeat(arrays.mix(block["row"].to_numpy().astype(np.uint64)), sizes) % spread[last].astype(np.uint64)
+                group = ((arrays.mix(last.astype(np.uint64) + np.uint64(1)) + part) % np.uint64(groups)).astype(np.int64)
+                # Equal last words side by side take less room.
+                order = np.argsort(group << 32 | last, kind="stable")
+                ends = np.searchsorted(group[order], np.arange(groups + 1))
+                filled = np.flatnonzero(np.diff(ends))
+                packed = []
+                for values, kind in zip((own, last, before, symbol), PACKED.values(), strict=True):
+                    values = values[order].astype(kind)
+                    packed.append(pa.array([values[ends[g] : ends[g + 1]].tobytes() for g in filled], pa.binary()))
+                same = [pa.array(np.full(len(filled), block[name][0].as_py())) for name in ("block", "nth")]
+                yield pa.RecordBatch.from_arrays([pa.array(filled), *same, *packed], ["group", "block", "nth", *PACKED])
 
     fields = ", ".join(f"{name} binary" for name in PACKED)
-    return tokens.select("row", "held_out", "symbols").mapInArrow(deal, f"group bigint, first bigint, {fields}")
+    return tokens.select("row", "block", "nth", "held_out", "symbols").mapInArrow(deal, f"group bigint, block bigint, nth bigint, {fields}")
 
 
-def _fit_and_score(dealt: DataFrame, tree: Tree, cluster: np.ndarray) -> DataFrame:
-    """(row, model): log10 probability of the tokens of each row, summed over all groups."""
+def _read(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), kind) for x in column]
+
+
+def _fit_and_score(dealt: DataFrame, tree: Tree) -> DataFrame:
+    """(block, nth, model): log10 probability of the tokens of each text, summed over all groups."""
 
     def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by("first")
-        own = np.concatenate([np.cumsum(np.frombuffer(x.as_buffer(), np.int64)) for x in table["steps"]])
-        last, before, symbol = (
-            np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table[name]]) for name in PACKED[1:]
-        )
-        row, held = own // 2, own % 2 == 1
-        learnt = np.random.default_rng(0).permutation(np.flatnonzero(~held))
-        model = Model.empty(tree, cluster, len(learnt))
+        table = table.sort_by([("block", "ascending"), ("nth", "ascending")])
+        packed = {name: _read(table[name], kind) for name, kind in PACKED.items()}
+        part = np.repeat(np.arange(len(table)), [len(x) for x in packed["own"]])
+        own, last, before, symbol = map(np.concatenate, packed.values())
+        learnt = np.random.default_rng(0).permutation(np.flatnonzero(own % 2 == 0))
+        model = Model.empty(tree, len(learnt))
         for _ in range(PASSES):
             for k in range(0, len(learnt), BATCH_TOKENS):
                 at = learnt[k : k + BATCH_TOKENS]
                 model.learn(last[at], before[at], symbol[at])
-        parts = (slice(k, k + 4 * BATCH_TOKENS) for k in range(0, len(row), 4 * BATCH_TOKENS))
-        scores = np.concatenate([model.log_probability(last[p], before[p], symbol[p]) for p in parts])
-        rows, at = np.unique(row, return_inverse=True)
-        return pa.table({"row": rows, "model": np.bincount(at, scores) / np.log(10)})
-
-    fitted = dealt.groupBy("group").applyInArrow(fit, "row bigint, model double")
-    return fitted.groupBy("row").agg(F.sum("model").alias("model"))
+        # Tokens that repeat after the same two words have the same probability.
+        order = np.lexsort((symbol, before, last))
+        changed = np.zeros(len(order), bool)
+        for values in (last, before, symbol):
+            changed[1:] |= values[order[1:]] != values[order[:-1]]
+        changed[0] = True
+        one = order[changed]
+        parts = (one[k : k + 4 * BATCH_TOKENS] for k in range(0, len(one), 4 * BATCH_TOKENS))
+        different = np.concatenate([model.log_probability(last[p], before[p], symbol[p]) for p in parts])
+        scores = np.zeros(len(order))
+        scores[order] = different[np.cumsum(changed) - 1]
+        text, at = np.unique(part * arrays.BLOCK_TEXTS + own // 2, return_inverse=True)
+        sums = (np.bincount(at, scores) / np.log(10)).astype(np.float32)
+        ends = np.searchsorted(text, np.arange(len(table) + 1) * arrays.BLOCK_TEXTS)
+        numbers = (text % arrays.BLOCK_TEXTS).astype(np.uint16)
+        spans = list(zip(ends[:-1], ends[1:], strict=True))
+        packed = [pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (numbers, sums)]
+        return pa.table({"block": table["block"], "text": packed[0], "model": packed[1]})
+
+    def add(table: pa.Table) -> pa.Table:
+        text, model = (np.concatenate(_read(table[name], kind)) for name, kind in (("text", np.uint16), ("model", np.float32)))
+        total, filled = np.bincount(text, model), np.unique(text)
+        block = np.full(len(filled), table["block"][0].as_py())
+        return pa.table({"block": block, "nth": filled.astype(np.int64), "model": total[filled]})
+
+    fitted = dealt.groupBy("group").applyInArrow(fit, "block bigint, text binary, model binary")
+    return fitted.groupBy("block").applyInArrow(add, "block bigint, nth bigint, model double")
 
 
 SCORED = (
     "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, share double, "
-    "rare array<bigint>, symbols array<int>"
+    "rare array<bigint>, symbols array<int>, block bigint, nth bigint"
 )
 
 
@@ -407,11 +432,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
                 "symbols": pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(n)]).astype(np.int32)), pa.array(symbol.astype(np.int32))
                 ),
+                "block": pa.array(np.full(rows, block["row"][0].as_py())),
+                "nth": pa.array(np.arange(rows)),
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     scored = stage_table(texts.mapInArrow(score, SCORED), "scores")
-    fitted = _fit_and_score(_deal(scored, groups, spread, start), tree, cluster)
+    fitted = _fit_and_score(_deal(scored, groups, spread, start), tree)
     log_count = F.log10(F.coalesce("n", F.lit(0)) + 1)
     shared = F.coalesce("n", F.lit(0)) < LEAST_COUNT
     rare = (
@@ -424,7 +451,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
             F.sum(F.when(shared, log_count).otherwise(0.0)).alias("log_shares"),
         )
     )
-    return scored.drop("rare", "symbols").join(fitted, "row").join(rare, "row", "left").select(
+    return scored.drop("rare", "symbols").join(fitted, ["block", "nth"]).join(rare, "row", "left").select(
         F.col("doc_id").alias(id_column),
         "held_out",
         "n_tokens",

@@ -28,7 +28,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from html import unescape
 from zlib import crc32
 
@@ -72,13 +71,12 @@ TEXT = set("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre
 ENDED_BY_NEXT = set("dd dt li option td th tr".split())
 
 
-@lru_cache(maxsize=1 << 16)
 def feature(name: str) -> int:
     return crc32(name.encode()) % WEIGHTS
 
 
-@lru_cache(maxsize=1 << 16)
 def name_features(tag: str, names: str) -> tuple[int, ...]:
+    """Evidence from an element's tag and the words of its names."""
     words = {word.lower().removesuffix("s") for word in NAME_WORD.findall(names)}
     return tuple(feature(name) for name in [f"tag {tag}", *sorted(f"name {word}" for word in words)])
 

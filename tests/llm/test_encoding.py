@@ -18,7 +18,7 @@ from candlewick.llm import lengths, pieces, rans, token_files, tokens
 ODD_TEXTS = [
     "", " ", "a ", " a", "a  b", "a \n b", "\n", "\na", "a\n\nb.", "Don't stop, it's 3.14, ok?", "a\tb c\t d", ". , .\n.", "x.,y ,z",
     "é, ü. ñ\nß", "日本 語。 𝔘", "a\x1cb \x1c c", "\x01. a", "<|endoftext|> <s> <0x0A>", "a   b     c" + " " * 40 + "d", "aaaa aaaaa aaaaaa",
-    "\x00a", "A. \nB", "trail  ",
+    "\x00a", "A. \nB", "trail  ", "a<|endoftext|>b", "so  <|endoftext|>\n x,<|endoftext|>. No.<|endoftext|>", " <|endoftext|> <|endoftext",
 ]
 
 
@@ -36,8 +36,12 @@ def split(ids: np.ndarray, counts: np.ndarray) -> list[list[int]]:
     return [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
 
 
-def library_ids(encoder, texts) -> list[list[int]]:
-    return [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+def library_ids(texts) -> list[list[int]]:
+    """Ids from a tokenizer of its own, as the library loads it."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE))
+    return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def library_pieces(texts) -> list[list[int]]:
@@ -49,20 +53,20 @@ def library_pieces(texts) -> list[list[int]]:
 
 def test_token_ids_equal_the_library(token_encoder, documents):
     texts = ODD_TEXTS + [d[1] for d in documents]
-    assert split(*token_encoder.encode(pa.array(texts, pa.string()))) == library_ids(token_encoder, texts)
+    assert split(*token_encoder.encode(pa.array(texts, pa.string()))) == library_ids(texts)
 
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(alphabet=" \n\t.,'ab1é日 #", max_size=30), min_size=1, max_size=5))
 def test_token_ids_of_any_spacing(token_encoder, texts):
-    assert split(*token_encoder.encode(pa.array(texts, pa.string()))) == library_ids(token_encoder, texts)
+    assert split(*token_encoder.encode(pa.array(texts, pa.string()))) == library_ids(texts)
 
 
 def test_pieces_forgotten_between_blocks_give_the_same_ids(monkeypatch, documents):
     monkeypatch.setattr(tokens.TextEncoder, "remembered", 20)
     encoder, texts = tokens.TextEncoder(), [d[1] for d in documents]
     first = split(*encoder.encode(pa.array(texts, pa.string())))
-    assert split(*encoder.encode(pa.array(texts, pa.string()))) == first == library_ids(encoder, texts)
+    assert split(*encoder.encode(pa.array(texts, pa.string()))) == first == library_ids(texts)
 
 
 def test_piece_ids_equal_the_library_and_decode(piece_encoder, documents):
@@ -119,7 +123,7 @@ def test_files_hold_all_documents_in_order(spark, docs, documents, token_encoder
     got = sorted(token_files.list_documents(spark, f"{scratch}/tokens").collect(), key=lambda r: r.start)
     assert [r.doc_id for r in got] == sorted((d[0] for d in documents), key=lambda i: -1 if i is None else i)
     assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()
-    ids = [np.array(x + [0], "<u4") for x in library_ids(token_encoder, [d[1] for d in documents])]
+    ids = [np.array(x + [0], "<u4") for x in library_ids([d[1] for d in documents])]
     want = sorted((-1 if d[0] is None else d[0], len(x), zlib.crc32(x.tobytes())) for d, x in zip(documents, ids, strict=True))
     assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_tokens, r.ids_crc32) for r in got) == want
 
@@ -130,7 +134,7 @@ def test_empty_table_has_no_tokens(spark, docs, scratch):
 
 
 def test_length_totals_answer_every_limit(docs, documents, token_encoder):
-    sizes = [len(x) for x in library_ids(token_encoder, [d[1] for d in documents])]
+    sizes = [len(x) for x in library_ids([d[1] for d in documents])]
     totals = lengths.context_totals(lengths.length_histogram(docs)).collect()
     assert sorted(r.context_limit for r in totals) == sorted(set(sizes))
     for r in totals:
