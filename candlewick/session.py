@@ -47,7 +47,7 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     never recomputes the steps behind it.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
