@@ -51,6 +51,8 @@ BAND_RATIO = 1.55
 LARGEST_SET = 1 << 31
 #: Fewest parity bits of a set; large sets have one or two for each n-gram.
 PARITY_BITS = 1024
+#: Pairs that a task holds before it hands them on.
+PAIRS_AT_ONCE = 1 << 17
 #: Stands for a null id.
 LAST_ID = (1 << 63) - 1
 
@@ -188,7 +190,7 @@ class Group:
         most = (self.size + self.size[i]) * (self.den - self.num) // (self.den + self.num)
         return np.where(apart <= most, apart, -1)
 
-    def forest(self) -> list[tuple[int, int]]:
+    def forest(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Edges of a shortest spanning forest (Prim's method).
 
         Equal distances are ordered by the pair, so that segments shared by
@@ -196,7 +198,7 @@ class Group:
         """
         far = np.iinfo(np.int64).max
         best, parent = np.full(len(self.node), far), np.full(len(self.node), -1)
-        out, i, left = [], 0, np.ones(len(self.node), bool)
+        edges, i, left = [], 0, np.ones(len(self.node), bool)
         for _ in range(len(self.node) - 1):
             left[i] = False
             apart = self.distances(i)
@@ -208,16 +210,26 @@ class Group:
             if not left[i] or best[i] == far:
                 i = int(np.argmax(left))
             else:
-                out.append((int(self.node[parent[i]]), int(self.node[i])))
-        return out
+                edges.append((parent[i], i))
+        if edges:
+            ends = self.node[np.array(edges)]
+            yield ends[:, 0], ends[:, 1]
 
-    def between(self, component: np.ndarray) -> list[tuple[int, int]]:
-        """All pairs of different components that may link."""
-        out = []
+    def between(self, component: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of different components that may link, those of one vertex at a time."""
         for i in range(len(self.node) - 1):
             near = (self.distances(i)[i + 1 :] >= 0) & (component[i + 1 :] != component[i])
-            out += [(int(self.node[i]), int(j)) for j in self.node[i + 1 :][near]]
-        return out
+            if near.any():
+                others = self.node[i + 1 :][near]
+                yield np.full(len(others), self.node[i]), others
+
+
+def different_pairs(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Each pair once, the smaller vertex first."""
+    ends = np.sort(np.stack([np.concatenate(side) for side in zip(*found, strict=True)], axis=1), axis=1)
+    ends = ends[np.lexsort((ends[:, 1], ends[:, 0]))]
+    first = np.append(True, (ends[1:] != ends[:-1]).any(axis=1))
+    return pa.RecordBatch.from_arrays([pa.array(ends[first, 0]), pa.array(ends[first, 1])], ["a", "b"])
 
 
 def _candidates(shared: DataFrame, num: int, den: int) -> DataFrame:
@@ -245,12 +257,17 @@ def _candidates(shared: DataFrame, num: int, den: int) -> DataFrame:
         for table, cuts in groups(batches):
             node, size = table["node"].to_numpy(), table["n_shingles"].to_numpy()
             parity, component = table["parity"].to_pylist(), table["component"].to_numpy()
-            pairs = set()
+            found, waiting = [], 0
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
                 group = Group(node[a:b], size[a:b], parity[a:b], num, den)
-                pairs.update(group.forest() if np.isnan(component[a]) else group.between(component[a:b]))
-            low, high = [min(p) for p in pairs], [max(p) for p in pairs]
-            yield pa.RecordBatch.from_arrays([pa.array(low, pa.int64()), pa.array(high, pa.int64())], ["a", "b"])
+                for pair in group.forest() if np.isnan(component[a]) else group.between(component[a:b]):
+                    found.append(pair)
+                    waiting += len(pair[0])
+                    if waiting >= PAIRS_AT_ONCE:
+                        yield different_pairs(found)
+                        found, waiting = [], 0
+            if found:
+                yield different_pairs(found)
 
     ordered = shared.repartition("sig").sortWithinPartitions("sig", "node")
     return ordered.mapInArrow(propose, "a bigint, b bigint").distinct()

@@ -35,14 +35,16 @@ from candlewick.session import stage_table
 
 WINDOW = 13
 #: Packed text of one bucket; it bounds the memory of a task.
-BUCKET_BYTES = 20 << 20
+BUCKET_BYTES = 8 << 20
+#: Tasks that the buckets are dealt to, at most; a task takes its buckets one after another.
+BUCKET_TASKS = 20_000
 #: Packed text per byte of input, for windows of any width.
 SPREAD = 3
 
 ADDED = ("n_words", "n_removed", "kept_text")
 CUT_DDL = "struct<n_removed: bigint, kept_text: string>"
 #: Bytes of one block of input, the reach of the combining step.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 LAST_ID = np.iinfo(np.int64).max
 
 SPANS = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
@@ -174,7 +176,7 @@ def find_repeats(texts: DataFrame, window: int = WINDOW) -> DataFrame:
             yield repeated_spans(parts, window)
 
     packed = texts.mapInArrow(pack, "bucket int, text_size bigint, text binary, facts binary")
-    sorted_buckets = packed.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    sorted_buckets = packed.repartition(min(buckets, BUCKET_TASKS), "bucket").sortWithinPartitions("bucket")
     return sorted_buckets.mapInArrow(judge, "id bigint, key bigint, first bigint, last bigint")
 
 
