@@ -175,13 +175,12 @@ class Tree:
     """Binary tree of classes.  Nodes below ``size`` are the symbols, the last one is the root."""
 
     size: int
-    parent: np.ndarray
-    right: np.ndarray
+    #: Twice the number, less ``size``, of the class above each node, plus one if the node is on its right.
+    above: np.ndarray
     #: Natural-log odds of the right side of each class, by its number less ``size``.
     odds: np.ndarray
-    #: Classes of four levels have their weights side by side: hash of the uppermost, and place after it.
-    block: np.ndarray
-    place: np.ndarray
+    #: Classes of four levels have their weights side by side: hash of the uppermost, its last four bits the place after it.
+    code: np.ndarray
 
     @classmethod
     def of(cls, mass: np.ndarray, cluster: np.ndarray) -> Tree:
@@ -189,16 +188,15 @@ class Tree:
         size = len(mass)
         order = np.lexsort((-mass, cluster))
         total = np.concatenate([[0.0], np.cumsum(mass[order])])
-        parent, right, odds = np.zeros(2 * size - 1, np.int32), np.zeros(2 * size - 1, bool), np.zeros(size - 1)
+        parents, odds = np.zeros(2 * size - 1, np.int32), np.zeros(size - 1)
         low, high, node = np.array([0]), np.array([size]), np.array([2 * size - 2])
         free = 2 * size - 2
-        block, place = np.zeros(size - 1, np.uint32), np.zeros(size - 1, np.uint32)
+        code = np.zeros(size - 1, np.uint32)
         top, at, level = node, np.array([1]), 0
         while len(node):
             if level % 4 == 0:
                 top, at = node, np.ones(len(node), np.int64)
-            block[node - size] = arrays.mix(top.astype(np.uint64)) >> np.uint64(32)
-            place[node - size] = at
+            code[node - size] = arrays.mix(top.astype(np.uint64)) >> np.uint64(36) << np.uint64(4) | at.astype(np.uint64)
             cut = np.searchsorted(total, (total[low] + total[high]) / 2)
             cut -= total[cut] + total[cut - 1] > total[low] + total[high]
             cut = np.clip(cut, low + 1, high - 1)
@@ -209,20 +207,24 @@ class Tree:
             child = order[low].copy()
             child[inner] = free - 1 - np.arange(inner.sum())
             free -= int(inner.sum())
-            parent[child], right[child] = above, side
+            parents[child] = 2 * (above - size) + side
             top, at = np.tile(top, 2)[inner], (2 * np.tile(at, 2) + side)[inner]
             low, high, node, level = low[inner], high[inner], child[inner], level + 1
-        return cls(size, parent, right, odds.astype(np.float32), block, place)
+        return cls(size, parents, odds.astype(np.float32), code)
 
     def choices(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All choices on the way to some symbols: number of the symbol, class, and whether right is taken."""
-        owner, node, root = np.arange(len(symbol)), symbol, 2 * self.size - 2
+        owner, node, root = np.arange(len(symbol)), symbol.astype(np.int64), self.size - 2
         found = []
         while len(node):
-            above = self.parent.take(node)
-            found.append((owner, above - self.size, self.right.take(node)))
-            go = np.flatnonzero(above != root)
-            owner, node = owner.take(go), above.take(go)
+            # No index is out of range; "clip" spares the copy that checking them takes.
+            way = self.above.take(node, mode="clip")
+            class_ = (way >> 1).astype(np.int64)
+            found.append((owner, class_, (way & 1).astype(bool)))
+            go = np.flatnonzero(class_ != root)
+            if len(go) < len(node):
+                owner, class_ = owner.take(go, mode="clip"), class_.take(go, mode="clip")
+            node = class_ + self.size
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -247,22 +249,31 @@ class Model:
 
     def _look(self, last: np.ndarray, before: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, ...]:
         owner, node, right = self.tree.choices(symbol)
-        keys = self.features(last, before).take(owner, axis=1)
-        keys ^= self.tree.block.take(node)
-        keys *= np.uint32(0x9E3779B1)
-        keys >>= np.uint32(33 - len(self.weights).bit_length())
-        keys &= np.uint32(0xFFFFFFF0)
-        keys |= self.tree.place.take(node)
-        slot = keys.astype(np.int64)
-        return owner, right, slot, self.tree.odds.take(node) + self.weights.take(slot).sum(axis=0)
+        code = self.tree.code.take(node, mode="clip")
+        place = code & np.uint32(15)
+        code ^= place
+        logit = self.tree.odds.take(node, mode="clip")
+        slot = np.empty((3, len(node)), np.int64)
+        for k, feature in enumerate(self.features(last, before)):
+            keys = feature.take(owner, mode="clip")
+            keys ^= code
+            keys *= np.uint32(0x9E3779B1)
+            keys >>= np.uint32(33 - len(self.weights).bit_length())
+            keys &= np.uint32(0xFFFFFFF0)
+            keys |= place
+            slot[k] = keys
+            logit += self.weights.take(slot[k], mode="clip")
+        return owner, right, slot, logit
 
     def learn(self, last: np.ndarray, before: np.ndarray, symbol: np.ndarray) -> None:
         """Move each weight by its gradient, the less the more it has been learnt from."""
         _, right, slot, logit = self._look(last, before, symbol)
         error = (right - 1 / (1 + np.exp(-logit))).astype(np.float32)
-        slot, error = slot.ravel(), np.tile(error, len(slot))
-        np.add.at(self.seen, slot, error * error)
-        np.add.at(self.weights, slot, np.float32(STEP_SIZE) * error / self.seen.take(slot))
+        squared = error * error
+        error *= np.float32(STEP_SIZE)
+        for slots in slot:
+            np.add.at(self.seen, slots, squared)
+            np.add.at(self.weights, slots, error / self.seen.take(slots, mode="clip"))
 
     def log_probability(self, last: np.ndarray, before: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """Natural-log probability of each symbol after the two before it."""
