@@ -283,10 +283,21 @@ class Model:
         return -np.bincount(owner, surprise, len(symbol))
 
 
-#: Tokens of a group in a block of texts: twice the text's number plus held out, and three symbols.
+#: Tokens of a group in a block of texts: twice the text's number plus held out, the step from the last word of the
+#: token before to that of this one, and two symbols.
 PACKED = {"own": np.uint16, "last": np.int32, "before": np.int32, "symbol": np.int32}
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """All first bytes of ``values``, then all second ones: bytes that are alike compress better side by side."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _read(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    planes = (np.frombuffer(x.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1) for x in column)
+    return [x.T.copy().view(kind).ravel() for x in planes]
+
+
 def _deal(tokens: DataFrame, groups: int, spread: np.ndarray, start: int) -> DataFrame:
     """Tokens with the two symbols before them, packed by group and block of texts.
 
@@ -305,14 +316,17 @@ def _deal(tokens: DataFrame, groups: int, spread: np.ndarray, start: int) -> Dat
                 last, before = (Tokens(symbol, symbol, own).before(symbol, k, start) for k in (1, 2))
                 part = np.repeat(arrays.mix(block["row"].to_numpy().astype(np.uint64)), sizes) % spread[last].astype(np.uint64)
                 group = ((arrays.mix(last.astype(np.uint64) + np.uint64(1)) + part) % np.uint64(groups)).astype(np.int64)
-                # Equal last words side by side take less room.
                 order = np.argsort(group << 32 | last, kind="stable")
                 ends = np.searchsorted(group[order], np.arange(groups + 1))
                 filled = np.flatnonzero(np.diff(ends))
+                # Last words ascend within a group; their steps, mostly zero, take less room.
+                last = last[order]
+                step = np.diff(last, prepend=0)
+                step[ends[filled]] = last[ends[filled]]
                 packed = []
-                for values, kind in zip((own, last, before, symbol), PACKED.values(), strict=True):
-                    values = values[order].astype(kind)
-                    packed.append(pa.array([values[ends[g] : ends[g + 1]].tobytes() for g in filled], pa.binary()))
+                for values, kind in zip((own[order], step, before[order], symbol[order]), PACKED.values(), strict=True):
+                    values = values.astype(kind)
+                    packed.append(pa.array([_pack(values[ends[g] : ends[g + 1]]) for g in filled], pa.binary()))
                 same = [pa.array(np.full(len(filled), block[name][0].as_py())) for name in ("block", "nth")]
                 yield pa.RecordBatch.from_arrays([pa.array(filled), *same, *packed], ["group", "block", "nth", *PACKED])
 
@@ -320,16 +334,13 @@ def _deal(tokens: DataFrame, groups: int, spread: np.ndarray, start: int) -> Dat
     return tokens.select("row", "block", "nth", "held_out", "symbols").mapInArrow(deal, f"group bigint, block bigint, nth bigint, {fields}")
 
 
-def _read(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), kind) for x in column]
-
-
 def _fit_and_score(dealt: DataFrame, tree: Tree) -> DataFrame:
     """(block, nth, model): log10 probability of the tokens of each text, summed over all groups."""
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by([("block", "ascending"), ("nth", "ascending")])
         packed = {name: _read(table[name], kind) for name, kind in PACKED.items()}
+        packed["last"] = [np.cumsum(x, dtype=np.int32) for x in packed["last"]]
         part = np.repeat(np.arange(len(table)), [len(x) for x in packed["own"]])
         own, last, before, symbol = map(np.concatenate, packed.values())
         learnt = np.random.default_rng(0).permutation(np.flatnonzero(own % 2 == 0))
@@ -354,7 +365,7 @@ def _fit_and_score(dealt: DataFrame, tree: Tree) -> DataFrame:
         ends = np.searchsorted(text, np.arange(len(table) + 1) * arrays.BLOCK_TEXTS)
         numbers = (text % arrays.BLOCK_TEXTS).astype(np.uint16)
         spans = list(zip(ends[:-1], ends[1:], strict=True))
-        packed = [pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (numbers, sums)]
+        packed = [pa.array([_pack(x[a:b]) for a, b in spans], pa.binary()) for x in (numbers, sums)]
         return pa.table({"block": table["block"], "text": packed[0], "model": packed[1]})
 
     def add(table: pa.Table) -> pa.Table:

@@ -186,7 +186,7 @@ def test_model_is_a_distribution():
     n = 300
     cluster = draw.integers(0, maxent.CLUSTERS - 3, n)
     tree = maxent.Tree.of(draw.pareto(1, n) + 1, cluster)
-    model = maxent.Model.empty(tree, cluster, n)
+    model = maxent.Model.empty(tree, n)
     model.weights[:] = draw.normal(size=len(model.weights))
     for last, before in draw.integers(0, n, (20, 2)):
         log_p = model.log_probability(np.full(n, last), np.full(n, before), np.arange(n))
