@@ -350,7 +350,9 @@ def _fit_and_score(dealt: DataFrame, tree: Tree) -> DataFrame:
                 at = learnt[k : k + BATCH_TOKENS]
                 model.learn(last[at], before[at], symbol[at])
         # Tokens that repeat after the same two words have the same probability.
-        order = np.lexsort((symbol, before, last))
+        # The order needs only equal ones side by side, so the three may overlap in the key.
+        key = last.astype(np.uint64) << np.uint64(43) ^ before.astype(np.uint64) << np.uint64(22) ^ symbol.astype(np.uint64)
+        order = np.argsort(key)
         changed = np.zeros(len(order), bool)
         for values in (last, before, symbol):
             changed[1:] |= values[order[1:]] != values[order[:-1]]
@@ -433,8 +435,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.text_blocks(batches, "text"):
             tokens = Tokens.of(block.column("text"))
-            symbol = tokens.symbols(known_words, size)
-            at, found = lookup(sent, tokens.hash)
+            different, each = np.unique(tokens.hash, return_inverse=True)
+            at, own_symbol = (x[each] for x in lookup(known_words, different))
+            symbol = np.where(own_symbol, at, size + tokens.ending)
+            at, found = (x[each] for x in lookup(sent, different))
             log_count = np.where(found, log_counts[at] if len(sent) else 0.0, 0.0)
             shared = symbol >= size
             share = np.where(shared, log_count - log_mass[tokens.ending], 0.0)
