@@ -135,3 +135,18 @@ def test_text_without_repeats_is_untouched(spark):
     left = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
     assert {r.doc_id: r.kept_text for r in left.collect()} == dict(rows)
     assert repeats.remove_repeats(left.limit(0)).count() == 0
+
+
+def test_texts_not_asked_for_are_ruled_out_before_the_shuffle(spark, capsys):
+    texts = spark.range(-3000, 3000).selectExpr("id", "'text ' || id AS text")
+    wanted = [-2999, -1, 0, 7, 2048]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = jaccard._with_ids(texts, spark.createDataFrame([(i,) for i in [*wanted, 7, 5000]], "id bigint"))
+        found.explain()
+        assert sorted(found.collect()) == [(i, f"text {i}") for i in wanted]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange hashpartitioning(id") < plan.index("BroadcastHashJoin")
