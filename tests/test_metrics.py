@@ -56,6 +56,14 @@ def test_value_at_lookback(spark):
     assert got == {**{float(g): 1.0 for g in range(30, 301, 30)}}
 
 
+def test_repeated_samples_answer_once_without_an_aggregate(spark, capsys):
+    rows = [("g", {"instance": "a"}, t, v) for t, v in [(10, 1.0), (10, 3.0), (10, 3.0), (10, 2.0), (45, 5.0), (45, 5.0), (95, 0.0)]]
+    found = metrics.value_at(_samples(spark, rows))
+    assert sorted(((r.ts - T0).total_seconds(), r.value) for r in found.collect()) == [(30.0, 3.0), (60.0, 5.0), (90.0, 5.0)]
+    found.explain()
+    assert "Aggregate(keys=[name" not in capsys.readouterr().out
+
+
 def test_bucket_quantile_brute_force(spark):
     # Buckets as (upper bound, cumulative rate); +Inf last.
     cases = {
