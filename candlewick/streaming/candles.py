@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.functions.columns import is_positive_finite
 from candlewick.operators.trades import CANDLE_COLUMNS, bucket_start, candle_aggregates, clean_symbol, first_copies, money
 from candlewick.sources.tables import overwrite_partitions, read_if_there
-from candlewick.streaming.hours import add_rows, hour_of, read_files, touched_hours, trigger
+from candlewick.streaming.hours import add_rows, hour_of, read_files, start_with_state, touched_hours, trigger
 
 TICK_SCHEMA = "trade_id long, symbol string, venue string, ts timestamp, price double, size double, side string, ingested_at timestamp"
 TRADE_COLUMNS = ["trade_id", "symbol", "ts", "price", "size", "ingested_at"]
@@ -56,7 +56,7 @@ def closed_candles(trades: DataFrame, minutes: int = 1, late_minutes: int = 15)
 
 def start_closed_candles(trades: DataFrame, out_path: str, checkpoint: str, minutes: int = 1, available_now: bool = True) -> StreamingQuery:
     w = closed_candles(trades, minutes).writeStream.outputMode("append").format("parquet")
-    return trigger(w.option("path", out_path).option("checkpointLocation", checkpoint), available_now).start()
+    return start_with_state(trigger(w.option("path", out_path).option("checkpointLocation", checkpoint), available_now), trades.sparkSession)
 
 
 def dropped_late_rows(query: StreamingQuery) -> int:

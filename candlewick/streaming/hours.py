@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.columns import MICROS
 from candlewick.sources.tables import overwrite_partitions
@@ -50,3 +51,19 @@ def read_files(spark: SparkSession, path: str, schema: str, files_per_batch: int
 def trigger(writer, available_now: bool):
     """Everything there is now and then stop, or a batch a minute."""
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+
+
+def start_with_state(writer, spark: SparkSession) -> StreamingQuery:
+    """Start a stream that keeps state, with no more state partitions than the cluster has cores.
+
+    Each stateful step opens, writes and commits a store for every partition in
+    every micro-batch, however few rows it holds, so partitions that cannot run
+    side by side only cost time.  A checkpoint keeps the number it began with.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    spark.conf.set(partitions, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(partitions, before)

@@ -25,7 +25,7 @@ from candlewick.session import stage_table
 from candlewick.sources import logs
 from candlewick.sources import payloads as P
 from candlewick.sources.tables import overwrite_partitions, read_if_there
-from candlewick.streaming.hours import add_rows, hour_of, touched_hours, trigger
+from candlewick.streaming.hours import add_rows, hour_of, start_with_state, touched_hours, trigger
 
 LOG_SCHEMA = "line_id long, collected_at timestamp, container string, stream string, line string"
 PAYLOAD_SCHEMA = "payload_id long, received_at timestamp, path string, request_id string, container string, client_ip string, body string"
@@ -118,7 +118,7 @@ def request_metrics(log_lines: DataFrame, late_minutes: int = 10) -> DataFrame:
 
 def start_request_metrics(log_lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     w = request_metrics(log_lines).writeStream.outputMode("append").format("parquet")
-    return trigger(w.option("path", out_path).option("checkpointLocation", checkpoint), available_now).start()
+    return start_with_state(trigger(w.option("path", out_path).option("checkpointLocation", checkpoint), available_now), log_lines.sparkSession)
 
 
 def rate_limits(log_lines: DataFrame, limit: int = 100, late_minutes: int = 5) -> DataFrame:
@@ -132,7 +132,7 @@ def rate_limits(log_lines: DataFrame, limit: int = 100, late_minutes: int = 5) -
 
 def start_rate_limits(log_lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     w = rate_limits(log_lines).writeStream.outputMode("append").format("parquet")
-    return trigger(w.option("path", out_path).option("checkpointLocation", checkpoint), available_now).start()
+    return start_with_state(trigger(w.option("path", out_path).option("checkpointLocation", checkpoint), available_now), log_lines.sparkSession)
 
 
 def forecast_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:

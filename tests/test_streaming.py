@@ -152,6 +152,20 @@ def test_metrics_count_each_request_once_with_its_latest_outcome(spark, scratch)
     assert got == {0: (2, 1, 0), 1: (1, 0, 1), 10: (1, 1, 0)}
 
 
+def test_state_has_no_more_partitions_than_cores(spark, scratch):
+    partitions, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(partitions)
+    spark.conf.set(partitions, str(cores + 5))
+    try:
+        _lines(spark, [(1, 5, "a", "single prediction failed"), (2, 6, "a", "request completed")]).write.parquet(f"{scratch}/in")
+        query = traffic.start_request_metrics(read_files(spark, f"{scratch}/in", traffic.LOG_SCHEMA), f"{scratch}/out", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        assert spark.conf.get(partitions) == str(cores + 5)
+    finally:
+        spark.conf.set(partitions, before)
+    assert {op.numShufflePartitions for op in query.lastProgress.stateOperators} == {cores}
+
+
 def test_early_handler_line_counts_while_its_request_can(spark, scratch):
     """The handler line of 10:08 arrives when its own minute is over, that of its request at 10:11 is not."""
     slices = [
