@@ -150,3 +150,15 @@ def test_texts_not_asked_for_are_ruled_out_before_the_shuffle(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     plan = capsys.readouterr().out
     assert plan.index("Exchange hashpartitioning(id") < plan.index("BroadcastHashJoin")
+
+
+def test_small_graphs_stay_in_few_files(spark):
+    chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        found = components.connected_components(chain)
+        assert len(found.inputFiles()) == 1
+        assert {r.component for r in found.collect()} == {0} and found.count() == 301
+    finally:
+        spark.conf.unset(coalesce)
