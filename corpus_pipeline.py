@@ -20,7 +20,7 @@ from candlewick.llm.leaks import find_leaks, split_items
 from candlewick.llm.pieces import encode_texts
 from candlewick.llm.quality import clean_lines
 from candlewick.llm.repeats import remove_repeats
-from candlewick.session import stage_table
+from candlewick.session import fewer_parts, stage_table
 from candlewick.sources.tables import read_table
 
 
@@ -40,13 +40,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, table_dir: str) ->
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     groups = link_documents(keyed, "_key", width=5, num=80, den=100)
     heads = groups.filter("_key = component_id").select("_key")
-    return keyed.dropDuplicates(["_key"]).join(heads, "_key", "left_semi").select(*docs.columns)
+    kept = keyed.dropDuplicates(["_key"]).join(heads, "_key", "left_semi").select(*docs.columns)
+    return fewer_parts(kept, docs.count())
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Cut passages that stand in a document with a smaller id, and drop documents with nothing left."""
     left = remove_repeats(docs).filter("n_removed < n_words")
-    return _with_text(left, F.col("kept_text"), docs.columns)
+    return fewer_parts(_with_text(left, F.col("kept_text"), docs.columns), docs.count())
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

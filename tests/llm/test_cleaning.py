@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from candlewick.llm import components, jaccard, quality, repeats
+from candlewick.session import checkpoint_root, fewer_parts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LAST = 1 << 63
@@ -162,3 +164,21 @@ def test_small_graphs_stay_in_few_files(spark):
         assert {r.component for r in found.collect()} == {0} and found.count() == 301
     finally:
         spark.conf.unset(coalesce)
+
+
+def test_small_tables_are_not_spread_over_a_file_per_shuffle_partition(spark, docs):
+    thin = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in thin}
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    old = set(root.iterdir())
+    for k, v in thin.items():
+        spark.conf.set(k, v)
+    try:
+        assert jaccard.link_documents(docs).count() == repeats.remove_repeats(docs).count() == docs.count()
+        large = spark.range(9).groupBy("id").count()
+        assert fewer_parts(large, 10**6) is large
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    files = {p.name: len(list(p.glob("*.parquet"))) for p in root.iterdir() if p not in old}
+    assert len(files) > 8 and max(files.values()) <= docs.rdd.getNumPartitions(), files
